@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions import formats
+from cardpulse.functions.text import utf8_lossy
 from cardpulse.operators import dedup, gate, rules, validation, windows
 from cardpulse.policy import DEFAULT_POLICY, Policy
 from cardpulse.sources import tables as T
@@ -434,3 +435,24 @@ def alert_changelog(spark: SparkSession, tables: str) -> DataFrame:
     )
     out = rules.fan_out(fired, run.policy, extra=["firing"])
     return out.select("alert_id", "firing", *[c for c in rules.ALERT_COLUMNS if c != "alert_id"])
+
+
+def key_payload_mismatch(spark: SparkSession, tables: str) -> DataFrame:
+    """Records whose message key is missing, empty or not the payload's card."""
+    classified = bounded_run(spark, tables).classified
+    card = F.try_variant_get(F.col("body"), "$.key", "string")
+    rows = classified.filter(
+        F.col("is_object") & (F.schema_of_variant(F.variant_get("body", "$.key", "variant")) == "STRING")
+    ).select("partition", "offset", "key", card.alias("card"))
+    kind = (
+        F.when(F.col("key").isNull(), F.lit("null"))
+        .when(F.length("key") == 0, F.lit("empty"))
+        .when(F.col("key") != F.col("card").cast("binary"), F.lit("different"))
+    )
+    return rows.select(
+        "partition",
+        "offset",
+        kind.alias("kind"),
+        utf8_lossy(F.col("key")).alias("message_key"),
+        "card",
+    ).filter(F.col("kind").isNotNull())
