@@ -101,19 +101,41 @@ def _order() -> Column:
     return F.struct(*RECORD_ORDER)
 
 
-def latest(alerts: DataFrame) -> DataFrame:
+def latest(alerts: DataFrame, keep_order: bool = False) -> DataFrame:
     """The fields of the last record of every alert id (record order
     timestamp, partition, offset)."""
-    values = F.struct(*[c for c in ALERT_FIELDS if c != "alert_id"])
+    extra = ["_order"] if keep_order else []
+    values = F.struct(*[c for c in ALERT_FIELDS if c != "alert_id"], *extra)
     return (
         alerts.groupBy("alert_id")
         .agg(F.max_by(values, _order()).alias("v"))
-        .select("alert_id", F.col("v.card").alias("key"), *[
-            F.col(f"v.{c}").alias(c) for c in LATEST_COLUMNS[2:]
-        ])
+        .select(
+            "alert_id",
+            F.col("v.card").alias("key"),
+            *[F.col(f"v.{c}").alias(c) for c in LATEST_COLUMNS[2:]],
+            *[F.col(f"v.{c}").alias(c) for c in extra],
+        )
     )
 
 
+def latest_with_order(alerts: DataFrame) -> DataFrame:
+    """Latest alert per id with the record order of the version kept."""
+    return latest(alerts.withColumn("_order", _order()), keep_order=True)
+
+
+def keep_latest(table: DataFrame) -> DataFrame:
+    """Reduce rows of :func:`latest_with_order` to the latest per alert id."""
+    values = F.struct(*[c for c in table.columns if c != "alert_id"])
+    return table.groupBy("alert_id").agg(F.max_by(values, F.col("_order")).alias("v")).select(
+        "alert_id", "v.*"
+    )
+
+
+def strip_order(table: DataFrame) -> DataFrame:
+    """Latest-alert rows without their record order."""
+    return table.select(*LATEST_COLUMNS)
+
+
 def changes(alerts: DataFrame) -> DataFrame:
     """Label each alert record new (first of its id) or update.
 

@@ -7,8 +7,11 @@ is (timestamp, partition, offset).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardpulse.operators import outputs
+from cardpulse.plans.outputs import write_table
+from cardpulse.session import new_run_dir
 from cardpulse.sources import tables as T
 
 
@@ -71,3 +74,58 @@ def malformed_output_records(spark: SparkSession, tables: str) -> DataFrame:
 def card_alert_history(spark: SparkSession, tables: str) -> DataFrame:
     """Per card, its alerting history from the latest alerts."""
     return outputs.card_history(latest_alerts(spark, tables))
+
+
+def run_consumer_job(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """Consumer job: decode both output topics, set undecodable records
+    aside, label alert records new or update, keep the latest version of
+    every alert and write the run summary and reject reasons below ``out``.
+    Returns the latest alerts it wrote."""
+    records = decoded(spark, tables)
+    write_table(records, f"{out}/decoded")
+    decoded_table = spark.read.parquet(f"{out}/decoded")
+    alerts = outputs.alert_records(decoded_table)
+    write_table(outputs.malformed(decoded_table), f"{out}/quarantine")
+    write_table(outputs.changes(alerts), f"{out}/alert_changes")
+    write_table(outputs.latest(alerts), f"{out}/latest_alerts")
+    write_table(outputs.summary(decoded_table), f"{out}/summary")
+    write_table(outputs.reject_reasons(decoded_table), f"{out}/reject_reasons")
+    return spark.read.parquet(f"{out}/latest_alerts")
+
+
+def alert_consumer_run(spark: SparkSession, tables: str) -> DataFrame:
+    """The consumer job over the output topics; returns the latest alerts."""
+    return run_consumer_job(spark, tables, new_run_dir(spark, "consumer"))
+
+
+def upsert_latest(spark: SparkSession, table: str | None, batch: DataFrame, target: str) -> str:
+    """Merge one batch of decoded alert records into the latest-alert table.
+
+    ``table`` is the folder of the current table version (None when empty);
+    the merged table is written to ``target`` and its folder returned. A
+    record replaces the stored one only if it is later in record order, so
+    applying a batch twice changes nothing.
+    """
+    incoming = outputs.latest_with_order(batch)
+    merged = incoming if table is None else spark.read.parquet(table).unionByName(incoming)
+    write_table(outputs.keep_latest(merged), target)
+    return target
+
+
+def alert_table_upsert(spark: SparkSession, tables: str, batch_seconds: int = 3600) -> DataFrame:
+    """Apply the alert changelog batch by batch (record-time buckets of
+    ``batch_seconds``) to an initially empty latest-alert table."""
+    out = new_run_dir(spark, "alert-table")
+    alerts = outputs.alert_records(decoded(spark, tables)).withColumn(
+        "_batch", F.floor(F.unix_seconds("timestamp") / F.lit(batch_seconds))
+    )
+    staged = f"{out}/changelog"
+    write_table(alerts, staged)
+    alerts = spark.read.parquet(staged)
+    batch_ids = [r[0] for r in alerts.select("_batch").distinct().orderBy("_batch").collect()]
+    table = None
+    for i, b in enumerate(batch_ids):
+        table = upsert_latest(spark, table, alerts.filter(F.col("_batch") == b), f"{out}/table/v{i:06d}")
+    if table is None:
+        return outputs.latest(alerts)
+    return outputs.strip_order(spark.read.parquet(table))

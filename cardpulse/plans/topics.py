@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.operators import topics
+from cardpulse.plans.outputs import write_table
+from cardpulse.session import new_run_dir
 from cardpulse.sources import tables as T
 
 
@@ -76,3 +78,31 @@ def output_partition_load(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_capture_records(spark: SparkSession, tables: str) -> DataFrame:
     """Log records captured more than once."""
     return topics.repeated_records(T.payment_log(spark, tables))
+
+
+def run_skew_report(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """Skew report of the payment topic written below ``out``: per-partition
+    load with totals, keys seen in several partitions and offset order
+    violations, each with a yes/no verdict. Returns the load table."""
+    records = _payment_records(spark, tables)
+    listed = _listed(spark, tables, T.PAYMENT_TOPIC)
+    write_table(topics.partition_load(records, listed), f"{out}/partition_load")
+    write_table(topics.unstable_keys(records), f"{out}/unstable_keys")
+    write_table(topics.order_violations(records, listed), f"{out}/order_violations")
+    unstable = spark.read.parquet(f"{out}/unstable_keys")
+    violations = spark.read.parquet(f"{out}/order_violations")
+    verdicts = unstable.agg(F.count(F.lit(1)).alias("unstable_keys")).crossJoin(
+        violations.agg(F.coalesce(F.sum("violations"), F.lit(0)).alias("order_violations"))
+    ).select(
+        "unstable_keys",
+        (F.col("unstable_keys") == 0).alias("keys_stable"),
+        "order_violations",
+        (F.col("order_violations") == 0).alias("offsets_ordered"),
+    )
+    write_table(verdicts, f"{out}/verdicts")
+    return spark.read.parquet(f"{out}/partition_load")
+
+
+def partition_skew_report_run(spark: SparkSession, tables: str) -> DataFrame:
+    """The skew report job; returns the per-partition load with totals."""
+    return run_skew_report(spark, tables, new_run_dir(spark, "skew-report"))
