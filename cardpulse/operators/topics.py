@@ -29,7 +29,11 @@ def key_counts(records: DataFrame) -> DataFrame:
 def partition_load(records: DataFrame, listed: DataFrame) -> DataFrame:
     """Messages, share and distinct keys per listed partition of one topic,
     empty partitions included, plus a total row with partition null."""
-    counts = key_counts(records)
+    return load_from_counts(key_counts(records), listed)
+
+
+def load_from_counts(counts: DataFrame, listed: DataFrame) -> DataFrame:
+    """:func:`partition_load` from per-(partition, key) message counts."""
     per_partition = counts.groupBy("partition").agg(
         F.sum("messages").alias("messages"),
         F.count_if(_keyed(F.col("key"))).alias("distinct_keys"),

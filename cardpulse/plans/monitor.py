@@ -49,6 +49,16 @@ class BoundedRun:
     records: DataFrame
     policy: Policy = DEFAULT_POLICY
 
+    def pinned(self, **stages: DataFrame) -> "BoundedRun":
+        """A copy whose named stages are replaced by the given DataFrames
+        (typically tables written by an earlier step); later stages are
+        derived from them."""
+        run = type(self)(self.records, self.policy)
+        kept = {k: v for k, v in self.__dict__.items() if k not in ("records", "policy")}
+        run.__dict__.update({k: v for k, v in kept.items() if k in stages})
+        run.__dict__.update(stages)
+        return run
+
     @cached_property
     def classified(self) -> DataFrame:
         return validation.classify(self.records)

@@ -101,14 +101,17 @@ def run_bounded_job(spark: SparkSession, tables: str, out: str, policy: Policy =
     """The whole bounded job: write processed, rejected and alert records and
     the run counters below ``out``.
 
-    The processed events are written first and the windows read them back,
-    so the validation and gate lineage runs once and the alert stage starts
-    from a durable table.
+    Two stages are written once and read back, so each runs a single time
+    however many outputs use it, and a lost executor only recomputes from
+    the last written table: the validated records (every distinct record
+    with its verdict and parsed body) and the gate verdicts.
     """
     run = bounded_run(spark, tables, policy)
-    write_table(run.processed.select("event_id", "partition", "offset", "card", "event_ts", "arrival_ts",
-                                     "amount", "country", "merchant_id", "channel", "status", "raw"),
-                f"{out}/processed_events")
+    write_table(run.classified, f"{out}/stage_validated")
+    run = run.pinned(classified=spark.read.parquet(f"{out}/stage_validated"))
+    write_table(run.clocked, f"{out}/stage_gate")
+    run = run.pinned(clocked=spark.read.parquet(f"{out}/stage_gate"))
+    write_table(run.processed.select(*PROCESSED_STAGE), f"{out}/processed_events")
     processed = spark.read.parquet(f"{out}/processed_events")
     write_table(processed_records(processed), f"{out}/processed")
     write_table(rejected_records(_dead_with_detail(run), policy=policy), f"{out}/rejected")
@@ -119,6 +122,22 @@ def run_bounded_job(spark: SparkSession, tables: str, out: str, policy: Policy =
     return run
 
 
+PROCESSED_STAGE = [
+    "event_id",
+    "partition",
+    "offset",
+    "card",
+    "event_ts",
+    "arrival_ts",
+    "amount",
+    "country",
+    "merchant_id",
+    "channel",
+    "status",
+    "raw",
+]
+
+
 def monitor_bounded_run(spark: SparkSession, tables: str) -> DataFrame:
     """Run the bounded job and return the alerts it wrote."""
     out = new_run_dir(spark, "bounded-run")

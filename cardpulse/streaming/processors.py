@@ -1,0 +1,242 @@
+"""Stateful processors of the live monitoring stream.
+
+Each runs under ``transformWithStateInPandas`` in event-time mode, where the
+event time is the record's *arrival* time: a far-future payment time never
+moves the watermark, so it cannot make the stream drop other cards' rows.
+Rows of one key are sorted by arrival order inside every micro-batch, since
+a shuffle does not keep order. Timers only free state (and fire the
+on-time window result); every verdict is decided from each row's own
+arrival time, so results do not depend on micro-batch boundaries.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
+
+from cardpulse.policy import DEFAULT_POLICY, Policy
+
+ORDER = ["arrival_ts", "partition", "offset"]
+
+
+def _sorted(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    pdf = pd.concat(list(rows), ignore_index=True)
+    return pdf.sort_values(ORDER, kind="stable").reset_index(drop=True)
+
+
+def _micros(ts: pd.Series) -> list[int]:
+    return [int(x.value // 1000) for x in pd.to_datetime(ts, utc=True)]
+
+
+def _seconds(ts: pd.Series) -> list[int]:
+    return [int(x.value // 1_000_000_000) for x in pd.to_datetime(ts, utc=True)]
+
+
+class CardGate(StatefulProcessor):
+    """Per-card lateness gate in live mode (key: card).
+
+    State: the card's clock and the event time of its last-arrived row. A
+    row arriving later than that event time plus the time-to-live starts a
+    fresh clock; a timer at the same instant frees the state of an idle
+    card.
+    """
+
+    def __init__(self, policy: Policy = DEFAULT_POLICY):
+        self.step = policy.max_forward_step_seconds
+        self.limit = policy.too_late_limit_seconds
+        self.ttl = policy.card_ttl_seconds
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("gate", "clock long, last_t long")
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues):
+        pdf = _sorted(rows)
+        clock = last_t = None
+        if self.state.exists():
+            clock, last_t = self.state.get()
+        arrivals = _micros(pdf["arrival_ts"])
+        times = _seconds(pdf["event_ts"])
+        clocks = []
+        for arr, t in zip(arrivals, times):
+            if clock is None or arr > (last_t + self.ttl) * 1_000_000:
+                clock = t
+            else:
+                clock = max(clock, min(t, clock + self.step))
+            last_t = t
+            clocks.append(clock)
+        for old in list(self.handle.listTimers()):
+            self.handle.deleteTimer(old)
+        self.state.update((clock, last_t))
+        self.handle.registerTimer((last_t + self.ttl) * 1000)
+        lag = pd.Series(clocks, dtype="int64") - pd.Series(times, dtype="int64")
+        out = pdf.assign(
+            clock_ts=pd.to_datetime(pd.Series(clocks, dtype="int64"), unit="s", utc=True),
+            lag_seconds=lag,
+            too_late=lag > self.limit,
+        )
+        yield out
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo):
+        self.state.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
+
+class EventIdDedup(StatefulProcessor):
+    """Live-mode dedup (key: event_id): a kept copy is remembered until its
+    event time plus the horizon; dropped copies never extend it."""
+
+    def __init__(self, policy: Policy = DEFAULT_POLICY):
+        self.horizon = policy.dedup_horizon_seconds
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("seen", "until_us long")
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues):
+        pdf = _sorted(rows)
+        until = self.state.get()[0] if self.state.exists() else None
+        keep = []
+        for arr, t in zip(_micros(pdf["arrival_ts"]), _seconds(pdf["event_ts"])):
+            if until is None or arr > until:
+                keep.append(True)
+                until = (t + self.horizon) * 1_000_000
+            else:
+                keep.append(False)
+        for old in list(self.handle.listTimers()):
+            self.handle.deleteTimer(old)
+        self.state.update((until,))
+        self.handle.registerTimer(until // 1000)
+        yield pdf[pd.Series(keep, dtype=bool).values]
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo):
+        self.state.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
+
+FIRING_SCHEMA = (
+    "card string, window_start timestamp, firing bigint, late boolean, "
+    "transaction_count bigint, amount_sum bigint, countries array<string>, merchant_count bigint"
+)
+
+
+class WindowFirings(StatefulProcessor):
+    """Accumulating firings of one card window (key: card and the window
+    start in epoch seconds).
+
+    Rows arriving before the window end accumulate and fire once when the
+    arrival watermark passes the end (or as soon as the first late row
+    shows the end has passed). Each row arriving within the allowed
+    lateness after the end fires the full totals again. Later rows are
+    dropped; a timer at end + lateness frees the state.
+    """
+
+    def __init__(self, policy: Policy = DEFAULT_POLICY):
+        self.window = policy.window_seconds
+        self.lateness = policy.allowed_lateness_seconds
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState(
+            "totals",
+            "n long, total long, countries array<string>, merchants array<string>, fired boolean, "
+            "next_firing long",
+        )
+
+    def _load(self):
+        if self.state.exists():
+            n, total, countries, merchants, fired, nxt = self.state.get()
+            return [n, total, set(countries or []), set(merchants or []), fired, nxt]
+        return [0, 0, set(), set(), False, 0]
+
+    def _emit(self, key, st, late):
+        card, start_s = key
+        row = (card, int(start_s), st[5], late, st[0], st[1], sorted(st[2]), len(st[3]))
+        st[5] += 1
+        return row
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues):
+        pdf = _sorted(rows)
+        start_s = int(key[1])
+        end_us = (start_s + self.window) * 1_000_000
+        close_us = end_us + self.lateness * 1_000_000
+        st = self._load()
+        out = []
+        for arr, amount, country, merchant in zip(
+            _micros(pdf["arrival_ts"]), pdf["amount"].tolist(), pdf["country"].tolist(), pdf["merchant_id"].tolist()
+        ):
+            if arr >= close_us:
+                continue
+            if arr < end_us:
+                st[0] += 1
+                st[1] += int(amount)
+                st[2].add(country)
+                st[3].add(merchant)
+                continue
+            if not st[4] and st[0] > 0:
+                out.append(self._emit(key, st, False))
+            st[4] = True
+            st[0] += 1
+            st[1] += int(amount)
+            st[2].add(country)
+            st[3].add(merchant)
+            out.append(self._emit(key, st, True))
+        self._save(st)
+        if not list(self.handle.listTimers()):
+            self.handle.registerTimer(end_us // 1000)
+            self.handle.registerTimer(close_us // 1000)
+        if out:
+            yield _firings_frame(out)
+
+    def _save(self, st):
+        self.state.update((st[0], st[1], sorted(st[2]), sorted(st[3]), st[4], st[5]))
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo):
+        if not self.state.exists():
+            return iter([])
+        st = self._load()
+        expiry_ms = expiredTimerInfo.getExpiryTimeInMs()
+        start_ms = int(key[1]) * 1000
+        if expiry_ms >= start_ms + (self.window + self.lateness) * 1000:
+            self.state.clear()
+            return iter([])
+        if st[4] or st[0] == 0:
+            return iter([])
+        row = self._emit(key, st, False)
+        st[4] = True
+        self._save(st)
+        return iter([_firings_frame([row])])
+
+    def close(self) -> None:
+        pass
+
+
+def _firings_frame(rows) -> pd.DataFrame:
+    pdf = pd.DataFrame(
+        rows,
+        columns=[
+            "card",
+            "window_start",
+            "firing",
+            "late",
+            "transaction_count",
+            "amount_sum",
+            "countries",
+            "merchant_count",
+        ],
+    )
+    pdf["window_start"] = pd.to_datetime(pdf["window_start"].astype("int64"), unit="s", utc=True)
+    return pdf
