@@ -71,3 +71,32 @@ def run_landing_job(spark: SparkSession, tables: str, out: str, policy: Policy =
 def landing_file_monitor(spark: SparkSession, tables: str) -> DataFrame:
     """Alerts of the monitoring job run over the typed landing."""
     return run_landing_job(spark, tables, new_run_dir(spark, "landing-monitor"))
+
+
+# Reference SQL (DuckDB dialect) of landing_validation over a view named
+# payment_events; tests compare the Spark query with it.
+LANDING_VALIDATION_SQL = """
+WITH rows AS (SELECT DISTINCT ON (arrival_seq) * FROM payment_events),
+checked AS (
+    SELECT arrival_seq,
+           coalesce(
+               event_id IS NOT NULL AND key IS NOT NULL AND event_time IS NOT NULL
+               AND customer_id IS NOT NULL AND merchant_id IS NOT NULL AND amount IS NOT NULL
+               AND currency IS NOT NULL AND country IS NOT NULL AND channel IS NOT NULL
+               AND status IS NOT NULL AND schema_version IS NOT NULL
+               AND schema_version = '1.0' AND currency = 'PYG'
+               AND channel IN ('POS', 'WEB', 'ATM') AND status IN ('APPROVED', 'PENDING', 'DECLINED')
+               AND length(event_id) > 0 AND length(key) > 0 AND length(customer_id) > 0
+               AND length(merchant_id) > 0 AND amount BETWEEN 0 AND 1000000000
+               AND regexp_full_match(country, '[A-Z]{2}\\n?'),
+               false) AS contract_ok,
+           regexp_full_match(event_time, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[Tt][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}[Zz]')
+               AND try_strptime(upper(event_time), '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL AS time_ok
+    FROM rows
+)
+SELECT arrival_seq,
+       contract_ok AND coalesce(time_ok, false) AS valid,
+       CASE WHEN NOT contract_ok THEN 'contrato_invalido'
+            WHEN NOT coalesce(time_ok, false) THEN 'event_time_invalido' END AS reason_code
+FROM checked
+"""

@@ -106,3 +106,113 @@ def run_skew_report(spark: SparkSession, tables: str, out: str) -> DataFrame:
 def partition_skew_report_run(spark: SparkSession, tables: str) -> DataFrame:
     """The skew report job; returns the per-partition load with totals."""
     return run_skew_report(spark, tables, new_run_dir(spark, "skew-report"))
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables; tests
+# compare the Spark queries above with them.
+
+DISTINCT_PAYMENT_RECORDS = """
+    SELECT DISTINCT ON (topic, "partition", "offset") *
+    FROM payment_log WHERE topic = 'card-transactions'
+"""
+
+PARTITION_LOAD_SQL = f"""
+WITH recs AS ({DISTINCT_PAYMENT_RECORDS}),
+listed AS (SELECT DISTINCT "partition" FROM topic_partitions WHERE topic = 'card-transactions'),
+per AS (
+    SELECT "partition", count(*) AS messages,
+           count(DISTINCT CASE WHEN octet_length(key) > 0 THEN key END) AS distinct_keys
+    FROM recs GROUP BY 1
+),
+tot AS (
+    SELECT count(*) AS total,
+           count(DISTINCT CASE WHEN octet_length(key) > 0 THEN key END) AS keys
+    FROM recs
+)
+SELECT l."partition", coalesce(p.messages, 0)::BIGINT AS messages,
+       CASE WHEN t.total > 0 THEN round(100.0 * coalesce(p.messages, 0) / t.total, 6) ELSE 0.0 END
+           AS pct_messages,
+       coalesce(p.distinct_keys, 0)::BIGINT AS distinct_keys
+FROM listed l LEFT JOIN per p USING ("partition") CROSS JOIN tot t
+UNION ALL
+SELECT NULL, total, 100.0, keys FROM tot
+"""
+
+UNSTABLE_KEYS_SQL = f"""
+WITH recs AS ({DISTINCT_PAYMENT_RECORDS})
+SELECT decode(key) AS key, list_sort(list(DISTINCT "partition")) AS partitions, count(*) AS messages
+FROM recs WHERE octet_length(key) > 0
+GROUP BY key HAVING count(DISTINCT "partition") > 1
+"""
+
+ORDER_VIOLATIONS_SQL = f"""
+WITH recs AS ({DISTINCT_PAYMENT_RECORDS}),
+listed AS (SELECT DISTINCT "partition" FROM topic_partitions WHERE topic = 'card-transactions'),
+seq AS (
+    SELECT "partition", "offset",
+           lag("offset", 1, -1) OVER (PARTITION BY "partition" ORDER BY read_seq) AS prev
+    FROM recs
+)
+SELECT l."partition", count(s."offset") FILTER (WHERE s."offset" <= s.prev)::BIGINT AS violations
+FROM listed l LEFT JOIN seq s USING ("partition")
+GROUP BY l."partition"
+"""
+
+HEAVY_HITTERS_SQL = f"""
+WITH recs AS ({DISTINCT_PAYMENT_RECORDS}),
+per AS (SELECT key, count(*) AS n FROM recs GROUP BY key),
+tot AS (SELECT sum(n) AS total FROM per)
+SELECT decode(key) AS key, n AS est_records
+FROM per, tot WHERE octet_length(key) > 0 AND n >= 0.01 * total
+"""
+
+OFFSET_RANGES_SQL = """
+WITH recs AS (
+    SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM (
+        SELECT topic, "partition", "offset", "timestamp" FROM payment_log
+        UNION ALL
+        SELECT topic, "partition", "offset", "timestamp" FROM output_log
+    )
+),
+listed AS (SELECT DISTINCT topic, "partition" FROM topic_partitions),
+per AS (
+    SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset,
+           max("offset") AS last_offset, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+    FROM recs GROUP BY 1, 2
+)
+SELECT l.topic, l."partition", coalesce(p.messages, 0)::BIGINT AS messages,
+       p.first_offset, p.last_offset, p.first_ts, p.last_ts
+FROM listed l LEFT JOIN per p USING (topic, "partition")
+"""
+
+OUTPUT_PARTITION_LOAD_SQL = """
+WITH recs AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") * FROM output_log
+    WHERE topic IN ('fraud-alerts', 'transactions-rejected')
+),
+listed AS (
+    SELECT DISTINCT topic, "partition" FROM topic_partitions
+    WHERE topic IN ('fraud-alerts', 'transactions-rejected')
+),
+per AS (
+    SELECT topic, "partition", count(*) AS messages,
+           count(DISTINCT CASE WHEN octet_length(key) > 0 THEN key END) AS distinct_keys
+    FROM recs GROUP BY 1, 2
+),
+joined AS (
+    SELECT l.topic, l."partition", coalesce(p.messages, 0)::BIGINT AS messages,
+           coalesce(p.distinct_keys, 0)::BIGINT AS distinct_keys
+    FROM listed l LEFT JOIN per p USING (topic, "partition")
+)
+SELECT topic, "partition", messages,
+       CASE WHEN sum(messages) OVER (PARTITION BY topic) > 0
+            THEN round(100.0 * messages / sum(messages) OVER (PARTITION BY topic), 6) ELSE 0.0 END
+           AS pct_messages,
+       distinct_keys
+FROM joined
+"""
+
+REPEATED_RECORDS_SQL = """
+SELECT "partition", "offset", count(*) AS copies
+FROM payment_log GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
