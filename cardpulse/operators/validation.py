@@ -154,6 +154,36 @@ def invalid_records(classified: DataFrame) -> DataFrame:
     )
 
 
+TYPED_COLUMNS = [c for c in VALID_COLUMNS if c != "raw"]
+
+
+def typed_verdicts(classified: DataFrame) -> DataFrame:
+    """Position, arrival time, verdict and (for valid records) the typed
+    payment fields; no body. One row per classified record."""
+    body = F.col("body")
+    ok = F.col("reason_code").isNull()
+
+    def s(name: str):
+        return F.when(ok, F.try_variant_get(body, f"$.{name}", "string"))
+
+    return classified.select(
+        "partition",
+        "offset",
+        "arrival_ts",
+        "reason_code",
+        "violations",
+        s("event_id").alias("event_id"),
+        s("key").alias("card"),
+        s("customer_id").alias("customer_id"),
+        s("merchant_id").alias("merchant_id"),
+        F.when(ok, F.try_variant_get(body, "$.amount", "bigint")).alias("amount"),
+        s("country").alias("country"),
+        s("channel").alias("channel"),
+        s("status").alias("status"),
+        "event_ts",
+    )
+
+
 def valid_events(classified: DataFrame) -> DataFrame:
     """Typed valid payments with event time and arrival position.
 

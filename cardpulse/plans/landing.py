@@ -38,6 +38,17 @@ class LandingRun(BoundedRun):
     def valid(self) -> DataFrame:
         return landing.as_valid_events(self.records)
 
+    @cached_property
+    def bodies(self) -> DataFrame:
+        """Every landed row as JSON text, keyed like the valid events."""
+        cols = [c for c in self.records.columns if c not in ("event_ts", "reason_code", "valid")]
+        return self.records.select(
+            F.lit(0).alias("partition"), F.col("arrival_seq").alias("offset"), F.to_json(F.struct(*cols)).alias("raw")
+        )
+
+    def with_raw(self, df: DataFrame, lossy: bool = False) -> DataFrame:
+        return df.join(self.bodies, ["partition", "offset"])
+
     @cached_property
     def invalid(self) -> DataFrame:
         return self.records.filter(~F.col("valid")).select(

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions import formats
-from cardpulse.functions.text import utf8_lossy
+from cardpulse.functions.text import utf8_lossy, utf8_lossy_or_empty
 from cardpulse.operators import dedup, gate, rules, validation, windows
 from cardpulse.policy import DEFAULT_POLICY, Policy
+from cardpulse.session import materialize
 from cardpulse.sources import tables as T
 
 POSITION = ["partition", "offset"]
@@ -49,31 +50,41 @@ class BoundedRun:
     records: DataFrame
     policy: Policy = DEFAULT_POLICY
 
-    def pinned(self, **stages: DataFrame) -> "BoundedRun":
-        """A copy whose named stages are replaced by the given DataFrames
-        (typically tables written by an earlier step); later stages are
-        derived from them."""
-        run = type(self)(self.records, self.policy)
-        kept = {k: v for k, v in self.__dict__.items() if k not in ("records", "policy")}
-        run.__dict__.update({k: v for k, v in kept.items() if k in stages})
-        run.__dict__.update(stages)
-        return run
-
     @cached_property
     def classified(self) -> DataFrame:
         return validation.classify(self.records)
 
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        """Every distinct record's verdict and typed fields, without the body.
+
+        Parsing and checking bodies is the costliest step per record, so it
+        runs once; every later stage reads this narrow table, and the body
+        text is joined back by position only where an output carries it.
+        """
+        return materialize(validation.typed_verdicts(self.classified))
+
+    def with_raw(self, df: DataFrame, lossy: bool = False) -> DataFrame:
+        """``df`` (keyed by position) with the record's body text as ``raw``."""
+        text = utf8_lossy_or_empty(F.col("value")) if lossy else F.col("value").cast("string")
+        bodies = self.records.select(*POSITION, text.alias("raw"))
+        return df.join(bodies, POSITION)
+
     @cached_property
     def valid(self) -> DataFrame:
-        return validation.valid_events(self.classified)
+        """Valid payments, typed, without the body text."""
+        return self.verdicts.filter(F.col("reason_code").isNull()).select(*validation.TYPED_COLUMNS)
 
     @cached_property
     def invalid(self) -> DataFrame:
-        return validation.invalid_records(self.classified)
+        rejected = self.verdicts.filter(F.col("reason_code").isNotNull()).select(*POSITION, "reason_code")
+        return self.with_raw(rejected, lossy=True).select(*POSITION, "raw", "reason_code")
 
     @cached_property
     def clocked(self) -> DataFrame:
-        return gate.card_clock(self.valid, self.policy)
+        # Narrow (position, card, clock, verdict) and used by most later
+        # stages, so it is computed once.
+        return materialize(gate.card_clock(self.valid, self.policy))
 
     @cached_property
     def too_late(self) -> DataFrame:
@@ -86,10 +97,11 @@ class BoundedRun:
 
     @cached_property
     def firsts(self) -> DataFrame:
-        return dedup.first_arrivals(self.accepted)
+        return materialize(dedup.first_arrivals(self.accepted))
 
     @cached_property
     def processed(self) -> DataFrame:
+        """Processed payments (typed, without the body text)."""
         return dedup.keep_first(self.accepted, self.firsts)
 
     @cached_property
@@ -105,7 +117,7 @@ class BoundedRun:
         invalid = self.invalid.select(
             *POSITION, "reason_code", F.lit(None).cast("long").alias("lag_seconds"), "raw"
         )
-        late = self.too_late.join(self.valid.select(*POSITION, "raw"), POSITION).select(
+        late = self.with_raw(self.too_late.select(*POSITION, "lag_seconds")).select(
             *POSITION,
             F.lit(formats.TOO_LATE).alias("reason_code"),
             "lag_seconds",
@@ -117,7 +129,7 @@ class BoundedRun:
     def counters(self) -> DataFrame:
         """The five run counters plus the input count, in one pass over the
         validated records and one over the dedup summary."""
-        per_record = self.classified.agg(
+        per_record = self.verdicts.agg(
             F.count(F.lit(1)).alias("input_records"),
             F.count_if(F.col("reason_code").isNull()).alias("valid_events"),
             F.count_if(F.col("reason_code").isNotNull()).alias("invalid_events"),
@@ -160,7 +172,8 @@ def event_time_check(spark: SparkSession, tables: str) -> DataFrame:
 
 def valid_events(spark: SparkSession, tables: str) -> DataFrame:
     """Typed valid payments with event time and arrival position."""
-    return bounded_run(spark, tables).valid.select(*validation.VALID_COLUMNS)
+    run = bounded_run(spark, tables)
+    return run.with_raw(run.valid).select(*validation.VALID_COLUMNS)
 
 
 def invalid_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -230,7 +243,8 @@ def duplicate_event_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 def processed_events(spark: SparkSession, tables: str) -> DataFrame:
     """Valid, on-time, first-arrival payments with their original body."""
-    return bounded_run(spark, tables).processed.select(*PROCESSED_COLUMNS)
+    run = bounded_run(spark, tables)
+    return run.with_raw(run.processed).select(*PROCESSED_COLUMNS)
 
 
 def dead_letters(spark: SparkSession, tables: str) -> DataFrame:
@@ -260,7 +274,7 @@ def disposition_by_minute(spark: SparkSession, tables: str) -> DataFrame:
     kept = run.firsts.select(*POSITION, F.lit(True).alias("_kept"))
     clocked = run.clocked.select(*POSITION, "too_late")
     rows = (
-        run.classified.select(*POSITION, "arrival_ts", "reason_code")
+        run.verdicts.select(*POSITION, "arrival_ts", "reason_code")
         .join(clocked, POSITION, "left")
         .join(kept, POSITION, "left")
     )

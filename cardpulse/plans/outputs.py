@@ -81,9 +81,9 @@ JSON_DETAIL = "body is not UTF-8 text holding one JSON object"
 EVENT_TIME_DETAIL = "event_time is not a UTC second YYYY-MM-DDTHH:MM:SSZ"
 
 
-def with_detail(dead: DataFrame, classified: DataFrame) -> DataFrame:
+def with_detail(dead: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Dead letters with the detail text of their reason."""
-    detail = classified.select("partition", "offset", "violations")
+    detail = verdicts.select("partition", "offset", "violations")
     return dead.join(detail, ["partition", "offset"], "left").select(
         *dead.columns,
         F.when(F.col("reason_code") == formats.JSON_INVALID, F.lit(JSON_DETAIL))
@@ -94,24 +94,19 @@ def with_detail(dead: DataFrame, classified: DataFrame) -> DataFrame:
 
 
 def _dead_with_detail(run: BoundedRun) -> DataFrame:
-    return with_detail(run.dead_letters, run.classified)
+    return with_detail(run.dead_letters, run.verdicts)
 
 
 def run_bounded_job(spark: SparkSession, tables: str, out: str, policy: Policy = DEFAULT_POLICY) -> BoundedRun:
     """The whole bounded job: write processed, rejected and alert records and
     the run counters below ``out``.
 
-    Two stages are written once and read back, so each runs a single time
-    however many outputs use it, and a lost executor only recomputes from
-    the last written table: the validated records (every distinct record
-    with its verdict and parsed body) and the gate verdicts.
+    The run validates every record once and computes the gate and the dedup
+    summary once (each stored in the shared checkpoint folder); the processed
+    events are written first and the windows read them back.
     """
     run = bounded_run(spark, tables, policy)
-    write_table(run.classified, f"{out}/stage_validated")
-    run = run.pinned(classified=spark.read.parquet(f"{out}/stage_validated"))
-    write_table(run.clocked, f"{out}/stage_gate")
-    run = run.pinned(clocked=spark.read.parquet(f"{out}/stage_gate"))
-    write_table(run.processed.select(*PROCESSED_STAGE), f"{out}/processed_events")
+    write_table(run.with_raw(run.processed).select(*PROCESSED_STAGE), f"{out}/processed_events")
     processed = spark.read.parquet(f"{out}/processed_events")
     write_table(processed_records(processed), f"{out}/processed")
     write_table(rejected_records(_dead_with_detail(run), policy=policy), f"{out}/rejected")
@@ -148,7 +143,8 @@ def monitor_bounded_run(spark: SparkSession, tables: str) -> DataFrame:
 def processed_topic_export(spark: SparkSession, tables: str) -> DataFrame:
     """Write processed events as keyed records; returns what was written."""
     out = new_run_dir(spark, "processed-export")
-    write_table(processed_records(bounded_run(spark, tables).processed), out)
+    run = bounded_run(spark, tables)
+    write_table(processed_records(run.with_raw(run.processed)), out)
     return spark.read.parquet(out)
 
 
@@ -184,7 +180,7 @@ def bounded_time_slice(
     sliced = log.filter((F.col("timestamp") >= lo_col) & (F.col("timestamp") < hi_col))
     run = BoundedRun(T.distinct_records(sliced))
     out = new_run_dir(spark, "time-slice")
-    write_table(processed_records(run.processed), f"{out}/processed")
+    write_table(processed_records(run.with_raw(run.processed)), f"{out}/processed")
     write_table(rejected_records(_dead_with_detail(run)), f"{out}/rejected")
     write_table(run.alerts, f"{out}/alerts")
     return spark.read.parquet(f"{out}/alerts")
