@@ -167,6 +167,7 @@ def typed_verdicts(classified: DataFrame) -> DataFrame:
         return F.when(ok, F.try_variant_get(body, f"$.{name}", "string"))
 
     return classified.select(
+        "topic",
         "partition",
         "offset",
         "arrival_ts",

@@ -45,14 +45,17 @@ PROCESSED_COLUMNS = [
 
 @dataclass
 class BoundedRun:
-    """Lazily built stages of one bounded run over distinct log records."""
+    """Lazily built stages of one bounded run over the log records (copies
+    of a record, equal in topic, partition and offset, count once)."""
 
     records: DataFrame
     policy: Policy = DEFAULT_POLICY
 
     @cached_property
     def classified(self) -> DataFrame:
-        return validation.classify(self.records)
+        """Validation of every distinct record, with parsed body and
+        violations (for the validation views)."""
+        return validation.classify(T.distinct_records(self.records))
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -62,12 +65,13 @@ class BoundedRun:
         runs once; every later stage reads this narrow table, and the body
         text is joined back by position only where an output carries it.
         """
-        return materialize(validation.typed_verdicts(self.classified))
+        checked = validation.typed_verdicts(validation.classify(T.spread(self.records)))
+        return materialize(checked.dropDuplicates(T.RECORD_ID))
 
     def with_raw(self, df: DataFrame, lossy: bool = False) -> DataFrame:
         """``df`` (keyed by position) with the record's body text as ``raw``."""
         text = utf8_lossy_or_empty(F.col("value")) if lossy else F.col("value").cast("string")
-        bodies = self.records.select(*POSITION, text.alias("raw"))
+        bodies = self.records.select(*POSITION, text.alias("raw")).dropDuplicates(POSITION)
         return df.join(bodies, POSITION)
 
     @cached_property
@@ -143,8 +147,8 @@ class BoundedRun:
 
 
 def bounded_run(spark: SparkSession, tables: str, policy: Policy = DEFAULT_POLICY) -> BoundedRun:
-    """A bounded run over every distinct record of the payment log."""
-    return BoundedRun(T.distinct_records(T.payment_log(spark, tables)), policy)
+    """A bounded run over every record of the payment log."""
+    return BoundedRun(T.payment_log(spark, tables), policy)
 
 
 # --- validation views -------------------------------------------------------

@@ -178,7 +178,7 @@ def bounded_time_slice(
     lo_col = F.lit(lo).cast("timestamp")
     hi_col = lo_col + F.make_interval(secs=F.lit(read_seconds))
     sliced = log.filter((F.col("timestamp") >= lo_col) & (F.col("timestamp") < hi_col))
-    run = BoundedRun(T.distinct_records(sliced))
+    run = BoundedRun(sliced)
     out = new_run_dir(spark, "time-slice")
     write_table(processed_records(run.with_raw(run.processed)), f"{out}/processed")
     write_table(rejected_records(_dead_with_detail(run)), f"{out}/rejected")

@@ -79,6 +79,16 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(RECORD_ID)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    A log stored in few large files already scans in parallel; a small log
+    in one file would otherwise be validated by a single task.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= want else df.repartition(want)
+
+
 def listed_partitions(partitions: DataFrame, topic: str) -> DataFrame:
     """Partition numbers listed for one topic."""
     return (
