@@ -66,7 +66,7 @@ class BoundedRun:
         text is joined back by position only where an output carries it.
         """
         checked = validation.typed_verdicts(validation.classify(T.spread(self.records)))
-        return materialize(checked.dropDuplicates(T.RECORD_ID))
+        return materialize(checked.dropDuplicates(T.RECORD_ID), "verdicts")
 
     def with_raw(self, df: DataFrame, lossy: bool = False) -> DataFrame:
         """``df`` (keyed by position) with the record's body text as ``raw``."""
@@ -88,7 +88,7 @@ class BoundedRun:
     def clocked(self) -> DataFrame:
         # Narrow (position, card, clock, verdict) and used by most later
         # stages, so it is computed once.
-        return materialize(gate.card_clock(self.valid, self.policy))
+        return materialize(gate.card_clock(self.valid, self.policy), "gate")
 
     @cached_property
     def too_late(self) -> DataFrame:
@@ -101,7 +101,7 @@ class BoundedRun:
 
     @cached_property
     def firsts(self) -> DataFrame:
-        return materialize(dedup.first_arrivals(self.accepted))
+        return materialize(dedup.first_arrivals(self.accepted), "first-arrivals")
 
     @cached_property
     def processed(self) -> DataFrame:

@@ -57,12 +57,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and continue
-    from there: later uses read the stored rows instead of recomputing the
-    lineage, and a lost executor cannot force a recomputation past it."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table below the shared checkpoint
+    folder and continue from there.
+
+    Later uses read the stored columns they need instead of recomputing the
+    lineage, and a lost executor cannot force a recomputation past it. (A
+    reliable ``checkpoint()`` of an unpersisted Dataset would compute it
+    twice: once for the action, once more to write the files.)
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
