@@ -14,11 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _in_array(text: Column) -> Column:
+def parse_in_array(text: Column) -> Column:
+    """The text parsed as the body of a JSON array: ``[text]``."""
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
 
-def _in_object(text: Column) -> Column:
+def parse_in_object(text: Column) -> Column:
+    """The text parsed as the value of a one-field JSON object."""
     return F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}")))
 
 
@@ -29,7 +31,7 @@ def is_json_object(value: Column) -> Column:
     arrays, scalars and ``null`` all give false.
     """
     text = value.cast("string")
-    wrapped = _in_array(text)
+    wrapped = parse_in_array(text)
     first = F.variant_get(wrapped, "$[0]", "variant")
     second = F.variant_get(wrapped, "$[1]", "variant")
     ok = (
@@ -38,7 +40,7 @@ def is_json_object(value: Column) -> Column:
         & first.isNotNull()
         & second.isNull()
         & F.startswith(F.schema_of_variant(first), F.lit("OBJECT"))
-        & _in_object(text).isNotNull()
+        & parse_in_object(text).isNotNull()
     )
     return F.coalesce(ok, F.lit(False))
 

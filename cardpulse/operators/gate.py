@@ -47,8 +47,6 @@ _POS = 1 << 62
 
 ARRIVAL_ORDER = ["arrival_us", "partition", "offset"]
 
-CLOCK_COLUMNS = "partition int, offset bigint, card string, clock_ts timestamp, lag_seconds bigint, too_late boolean"
-
 
 class Transfer:
     """Clock after a run of rows as a function of the clock before it.

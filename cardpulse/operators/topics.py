@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.text import utf8_lossy
 
-LOAD_COLUMNS = ["partition", "messages", "pct_messages", "distinct_keys"]
-
 
 def _keyed(key) -> F.Column:
     return key.isNotNull() & (F.length(key) > 0)
@@ -51,7 +49,7 @@ def load_from_counts(counts: DataFrame, listed: DataFrame) -> DataFrame:
         .select(
             "partition",
             F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
-            F.when(F.col("total") > 0, F.round(100.0 * F.coalesce("messages", F.lit(0)) / F.col("total"), 6))
+            F.when(F.col("total") > 0, 100.0 * F.coalesce("messages", F.lit(0)) / F.col("total"))
             .otherwise(F.lit(0.0))
             .alias("pct_messages"),
             F.coalesce("distinct_keys", F.lit(0)).cast("long").alias("distinct_keys"),
@@ -86,7 +84,7 @@ def topic_load(records: DataFrame, listed: DataFrame) -> DataFrame:
         "topic",
         "partition",
         "messages",
-        F.when(total > 0, F.round(100.0 * F.col("messages") / total, 6)).otherwise(F.lit(0.0)).alias(
+        F.when(total > 0, 100.0 * F.col("messages") / total).otherwise(F.lit(0.0)).alias(
             "pct_messages"
         ),
         "distinct_keys",

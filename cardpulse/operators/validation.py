@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions import contract, formats
 from cardpulse.functions.event_time import parse_event_time
-from cardpulse.functions.payload import _in_array, _in_object, field
+from cardpulse.functions.payload import parse_in_array, parse_in_object, field
 from cardpulse.functions.text import utf8_lossy_or_empty
 
 EXTRACTED = [contract.type_col(f) for f in contract.REQUIRED_FIELDS] + [
@@ -47,7 +47,7 @@ def classify(records: DataFrame) -> DataFrame:
     ``arrival_ts`` is the record's log timestamp.
     """
     text = F.col("value").cast("string")
-    wrapped = _in_array(text)
+    wrapped = parse_in_array(text)
     stage1 = records.select(
         "*",
         F.col("timestamp").alias("arrival_ts"),
@@ -65,7 +65,7 @@ def classify(records: DataFrame) -> DataFrame:
         & F.startswith(F.schema_of_variant(F.col("_first")), F.lit("OBJECT"))
     )
     is_object = F.coalesce(
-        F.when(looks_object, _in_object(text).isNotNull()), F.lit(False)
+        F.when(looks_object, parse_in_object(text).isNotNull()), F.lit(False)
     )
     stage2 = stage1.select(
         "*",

@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.functions import formats
 from cardpulse.operators import landing
 from cardpulse.plans.monitor import BoundedRun
 from cardpulse.plans.outputs import write_table

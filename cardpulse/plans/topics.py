@@ -130,7 +130,7 @@ tot AS (
     FROM recs
 )
 SELECT l."partition", coalesce(p.messages, 0)::BIGINT AS messages,
-       CASE WHEN t.total > 0 THEN round(100.0 * coalesce(p.messages, 0) / t.total, 6) ELSE 0.0 END
+       CASE WHEN t.total > 0 THEN 100.0 * coalesce(p.messages, 0) / t.total ELSE 0.0 END
            AS pct_messages,
        coalesce(p.distinct_keys, 0)::BIGINT AS distinct_keys
 FROM listed l LEFT JOIN per p USING ("partition") CROSS JOIN tot t
@@ -206,7 +206,7 @@ joined AS (
 )
 SELECT topic, "partition", messages,
        CASE WHEN sum(messages) OVER (PARTITION BY topic) > 0
-            THEN round(100.0 * messages / sum(messages) OVER (PARTITION BY topic), 6) ELSE 0.0 END
+            THEN 100.0 * messages / sum(messages) OVER (PARTITION BY topic) ELSE 0.0 END
            AS pct_messages,
        distinct_keys
 FROM joined

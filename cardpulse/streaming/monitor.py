@@ -31,25 +31,6 @@ from cardpulse.session import configure
 from cardpulse.sources.tables import RECORD_ID
 from cardpulse.streaming.processors import FIRING_SCHEMA, CardGate, EventIdDedup, WindowFirings
 
-VALIDATED_COLUMNS = [
-    "topic",
-    "partition",
-    "offset",
-    "arrival_ts",
-    "reason_code",
-    "violations",
-    "event_id",
-    "card",
-    "customer_id",
-    "merchant_id",
-    "amount",
-    "country",
-    "channel",
-    "status",
-    "event_ts",
-    "raw",
-]
-
 GATE_SCHEMA = (
     "topic string, partition int, offset bigint, arrival_ts timestamp, event_id string, card string, "
     "customer_id string, merchant_id string, amount bigint, country string, channel string, "
@@ -70,6 +51,9 @@ class StreamRun:
     # Slack of the arrival-time watermark, for partitions that catch up
     # unevenly; it only delays freeing state and the on-time firing.
     arrival_slack_seconds: int = 60
+    # Hash buckets of event ids in the dedup state; size so that a bucket's
+    # ids within the horizon stay small (ids per second * horizon / buckets).
+    dedup_buckets: int = 1024
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -155,11 +139,14 @@ def gate_stream(validated: DataFrame, run: StreamRun) -> DataFrame:
 
 
 def dedup_stream(gated: DataFrame, run: StreamRun) -> DataFrame:
-    """Accepted rows deduplicated by event id within the horizon."""
-    accepted = gated.filter(~F.col("too_late")).select(*GATE_INPUT)
+    """Accepted rows deduplicated by event id within the horizon; state is
+    kept per hash bucket of the id (``run.dedup_buckets``)."""
+    accepted = gated.filter(~F.col("too_late")).select(
+        *GATE_INPUT, F.pmod(F.xxhash64("event_id"), F.lit(run.dedup_buckets)).alias("bucket")
+    )
     return (
         accepted.withWatermark("arrival_ts", f"{run.arrival_slack_seconds} seconds")
-        .groupBy("event_id")
+        .groupBy("bucket")
         .transformWithStateInPandas(
             statefulProcessor=EventIdDedup(run.policy),
             outputStructType=PROCESSED_SCHEMA,

@@ -93,31 +93,47 @@ class CardGate(StatefulProcessor):
 
 
 class EventIdDedup(StatefulProcessor):
-    """Live-mode dedup (key: event_id): a kept copy is remembered until its
-    event time plus the horizon; dropped copies never extend it."""
+    """Live-mode dedup, keyed by a hash bucket of the event id.
+
+    A kept copy is remembered until its event time plus the horizon, and a
+    copy arriving later is kept again; dropped copies never extend the
+    memory. One value state per bucket holds the remembered ids, so a
+    micro-batch costs a read and a write per bucket rather than per id. An
+    entry is forgotten once the arrival watermark has passed its limit: any
+    row still to come arrives after the limit and would be kept anyway.
+    """
 
     def __init__(self, policy: Policy = DEFAULT_POLICY):
         self.horizon = policy.dedup_horizon_seconds
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.state = handle.getValueState("seen", "until_us long")
+        self.state = handle.getValueState("seen", "ids array<string>, until_us array<long>")
 
     def handleInputRows(self, key, rows, timerValues: TimerValues):
         pdf = _sorted(rows)
-        until = self.state.get()[0] if self.state.exists() else None
+        seen = {}
+        if self.state.exists():
+            ids, until = self.state.get()
+            seen = dict(zip(ids, until))
         keep = []
-        for arr, t in zip(_micros(pdf["arrival_ts"]), _seconds(pdf["event_ts"])):
-            if until is None or arr > until:
+        for eid, arr, t in zip(pdf["event_id"].tolist(), _micros(pdf["arrival_ts"]), _seconds(pdf["event_ts"])):
+            limit = seen.get(eid)
+            if limit is None or arr > limit:
                 keep.append(True)
-                until = (t + self.horizon) * 1_000_000
+                seen[eid] = (t + self.horizon) * 1_000_000
             else:
                 keep.append(False)
+        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
+        seen = {k: v for k, v in seen.items() if v >= watermark_us}
         for old in list(self.handle.listTimers()):
             self.handle.deleteTimer(old)
-        self.state.update((until,))
-        self.handle.registerTimer(until // 1000)
-        yield pdf[pd.Series(keep, dtype=bool).values]
+        if seen:
+            self.state.update((list(seen), list(seen.values())))
+            self.handle.registerTimer(max(seen.values()) // 1000 + 1)
+        else:
+            self.state.clear()
+        yield pdf[pd.Series(keep, dtype=bool).values].drop(columns=["bucket"])
 
     def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo):
         self.state.clear()
