@@ -84,6 +84,7 @@ def decode(records: DataFrame) -> DataFrame:
         F.when(is_alert, _whole(body, "amount_sum")).alias("amount_sum"),
         F.when(is_alert, F.try_variant_get(body, "$.countries", "array<string>")).alias("countries"),
         F.when(is_alert, _whole(body, "merchant_count")).alias("merchant_count"),
+        F.when(is_alert, _text(body, "generated_at")).alias("generated_at"),
         F.when(is_reject, _text(body, "raw")).alias("raw"),
         F.when(is_reject, _text(body, "reason")).alias("reason"),
     )
@@ -230,3 +231,21 @@ def card_history(latest_alerts: DataFrame) -> DataFrame:
         F.max("window_start").alias("last_window"),
         F.max("amount_sum").alias("max_amount_sum"),
     )
+
+
+def latency(decoded: DataFrame) -> DataFrame:
+    """Seconds from each alert emission's window end to its generated_at
+    (wall clock when the alert was built); negative when clocks disagree.
+    Records without a parseable time give null."""
+    alerts = alert_records(decoded)
+    end = F.try_to_timestamp(F.col("window_end"), F.lit(formats.ISO_SECOND))
+    generated = F.try_to_timestamp(
+        F.regexp_replace(F.col("generated_at"), "Z$", ""), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    )
+    return alerts.select(
+        "partition",
+        "offset",
+        "alert_id",
+        "alert_type",
+        ((F.unix_micros(generated) - F.unix_micros(end)) / F.lit(1_000_000.0)).alias("latency_seconds"),
+    )

@@ -71,6 +71,12 @@ def malformed_output_records(spark: SparkSession, tables: str) -> DataFrame:
     return outputs.malformed(decoded(spark, tables))
 
 
+def alert_latency(spark: SparkSession, tables: str) -> DataFrame:
+    """Per alert record: seconds from its window end to when it was built,
+    to watch how far live alerts trail the windows they describe."""
+    return outputs.latency(decoded(spark, tables))
+
+
 def card_alert_history(spark: SparkSession, tables: str) -> DataFrame:
     """Per card, its alerting history from the latest alerts."""
     return outputs.card_history(latest_alerts(spark, tables))

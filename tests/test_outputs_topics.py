@@ -89,3 +89,12 @@ def test_load_keys_and_order(spark):
     assert unstable == [("a", [0, 1], 3)]
     viol = {r["partition"]: r["violations"] for r in topics.order_violations(recs, listed, slices=2).collect()}
     assert viol == {0: 1, 1: 0, 2: 0}
+
+
+def test_alert_latency_from_window_end(spark):
+    aid, body = _alert("tok_b", 6, 1)
+    doc = json.loads(body)
+    doc["generated_at"] = "2026-03-02T00:01:05.500000Z"
+    rows = [(aid.encode(), json.dumps(doc).encode(), "fraud-alerts", 0, 1, BASE)]
+    decoded = outputs.decode(spark.createDataFrame(rows, OUT_SCHEMA))
+    assert [r["latency_seconds"] for r in outputs.latency(decoded).collect()] == [5.5]
