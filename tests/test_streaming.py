@@ -63,3 +63,20 @@ def test_restart_gives_same_alerts(spark, tables, scratch_dir):
     b = monitor.final_alerts(spark, split)
     assert a.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_stream_alerts_equal_batch_alerts_over_kept_rows(spark, tables, scratch_dir):
+    from cardpulse.operators import rules, windows
+
+    log = spark.read.parquet(f"{tables}/payment_log.parquet")
+    source = f"{scratch_dir}/src"
+    _stage(log, source, 3)
+    run = monitor.StreamRun(f"{scratch_dir}/run3")
+    monitor.run_stream_job(spark, log_stream(spark, source, files_per_trigger=1), run)
+    processed = spark.read.parquet(run.path("processed"))
+    kept = windows.lateness(processed).filter(F.col("timing") != "dropped").drop(
+        "window_start", "window_end", "timing"
+    )
+    expected = rules.fan_out(windows.card_window_stats(kept))
+    got = monitor.final_alerts(spark, run).select(*expected.columns)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
