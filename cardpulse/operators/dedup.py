@@ -9,6 +9,7 @@ record position.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -62,24 +63,122 @@ def duplicate_ids(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _horizon_fold(horizon: int):
+_NEG = -(1 << 62)
+
+
+class Memory:
+    """How far an id is remembered after a run of its copies, as a function
+    of how far it was remembered before (``limit`` in arrival microseconds).
+
+    Runs cover ranges of the entering limit from ``starts[i]`` on; a run
+    either passes the entering limit through (no copy kept yet) or holds a
+    fixed limit. A copy arriving after the limit is kept and sets the limit
+    to its event time plus the horizon.
+    """
+
+    __slots__ = ("starts", "passes", "limits")
+
+    def __init__(self):
+        self.starts, self.passes, self.limits = [_NEG], [True], [0]
+
+    def then_copy(self, arrival: int, limit_if_kept: int) -> "Memory":
+        starts, passes, limits = [], [], []
+
+        def push(start, through, value):
+            if starts and passes[-1] == through and (through or limits[-1] == value):
+                return
+            starts.append(start)
+            passes.append(through)
+            limits.append(value)
+
+        n = len(self.starts)
+        for i in range(n):
+            lo = self.starts[i]
+            hi = self.starts[i + 1] if i + 1 < n else None
+            if self.passes[i]:
+                # Entering limits below the arrival keep this copy.
+                if lo < arrival:
+                    push(lo, False, limit_if_kept)
+                if hi is None or hi > arrival:
+                    push(max(lo, arrival), True, 0)
+            else:
+                kept = arrival > self.limits[i]
+                push(lo, False, limit_if_kept if kept else self.limits[i])
+        self.starts, self.passes, self.limits = starts, passes, limits
+        return self
+
+    def __call__(self, limit: int) -> int:
+        i = bisect_right(self.starts, limit) - 1
+        return limit if self.passes[i] else self.limits[i]
+
+
+def _slices(rows: DataFrame, policy: Policy) -> DataFrame:
+    slice_us = policy.gate_slice_seconds * 1_000_000
+    return rows.withColumn("slice", F.floor(F.col("arrival_us") / F.lit(slice_us)).cast("long"))
+
+
+def _by_slice(rows: DataFrame) -> DataFrame:
+    return rows.repartition("event_id", "slice").sortWithinPartitions(
+        "event_id", "slice", "arrival_us", "partition", "offset"
+    )
+
+
+def _summarise(horizon: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur = None
-        limit = None  # arrival instant (µs) up to which the id is remembered
+        out, cur, memory = [], None, None
         for pdf in batches:
-            ids = pdf["event_id"].tolist()
-            arr = pdf["arrival_us"].tolist()
-            ts = pdf["t"].tolist()
-            keep = np.zeros(len(ids), dtype=bool)
-            for i in range(len(ids)):
-                if ids[i] != cur:
-                    cur = ids[i]
-                    limit = None
-                if limit is None or arr[i] > limit:
+            for eid, sl, arr, t in zip(
+                pdf["event_id"].tolist(), pdf["slice"].tolist(), pdf["arrival_us"].tolist(), pdf["t"].tolist()
+            ):
+                if (eid, sl) != cur:
+                    if cur is not None:
+                        out.append((*cur, memory.starts, memory.passes, memory.limits))
+                    cur, memory = (eid, sl), Memory()
+                memory.then_copy(arr, (t + horizon) * 1_000_000)
+        if cur is not None:
+            out.append((*cur, memory.starts, memory.passes, memory.limits))
+        if out:
+            yield pd.DataFrame(out, columns=["event_id", "slice", "starts", "passes", "limits"])
+
+    return run
+
+
+def _chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    cur, limit = None, _NEG
+    for pdf in batches:
+        entering = np.empty(len(pdf), dtype=np.int64)
+        for i, (eid, starts, passes, limits) in enumerate(
+            zip(pdf["event_id"].tolist(), pdf["starts"].tolist(), pdf["passes"].tolist(), pdf["limits"].tolist())
+        ):
+            if eid != cur:
+                cur, limit = eid, _NEG
+            entering[i] = limit
+            memory = Memory()
+            memory.starts, memory.passes, memory.limits = list(starts), list(passes), list(limits)
+            limit = memory(limit)
+        yield pd.DataFrame({"event_id": pdf["event_id"], "slice": pdf["slice"], "limit_in": entering})
+
+
+def _replay(horizon: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cur, limit = None, _NEG
+        for pdf in batches:
+            keep = np.zeros(len(pdf), dtype=bool)
+            for i, (eid, sl, arr, t, lin) in enumerate(
+                zip(
+                    pdf["event_id"].tolist(),
+                    pdf["slice"].tolist(),
+                    pdf["arrival_us"].tolist(),
+                    pdf["t"].tolist(),
+                    pdf["limit_in"].tolist(),
+                )
+            ):
+                if (eid, sl) != cur:
+                    cur, limit = (eid, sl), lin
+                if arr > limit:
                     keep[i] = True
-                    limit = (ts[i] + horizon) * 1_000_000
-            sel = pdf[keep]
-            yield sel[["partition", "offset", "event_id"]]
+                    limit = (t + horizon) * 1_000_000
+            yield pdf[keep][["partition", "offset", "event_id"]]
 
     return run
 
@@ -89,8 +188,12 @@ def within_horizon(accepted: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     plus the horizon; a copy arriving later is kept again. Dropped copies
     never extend the memory.
 
-    Ids that are never retried (nearly all) are settled by an aggregate; only
-    the copies of retried ids are shuffled and folded in arrival order.
+    Ids that are never retried (nearly all) are settled by an aggregate. The
+    copies of retried ids are cut into arrival-time slices and folded in
+    three passes, as the card gate is: every slice is summarised in parallel
+    as the memory it leaves for each memory it finds, the summaries are
+    chained per id, and the slices are replayed in parallel, so even an id
+    copied a great many times is spread over many tasks.
     """
     rows = accepted.select(
         "partition",
@@ -103,13 +206,18 @@ def within_horizon(accepted: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     single = counts.filter("copies = 1").select("event_id")
     repeated = counts.filter("copies > 1").select("event_id")
     kept_single = rows.join(single, "event_id", "left_semi").select("partition", "offset", "event_id")
-    folded = (
-        rows.join(repeated, "event_id", "left_semi")
-        .repartition("event_id")
-        .sortWithinPartitions("event_id", "arrival_us", "partition", "offset")
-        .mapInPandas(
-            _horizon_fold(policy.dedup_horizon_seconds),
-            "partition int, offset bigint, event_id string",
-        )
+    copies = _slices(rows.join(repeated, "event_id", "left_semi"), policy)
+    horizon = policy.dedup_horizon_seconds
+    summaries = _by_slice(copies).mapInPandas(
+        _summarise(horizon),
+        "event_id string, slice bigint, starts array<bigint>, passes array<boolean>, limits array<bigint>",
+    )
+    entering = (
+        summaries.repartition("event_id")
+        .sortWithinPartitions("event_id", "slice")
+        .mapInPandas(_chain, "event_id string, slice bigint, limit_in bigint")
+    )
+    replayed = _by_slice(copies.join(entering, ["event_id", "slice"])).mapInPandas(
+        _replay(horizon), "partition int, offset bigint, event_id string"
     )
-    return kept_single.unionByName(folded)
+    return kept_single.unionByName(replayed)

@@ -108,3 +108,42 @@ def test_firings_without_on_time_rows_start_at_zero(spark):
     frame = _stats_frame(spark, [("A", 10, 100, "PY", "m1", 70), ("A", 20, 200, "PY", "m1", 90)])
     fired = windows.firings(frame).orderBy("firing").collect()
     assert [(f["firing"], f["transaction_count"]) for f in fired] == [(0, 1), (1, 2)]
+
+
+def test_memory_transfer_matches_direct_fold():
+    import random
+
+    rnd = random.Random(3)
+    for _ in range(300):
+        copies = sorted((rnd.randint(0, 2000), rnd.randint(0, 2000)) for _ in range(rnd.randint(1, 8)))
+        memory = dedup.Memory()
+        for arr, lim in copies:
+            memory.then_copy(arr, lim)
+        for entering in [dedup._NEG] + list(range(-50, 2100, 41)):
+            limit = entering
+            for arr, lim in copies:
+                if arr > limit:
+                    limit = lim
+            assert memory(entering) == limit
+
+
+def test_split_horizon_dedup_equals_direct_fold(spark):
+    import random
+
+    # Invented retries: a few ids copied many times over a long stretch, with
+    # tiny slices so every id spans many slices.
+    rnd = random.Random(11)
+    events, arrival = [], 0.0
+    for i in range(500):
+        arrival += rnd.random() * 30
+        eid = rnd.choice(["hot", "warm", "e1", "e2"]) if rnd.random() < 0.7 else f"u{i}"
+        t = int(arrival) - rnd.choice([0, 5, 300, 900])
+        events.append(("A", t, arrival, eid))
+    policy = Policy(dedup_horizon_seconds=600, gate_slice_seconds=13)
+    kept = sorted(r["offset"] for r in dedup.within_horizon(events_frame(spark, events), policy).collect())
+    limits, expected = {}, []
+    for i, (_, t, arr, eid) in enumerate(events):
+        if eid not in limits or arr * 1_000_000 > limits[eid]:
+            expected.append(i)
+            limits[eid] = (t + 600) * 1_000_000
+    assert kept == expected
