@@ -65,64 +65,112 @@ def expired_rows(processed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     )
 
 
+def _prefix_sums(rows: DataFrame, keys: list[str], order: list[str], values: list[str], slice_us: int) -> DataFrame:
+    """Running sums of ``values`` (and a running row count ``k``) per group
+    in ``order``, without holding a group in one task: sums run inside
+    arrival-time slices, and each slice adds the totals of the group's
+    earlier slices (one small row per slice)."""
+    sliced = rows.withColumn("_slice", F.floor(F.col(order[0]) / F.lit(slice_us)).cast("long"))
+    inside = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = sliced.select(
+        "*",
+        F.count(F.lit(1)).over(inside).alias("_k"),
+        *[F.sum(v).over(inside).alias(f"_run_{v}") for v in values],
+    )
+    totals = sliced.groupBy(*keys, "_slice").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(f"_tot_{v}") for v in values]
+    )
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys,
+        "_slice",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_k0"),
+        *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values],
+    )
+    joined = local.join(offsets, [*keys, "_slice"])
+    return joined.select(
+        *rows.columns,
+        (F.col("_k0") + F.col("_k")).alias("k"),
+        *[(F.col(f"_off_{v}") + F.col(f"_run_{v}")).alias(f"running_{v}") for v in values],
+    )
+
+
 def firings(processed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Live-mode firings of every card window.
 
     Firing 0 carries all on-time rows (if any); each late row then adds one
     firing, in arrival order, holding full totals up to it. On-time rows are
-    pre-aggregated; only late rows go through a window function, and the
-    distinct sets grow by marking each value's first appearance.
+    pre-aggregated. Late rows get running totals from slice-local prefix
+    sums; the distinct sets grow by marking the first late appearance of
+    each value not already seen on time, so no card window is ever ordered
+    in a single task.
     """
     rows = lateness(processed, policy).filter(F.col("timing") != "dropped")
     keys = ["card", "window_start"]
-    on_time = (
-        rows.filter(F.col("timing") == "on_time")
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("n0"),
-            F.sum("amount").alias("sum0"),
-            F.collect_set("country").alias("countries0"),
-            F.collect_set("merchant_id").alias("merchants0"),
-        )
+    on_rows = rows.filter(F.col("timing") == "on_time")
+    on_time = on_rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n0"),
+        F.sum("amount").alias("sum0"),
+        F.collect_set("country").alias("countries0"),
+        F.size(F.collect_set("merchant_id")).alias("merchants0"),
     )
+    order = ["arrival_us", "partition", "offset"]
     late = rows.filter(F.col("timing") == "late").select(
-        *keys, "arrival_ts", "partition", "offset", "amount", "country", "merchant_id"
-    )
-    order = Window.partitionBy(*keys).orderBy("arrival_ts", "partition", "offset")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    late_running = late.select(
         *keys,
-        F.row_number().over(order).alias("k"),
-        F.count(F.lit(1)).over(running).alias("n_late"),
-        F.sum("amount").over(running).alias("sum_late"),
-        F.collect_set("country").over(running).alias("countries_late"),
-        F.collect_set("merchant_id").over(running).alias("merchants_late"),
-    )
-    empty_str = F.array().cast("array<string>")
-    first = on_time.select(
-        *keys,
-        F.lit(0).cast("long").alias("firing"),
-        F.lit(False).alias("late"),
-        F.col("n0").cast("long").alias("transaction_count"),
-        F.col("sum0").cast("long").alias("amount_sum"),
-        F.sort_array("countries0").alias("countries"),
-        F.size("merchants0").cast("long").alias("merchant_count"),
+        F.unix_micros("arrival_ts").alias("arrival_us"),
+        "partition",
+        "offset",
+        "amount",
+        "country",
+        "merchant_id",
     )
-    combined = late_running.join(on_time, keys, "left")
-    has_on_time = F.col("n0").isNotNull()
-    countries = F.array_union(
-        F.coalesce("countries0", empty_str), F.coalesce("countries_late", empty_str)
+    first = F.min(F.struct(*order)).alias("first")
+    new_merchants = (
+        late.groupBy(*keys, "merchant_id")
+        .agg(first)
+        .join(on_rows.select(*keys, "merchant_id").distinct(), [*keys, "merchant_id"], "left_anti")
+        .select(*keys, *[F.col(f"first.{c}").alias(c) for c in order], F.lit(1).alias("new_merchant"))
+    )
+    new_countries = (
+        late.groupBy(*keys, "country")
+        .agg(first)
+        .join(on_rows.select(*keys, "country").distinct(), [*keys, "country"], "left_anti")
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct(F.col("first").alias("pos"), F.col("country"))).alias("late_countries"))
+    )
+    flagged = late.join(new_merchants, [*keys, *order], "left").withColumn(
+        "new_merchant", F.coalesce("new_merchant", F.lit(0)).cast("long")
     )
-    merchants = F.array_union(
-        F.coalesce("merchants0", empty_str), F.coalesce("merchants_late", empty_str)
+    running = _prefix_sums(
+        flagged, keys, order, ["amount", "new_merchant"], policy.gate_slice_seconds * 1_000_000
     )
+    combined = running.join(on_time, keys, "left").join(new_countries, keys, "left")
+    pos = F.struct(*order)
+    seen_late = F.transform(
+        F.filter(F.coalesce("late_countries", F.array()), lambda x: x["pos"] <= pos), lambda x: x["country"]
+    )
+    empty = F.array().cast("array<string>")
+    has_on_time = F.col("n0").isNotNull()
     later = combined.select(
         *keys,
         (F.col("k") - F.when(has_on_time, 0).otherwise(1)).cast("long").alias("firing"),
         F.lit(True).alias("late"),
-        (F.coalesce("n0", F.lit(0)) + F.col("n_late")).cast("long").alias("transaction_count"),
-        (F.coalesce("sum0", F.lit(0)) + F.col("sum_late")).cast("long").alias("amount_sum"),
-        F.sort_array(countries).alias("countries"),
-        F.size(merchants).cast("long").alias("merchant_count"),
+        (F.coalesce("n0", F.lit(0)) + F.col("k")).cast("long").alias("transaction_count"),
+        (F.coalesce("sum0", F.lit(0)) + F.col("running_amount")).cast("long").alias("amount_sum"),
+        F.sort_array(F.array_union(F.coalesce("countries0", empty), seen_late)).alias("countries"),
+        (F.coalesce("merchants0", F.lit(0)) + F.col("running_new_merchant")).cast("long").alias(
+            "merchant_count"
+        ),
+    )
+    first_firing = on_time.select(
+        *keys,
+        F.lit(0).cast("long").alias("firing"),
+        F.lit(False).alias("late"),
+        F.col("n0").cast("long").alias("transaction_count"),
+        F.col("sum0").cast("long").alias("amount_sum"),
+        F.sort_array("countries0").alias("countries"),
+        F.col("merchants0").cast("long").alias("merchant_count"),
     )
-    return first.unionByName(later)
+    return first_firing.unionByName(later)

@@ -147,3 +147,43 @@ def test_split_horizon_dedup_equals_direct_fold(spark):
             expected.append(i)
             limits[eid] = (t + 600) * 1_000_000
     assert kept == expected
+
+
+def test_firings_match_direct_replay(spark):
+    import random
+
+    # Invented late traffic: many late rows in few card windows, tiny slices.
+    rnd = random.Random(5)
+    rows = []
+    for i in range(400):
+        card = rnd.choice(["A", "B"])
+        t = rnd.randint(0, 119)
+        arr = (t - t % 60) + 60 + rnd.uniform(-40, 130)
+        rows.append((card, t, rnd.randint(1, 9), rnd.choice(["PY", "AR", "BR"]), f"m{rnd.randint(0, 15)}", round(arr, 3)))
+    frame = _stats_frame(spark, rows)
+    got = sorted(
+        (f["card"], f["window_start"].replace(tzinfo=None), f["firing"], f["transaction_count"], f["amount_sum"],
+         tuple(f["countries"]), f["merchant_count"])
+        for f in windows.firings(frame, Policy(gate_slice_seconds=3)).collect()
+    )
+    expected = []
+    groups = {}
+    for i, (card, t, amount, country, merchant, arr) in enumerate(rows):
+        start = t - t % 60
+        groups.setdefault((card, start), []).append((arr, i, amount, country, merchant))
+    for (card, start), items in groups.items():
+        items.sort()
+        end = start + 60
+        on = [x for x in items if x[0] < end]
+        late = [x for x in items if end <= x[0] < end + 120]
+        acc = list(on)
+        firing = 0
+        ws = (BASE + dt.timedelta(seconds=start)).replace(tzinfo=None)
+        if on:
+            expected.append((card, ws, 0, len(acc), sum(x[2] for x in acc), tuple(sorted({x[3] for x in acc})), len({x[4] for x in acc})))
+            firing = 1
+        for x in late:
+            acc.append(x)
+            expected.append((card, ws, firing, len(acc), sum(y[2] for y in acc), tuple(sorted({y[3] for y in acc})), len({y[4] for y in acc})))
+            firing += 1
+    assert got == sorted(expected)
