@@ -105,8 +105,9 @@ class BoundedRun:
 
     @cached_property
     def processed(self) -> DataFrame:
-        """Processed payments (typed, without the body text)."""
-        return dedup.keep_first(self.accepted, self.firsts)
+        """Processed payments (typed, without the body text), stored once:
+        the windows, firings and drill-downs all start from them."""
+        return materialize(dedup.keep_first(self.accepted, self.firsts), "processed")
 
     @cached_property
     def stats(self) -> DataFrame:
