@@ -153,32 +153,51 @@ def changes(alerts: DataFrame) -> DataFrame:
     )
 
 
-def revision_stats(alerts: DataFrame) -> DataFrame:
+def _falls(rows: DataFrame, value: str, slice_us: int) -> DataFrame:
+    """Alert ids where ``value`` ever falls from one record to the next
+    non-null one in record order.
+
+    Neighbours are compared inside time slices of the record order; each
+    slice's first value is then compared with the previous slice's last, so
+    an alert id re-sent very often is still spread over many tasks.
+    """
+    present = rows.filter(F.col(value).isNotNull()).select(
+        "alert_id", F.unix_micros("timestamp").alias("ts_us"), "partition", "offset", value
+    ).withColumn("_slice", F.floor(F.col("ts_us") / F.lit(slice_us)).cast("long"))
+    order = ["ts_us", "partition", "offset"]
+    inside = Window.partitionBy("alert_id", "_slice").orderBy(*order)
+    within = present.select(
+        "alert_id", (F.col(value) < F.lag(value).over(inside)).alias("fell")
+    ).filter("fell")
+    ends = present.groupBy("alert_id", "_slice").agg(
+        F.min_by(value, F.struct(*order)).alias("_first"),
+        F.max_by(value, F.struct(*order)).alias("_last"),
+    )
+    across = Window.partitionBy("alert_id").orderBy("_slice")
+    edges = ends.select(
+        "alert_id", (F.col("_first") < F.lag("_last").over(across)).alias("fell")
+    ).filter("fell")
+    return within.unionByName(edges).select("alert_id").distinct()
+
+
+def revision_stats(alerts: DataFrame, slice_seconds: int = 60) -> DataFrame:
     """Per alert id: records, distinct versions, first and last write time,
-    and whether its totals never fell from one record to the next."""
-    order = Window.partitionBy("alert_id").orderBy(*RECORD_ORDER)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    with_prev = alerts.select(
-        "alert_id",
-        "timestamp",
-        "transaction_count",
-        "amount_sum",
-        "countries",
-        "merchant_count",
-        F.last("transaction_count", ignorenulls=True).over(before).alias("_prev_count"),
-        F.last("amount_sum", ignorenulls=True).over(before).alias("_prev_sum"),
-    )
-    fell = (F.col("transaction_count") < F.col("_prev_count")) | (
-        F.col("amount_sum") < F.col("_prev_sum")
-    )
-    return with_prev.groupBy("alert_id").agg(
+    and whether its totals never fell from one record to the next (null
+    totals skipped)."""
+    slice_us = slice_seconds * 1_000_000
+    fell = _falls(alerts, "transaction_count", slice_us).unionByName(
+        _falls(alerts, "amount_sum", slice_us)
+    ).distinct().withColumn("_fell", F.lit(True))
+    stats = alerts.groupBy("alert_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct(
             F.struct("transaction_count", "amount_sum", "countries", "merchant_count")
         ).alias("versions"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
-        (~F.coalesce(F.max(F.coalesce(fell, F.lit(False))), F.lit(False))).alias("grew"),
+    )
+    return stats.join(fell, "alert_id", "left").select(
+        "alert_id", "records", "versions", "first_seen", "last_seen", F.col("_fell").isNull().alias("grew")
     )
 
 

@@ -98,3 +98,31 @@ def test_alert_latency_from_window_end(spark):
     rows = [(aid.encode(), json.dumps(doc).encode(), "fraud-alerts", 0, 1, BASE)]
     decoded = outputs.decode(spark.createDataFrame(rows, OUT_SCHEMA))
     assert [r["latency_seconds"] for r in outputs.latency(decoded).collect()] == [5.5]
+
+
+def test_revision_stats_match_direct_check(spark):
+    import random
+
+    # Invented re-sends: few alert ids sent many times, totals wandering up
+    # and sometimes down, some totals missing.
+    rnd = random.Random(9)
+    rows, truth = [], {}
+    for i in range(300):
+        card = rnd.choice(["a", "b", "c"])
+        aid, _ = _alert(card, 0, 0)
+        count = None if rnd.random() < 0.1 else rnd.randint(6, 12)
+        total = None if rnd.random() < 0.1 else rnd.randint(0, 50)
+        doc = {"alert_id": aid, "key": card, "transaction_count": count, "amount_sum": total}
+        ts = BASE + dt.timedelta(seconds=rnd.uniform(0, 600))
+        rows.append((aid.encode(), json.dumps(doc).encode(), "fraud-alerts", rnd.randint(0, 2), i, ts))
+    frame = spark.createDataFrame(rows, OUT_SCHEMA)
+    got = {r["alert_id"]: (r["records"], r["grew"]) for r in outputs.revision_stats(
+        outputs.alert_records(outputs.decode(frame)), slice_seconds=7).collect()}
+    for aid in {r[0].decode() for r in rows}:
+        seq = sorted((r for r in rows if r[0].decode() == aid), key=lambda r: (r[5], r[3], r[4]))
+        grew = True
+        for field in ("transaction_count", "amount_sum"):
+            vals = [json.loads(r[1])[field] for r in seq if json.loads(r[1])[field] is not None]
+            grew &= all(a <= b for a, b in zip(vals, vals[1:]))
+        truth[aid] = (len(seq), grew)
+    assert got == truth
