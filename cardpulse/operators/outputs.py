@@ -42,6 +42,11 @@ LATEST_COLUMNS = [
     "merchant_count",
 ]
 
+LATEST_SCHEMA = (
+    "alert_id string, key string, window_start string, window_end string, alert_type string, "
+    "transaction_count bigint, amount_sum bigint, countries array<string>, merchant_count bigint"
+)
+
 
 def _text(body: Column, name: str) -> Column:
     v = field(body, name)

@@ -45,7 +45,7 @@ def load_from_counts(counts: DataFrame, listed: DataFrame) -> DataFrame:
     )
     rows = (
         listed.join(per_partition, "partition", "left")
-        .crossJoin(total)
+        .crossJoin(F.broadcast(total))
         .select(
             "partition",
             F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
@@ -159,7 +159,7 @@ def heavy_keys(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     total = counts.agg(F.sum("n").alias("total"))
     return (
         counts.filter(_keyed(F.col("key")))
-        .crossJoin(total)
+        .crossJoin(F.broadcast(total))
         .filter(F.col("n") >= F.lit(min_share) * F.col("total"))
         .select(utf8_lossy(F.col("key")).alias("key"), F.col("n").alias("est_records"))
     )

@@ -11,7 +11,6 @@ from cardpulse.operators import landing as landing_ops
 from cardpulse.operators import outputs, rules, validation
 from cardpulse.operators import topics as topic_ops
 from cardpulse.session import configure, new_run_dir
-from cardpulse.sources.tables import output_log as T_output_log
 from cardpulse.sources.tables import (
     ALERT_TOPIC,
     PAYMENT_TOPIC,
@@ -212,8 +211,7 @@ def stream_latest_alerts(spark: SparkSession, tables: str) -> DataFrame:
     _drain(query)
     current = table.current()
     if current is None:
-        empty = outputs.decode(T_output_log(spark, tables).limit(0))
-        return outputs.latest(outputs.alert_records(empty))
+        return spark.createDataFrame([], outputs.LATEST_SCHEMA)
     return outputs.strip_order(current)
 
 
