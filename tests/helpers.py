@@ -1,4 +1,7 @@
-"""Builders of small log records for tests."""
+"""Builders of small log records for tests.
+
+Every payment, card token, id and body built here is made up for the tests.
+"""
 
 from __future__ import annotations
 

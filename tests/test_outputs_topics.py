@@ -1,5 +1,5 @@
 """Consumer of the output topics and the topic diagnostics, on small
-hand-made records."""
+hand-made records (alerts, rejects and keys made up for the tests)."""
 
 from __future__ import annotations
 

@@ -11,6 +11,7 @@ from helpers import log_frame, payment, record, without
 
 from cardpulse.operators import validation
 
+# Bodies below are made up for the tests, several deliberately malformed.
 CASES = [
     ("valid", payment(), None, None),
     ("unclosed json", '{"event_id": "e-1", "amount": 1', "json_invalido", None),
