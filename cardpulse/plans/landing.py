@@ -28,10 +28,8 @@ def landing_validation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 class LandingRun(BoundedRun):
-    """A bounded run whose valid events come from the typed landing."""
-
-    def __init__(self, validated: DataFrame, policy: Policy = DEFAULT_POLICY):
-        super().__init__(validated, policy)
+    """A bounded run whose valid events come from the typed landing (its
+    ``records`` are the validated landed rows)."""
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -50,14 +48,10 @@ class LandingRun(BoundedRun):
 
     @cached_property
     def invalid(self) -> DataFrame:
-        return self.records.filter(~F.col("valid")).select(
-            F.lit(0).alias("partition"),
-            F.col("arrival_seq").alias("offset"),
-            F.to_json(
-                F.struct(*[c for c in self.records.columns if c not in ("event_ts", "reason_code", "valid")])
-            ).alias("raw"),
-            "reason_code",
+        rejected = self.records.filter(~F.col("valid")).select(
+            F.lit(0).alias("partition"), F.col("arrival_seq").alias("offset"), "reason_code"
         )
+        return self.with_raw(rejected).select("partition", "offset", "raw", "reason_code")
 
 
 def landing_run(spark: SparkSession, tables: str, policy: Policy = DEFAULT_POLICY) -> LandingRun:
