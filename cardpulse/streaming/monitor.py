@@ -123,8 +123,20 @@ def validated_stream(source: DataFrame, run: StreamRun) -> DataFrame:
     )
 
 
-def gate_stream(validated: DataFrame, run: StreamRun) -> DataFrame:
-    """Live-mode gate over valid rows, keyed by card."""
+def gate_seed(snapshot: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Initial gate state from a bounded run's final clocks (card,
+    clock_ts, expires_at), so a live stream continues where a backfill
+    stopped."""
+    return snapshot.select(
+        "card",
+        F.unix_seconds("clock_ts").alias("clock"),
+        (F.unix_seconds("expires_at") - F.lit(policy.card_ttl_seconds)).alias("last_t"),
+    )
+
+
+def gate_stream(validated: DataFrame, run: StreamRun, seed: DataFrame | None = None) -> DataFrame:
+    """Live-mode gate over valid rows, keyed by card; ``seed`` (from
+    :func:`gate_seed`) gives cards their clocks from a backfill."""
     valid = validated.filter(F.col("reason_code").isNull()).select(*GATE_INPUT)
     return (
         valid.withWatermark("arrival_ts", f"{run.arrival_slack_seconds} seconds")
@@ -134,6 +146,7 @@ def gate_stream(validated: DataFrame, run: StreamRun) -> DataFrame:
             outputStructType=GATE_SCHEMA,
             outputMode="Append",
             timeMode="EventTime",
+            initialState=None if seed is None else seed.groupBy("card"),
         )
     )
 
@@ -198,11 +211,14 @@ def run_stream_job(
     stages: int = 4,
     drain: bool = True,
     trigger_seconds: int = 10,
+    seed: DataFrame | None = None,
 ):
     """Start (or resume) the first ``stages`` queries of the job.
 
     With ``drain`` each query processes everything available and stops, one
-    after another; otherwise all run continuously and are returned.
+    after another; otherwise all run continuously and are returned. ``seed``
+    (see :func:`gate_seed`) starts the gate from a backfill's clocks; it is
+    read only when the gate query starts without a checkpoint.
     """
     configure(spark)
     spark.conf.set(
@@ -214,7 +230,7 @@ def run_stream_job(
     started.append(_sink(validated_df, run, "validated", drain, trigger_seconds))
     if stages >= 2:
         validated_in = spark.readStream.schema(validated_df.schema).parquet(run.path("validated"))
-        started.append(_sink(gate_stream(validated_in, run), run, "gate", drain, trigger_seconds))
+        started.append(_sink(gate_stream(validated_in, run, seed), run, "gate", drain, trigger_seconds))
     if stages >= 3:
         gated = _read(spark, run, "gate", GATE_SCHEMA)
         started.append(_sink(dedup_stream(gated, run), run, "processed", drain, trigger_seconds))

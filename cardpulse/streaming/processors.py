@@ -84,6 +84,13 @@ class CardGate(StatefulProcessor):
         )
         yield out
 
+    def handleInitialState(self, key, initialState, timerValues: TimerValues) -> None:
+        """Seed a card's clock from a backfill (columns ``clock`` and
+        ``last_t``, epoch seconds)."""
+        clock, last_t = int(initialState["clock"].iloc[0]), int(initialState["last_t"].iloc[0])
+        self.state.update((clock, last_t))
+        self.handle.registerTimer((last_t + self.ttl) * 1000)
+
     def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo):
         self.state.clear()
         return iter([])

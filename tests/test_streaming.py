@@ -80,3 +80,36 @@ def test_stream_alerts_equal_batch_alerts_over_kept_rows(spark, tables, scratch_
     expected = rules.fan_out(windows.card_window_stats(kept))
     got = monitor.final_alerts(spark, run).select(*expected.columns)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_stream_continues_from_backfill_clocks(spark, tables, scratch_dir):
+    from cardpulse.operators import gate
+    from cardpulse.plans.monitor import BoundedRun
+
+    log = spark.read.parquet(f"{tables}/payment_log.parquet")
+    lo, hi = log.agg(F.min("timestamp"), F.max("timestamp")).first()
+    mid = lo + (hi - lo) / 2
+    backfill = BoundedRun(log.filter(F.col("timestamp") < mid))
+    snapshot = gate.clock_snapshot(backfill.clocked, backfill.valid)
+    source = f"{scratch_dir}/later"
+    log.filter(F.col("timestamp") >= mid).write.parquet(source)
+    run = monitor.StreamRun(f"{scratch_dir}/seeded")
+    monitor.run_stream_job(spark, log_stream(spark, source), run, stages=2, seed=monitor.gate_seed(snapshot))
+    got = {(r["partition"], r["offset"]): r["lag_seconds"] for r in spark.read.parquet(run.path("gate")).collect()}
+    # Direct fold of the later rows from the snapshot's clocks, live mode.
+    state = {
+        r["card"]: (int(r["clock_ts"].timestamp()), int(r["expires_at"].timestamp()) - 3600)
+        for r in snapshot.collect()
+    }
+    later = BoundedRun(log.filter(F.col("timestamp") >= mid)).valid.orderBy("arrival_ts", "partition", "offset").collect()
+    expected = {}
+    for r in later:
+        t, arr = int(r["event_ts"].timestamp()), r["arrival_ts"].timestamp()
+        clock, last_t = state.get(r["card"], (None, None))
+        if clock is None or arr > last_t + 3600:
+            clock = t
+        else:
+            clock = max(clock, min(t, clock + 300))
+        state[r["card"]] = (clock, t)
+        expected[(r["partition"], r["offset"])] = clock - t
+    assert got == expected
