@@ -1,0 +1 @@
+"""Live mode on Structured Streaming: sources, stateful processors, chained queries and jobs."""
