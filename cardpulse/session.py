@@ -26,6 +26,7 @@ DEFAULT_TUNING = {
 
 
 _SHIPPED: set[str] = set()
+_RUN_DIRS: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -102,4 +103,25 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one job run."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _RUN_DIRS.add(path)
+    return path
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_run_dir`` named in this process."""
+    if path not in _RUN_DIRS:
+        raise ValueError(f"{path} was not made by this run")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _RUN_DIRS.discard(path)
+
+
+def remove_run_dirs(spark: SparkSession) -> None:
+    """Delete every folder this process still keeps below the shared folder.
+
+    Call it once the results of earlier jobs are written: DataFrames that
+    read a stored stage can't be computed afterwards.
+    """
+    for path in list(_RUN_DIRS):
+        remove_run_dir(spark, path)
