@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardpulse.llm import secrets
+from cardpulse.llm import near_duplicates, secrets
 from cardpulse.session import configure
 from cardpulse.sources.tables import table_path
 
@@ -17,3 +17,9 @@ def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def secret_scans(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials in every document: counts per kind and the spans found."""
     return secrets.secret_report(_table(spark, tables, "documents"))
+
+
+def minhash_near_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    docs = _table(spark, tables, "documents")
+    return near_duplicates.near_duplicates(docs, words_each=3, percent=85)
