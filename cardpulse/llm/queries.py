@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.llm import near_duplicates, secrets
+from cardpulse.llm import token_counts as counts
 from cardpulse.session import configure
 from cardpulse.sources.tables import table_path
 
@@ -14,6 +17,11 @@ def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
 
+def tokenizer_dir() -> str:
+    """Folder of the tokenizer files, the same path on every machine."""
+    return os.environ["TOKENIZER_DIR"]
+
+
 def secret_scans(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials in every document: counts per kind and the spans found."""
     return secrets.secret_report(_table(spark, tables, "documents"))
@@ -23,3 +31,8 @@ def minhash_near_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     docs = _table(spark, tables, "documents")
     return near_duplicates.near_duplicates(docs, words_each=3, percent=85)
+
+
+def token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokens of every document, and which exceed a context of 1024."""
+    return counts.token_counts(_table(spark, tables, "documents"), tokenizer_dir())
