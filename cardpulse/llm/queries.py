@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardpulse.llm import near_duplicates, secrets
+from cardpulse.llm import near_duplicates, packing, quality, secrets
 from cardpulse.llm import token_counts as counts
 from cardpulse.session import configure
 from cardpulse.sources.tables import table_path
@@ -36,3 +37,20 @@ def minhash_near_dedup(spark: SparkSession, tables: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Tokens of every document, and which exceed a context of 1024."""
     return counts.token_counts(_table(spark, tables, "documents"), tokenizer_dir())
+
+
+def quality_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    """Probability that each document is good text, learned from ``labels``."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    net = quality.train(docs, _table(spark, tables, "labels"))
+    return quality.score(docs, net, keep=["doc_id"]).select(
+        "doc_id",
+        quality.held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def best_fit_packing(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's tokens placed in sequences of 2048."""
+    return packing.pack(_table(spark, tables, "documents"), tokenizer_dir())
