@@ -16,6 +16,8 @@ from cardpulse.session import materialize
 SKETCH_SIZE = 128
 # Chance to overlook a pair that is exactly as similar as asked for.
 MISS = 1e-6
+# Shingles of a part of a bucket; two parts are in a task's memory at a time.
+BLOCK_SHINGLES = 1_000_000
 
 
 def band_rows(percent: int, size: int = SKETCH_SIZE) -> int:
@@ -89,6 +91,91 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _meet(
+    groups: np.ndarray, sets: pa.ListArray, percent: int
+) -> list[tuple[int, int]]:
+    """Similar pairs that join different groups, as row numbers; enough of
+    them to connect all groups that any pair connects."""
+    ends = np.asarray(sets.offsets) - sets.offsets[0].as_py()
+    size = np.diff(ends)
+    _, code = np.unique(np.asarray(sets.flatten()), return_inverse=True)
+    owner = np.repeat(np.arange(len(size)), size)
+    order = np.argsort(code, kind="stable")
+    holders = owner[order]
+    first = np.concatenate([[0], np.cumsum(np.bincount(code))])
+    _, group = np.unique(groups, return_inverse=True)
+    largest = np.argmax(np.bincount(group))
+    found = []
+    for row in np.flatnonzero(group != largest):
+        if group[row] == largest:
+            continue
+        mine = code[ends[row] : ends[row + 1]]
+        shared = np.bincount(
+            np.concatenate([holders[first[c] : first[c + 1]] for c in mine]), minlength=len(size)
+        )
+        near = np.flatnonzero(shared * 100 >= (size + size[row] - shared) * percent)
+        near = near[group[near] != group[row]]
+        _, one_each = np.unique(group[near], return_index=True)
+        for other in near[one_each]:
+            found.append((row, other))
+            low, high = sorted((group[row], group[other]), key=lambda g: g == largest)
+            group[group == low] = high
+    return found
+
+
+def _links_between_groups(
+    crowded: DataFrame, groups: DataFrame, sets: DataFrame, percent: int
+) -> DataFrame:
+    """Links within buckets whose members are still in different groups.
+
+    Such a bucket is compared in blocks of bounded size: a large one is cut
+    into parts, and every two parts meet in one task. Only links that join
+    groups leave the task, at most one per group.
+    """
+    grouped = (
+        crowded.filter("id > centre")
+        .join(groups.withColumnRenamed("node", "id"), "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
+    )
+    split = (
+        grouped.groupBy("bucket")
+        .agg(
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES)).cast("int").alias("parts"),
+        )
+        .filter("low < high")
+        .select("bucket", "parts")
+    )
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p != F.col("part"))
+    meetings = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(others)
+    blocks = (
+        grouped.join(split, "bucket")
+        .withColumn("part", part)
+        .withColumn("other", F.explode(meetings))
+        .select(
+            "id",
+            "component",
+            "bucket",
+            F.least("part", "other").alias("one"),
+            F.greatest("part", "other").alias("two"),
+        )
+        .join(sets, "id")
+    )
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        ids = block.column("id").combine_chunks()
+        shingles = block.column("shingles").combine_chunks()
+        _, component = np.unique(block.column("component").to_numpy(), return_inverse=True)
+        rows = np.array(_meet(component, shingles, percent), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids.take(pa.array(rows[:, 0])), "b": ids.take(pa.array(rows[:, 1]))})
+
+    kind = sets.schema["id"].dataType.simpleString()
+    return blocks.groupBy("bucket", "one", "two").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -102,8 +189,8 @@ def near_duplicates(
     Equal sets are folded into one first, so copies cost nothing further. The
     others meet in bands of their sketches. In each bucket all are compared
     with its smallest id, which settles groups of near copies without forming
-    all their pairs; only members that are then still in different groups are
-    compared with each other. Every link is confirmed on the whole sets.
+    all their pairs; buckets whose members are then still in different groups
+    are compared in blocks. Every link is confirmed on the whole sets.
 
     ``component_id`` is the smallest id that links reach, ``kept`` marks the
     document that bears it. A text that is null or has no words is linked
@@ -135,32 +222,7 @@ def near_duplicates(
     links = materialize(_similar(spokes.distinct(), sets, percent), "links")
     groups = connected_components(links)
 
-    # Members of a bucket that are still apart, though neither is its centre.
-    grouped = (
-        crowded.filter("id > centre")
-        .join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-    )
-    split = (
-        grouped.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .filter("low < high")
-        .select("bucket")
-    )
-    apart = materialize(grouped.join(split, "bucket").drop("centre"), "split-buckets")
-    one, two = apart.alias("x"), apart.alias("y")
-    rest = (
-        one.join(
-            two,
-            F.expr(
-                "x.bucket = y.bucket and x.id < y.id and x.component <> y.component and "
-                f"least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {int(percent)}"
-            ),
-        )
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .distinct()
-    )
-    more = _similar(rest, sets, percent)
+    more = _links_between_groups(crowded, groups, sets, percent)
     groups = connected_components(links.unionByName(more))
 
     labels = (
