@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.llm import near_duplicates, packing, quality, secrets
+from cardpulse.llm import byte_bpe, near_duplicates, packing, quality, secrets
 from cardpulse.llm import token_counts as counts
 from cardpulse.session import configure
 from cardpulse.sources.tables import table_path
@@ -54,3 +54,15 @@ def quality_classifier(spark: SparkSession, tables: str) -> DataFrame:
 def best_fit_packing(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's tokens placed in sequences of 2048."""
     return packing.pack(_table(spark, tables, "documents"), tokenizer_dir())
+
+
+def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    folder = tokenizer_dir()
+    coded = byte_bpe.encode(_table(spark, tables, "documents"), folder)
+    return byte_bpe.decode(coded, folder).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
