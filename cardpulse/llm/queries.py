@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.llm import byte_bpe, near_duplicates, packing, quality, secrets
+from cardpulse.llm import byte_bpe, main_text, near_duplicates, packing, quality, secrets
 from cardpulse.llm import token_counts as counts
 from cardpulse.session import configure
 from cardpulse.sources.tables import table_path
@@ -66,3 +66,11 @@ def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def html_extraction(spark: SparkSession, tables: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = _table(spark, tables, "pages")
+    return main_text.extract(pages, keep=["page_id", "url"]).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
