@@ -6,6 +6,8 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -117,11 +119,16 @@ def remove_run_dir(spark: SparkSession, path: str) -> None:
     _RUN_DIRS.discard(path)
 
 
-def remove_run_dirs(spark: SparkSession) -> None:
-    """Delete every folder this process still keeps below the shared folder.
+@contextmanager
+def passing_run_dirs(spark: SparkSession) -> Iterator[None]:
+    """Delete the folders made inside the block when it ends.
 
-    Call it once the results of earlier jobs are written: DataFrames that
-    read a stored stage can't be computed afterwards.
+    Write results out before that: DataFrames that read a stored stage can't
+    be computed afterwards.
     """
-    for path in list(_RUN_DIRS):
-        remove_run_dir(spark, path)
+    before = set(_RUN_DIRS)
+    try:
+        yield
+    finally:
+        for path in _RUN_DIRS - before:
+            remove_run_dir(spark, path)
