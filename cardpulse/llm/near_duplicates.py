@@ -246,3 +246,33 @@ def near_duplicates(
             F.col("id").eqNullSafe(component).alias("kept"),
         )
     )
+
+
+def keep_one_each(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    words_each: int = 5,
+    percent: int = 80,
+) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: the smallest id.
+
+    Rows that repeat a kept id and text are dropped but for one. Documents
+    without words all stay. Only ids are joined with the texts.
+    """
+    judged = materialize(
+        near_duplicates(docs, id_column, text_column, words_each, percent).select(
+            F.col(id_column).alias("judged"), "kept"
+        ),
+        "verdicts",
+    )
+    marked = (
+        judged.filter("judged is not null")
+        .groupBy("judged")
+        .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+        .filter("rows > 1 or not kept")
+    )
+    rows = docs.join(marked, F.col(id_column) == F.col("judged"), "left")
+    once = rows.filter("judged is null").select(*[docs[c] for c in docs.columns])
+    repeated = rows.filter("kept").select(*[docs[c] for c in docs.columns])
+    return once.unionByName(repeated.dropDuplicates([id_column, text_column]))

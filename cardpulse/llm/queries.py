@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.llm import byte_bpe, main_text, near_duplicates, packing, quality, secrets
+from cardpulse.llm import byte_bpe, main_text, near_duplicates, near_vectors, nearest, packing, quality, secrets
 from cardpulse.llm import token_counts as counts
 from cardpulse.session import configure
 from cardpulse.sources.tables import table_path
@@ -74,3 +74,13 @@ def html_extraction(spark: SparkSession, tables: str) -> DataFrame:
     return main_text.extract(pages, keep=["page_id", "url"]).withColumn(
         "n_chars", F.length("text").cast("long")
     )
+
+
+def embedding_near_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return near_vectors.near_vectors(_table(spark, tables, "embeddings"))
+
+
+def nearest_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest.nearest(_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
