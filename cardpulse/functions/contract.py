@@ -110,9 +110,9 @@ def field_checks() -> list[tuple[str, str, Column]]:
         else:
             num = _is_number(t)
             d = F.col(NUMBER_COL)
+            # The remainder stays a double, so numbers beyond 64 bits count too.
             whole = (t == "BIGINT") | (
-                num & (d == F.floor(d).cast("double")) & ~F.isnan(d)
-                & (F.abs(d) != F.lit(float("inf")))
+                num & (d % 1 == 0) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
             )
             out.append((name, "type", present & ~whole))
             out.append((name, "minimum", num & (d < F.lit(float(AMOUNT_MINIMUM)))))

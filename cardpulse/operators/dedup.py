@@ -183,7 +183,9 @@ def _replay(horizon: int):
     return run
 
 
-def within_horizon(accepted: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def within_horizon(
+    accepted: DataFrame, policy: Policy = DEFAULT_POLICY, seed: DataFrame | None = None
+) -> DataFrame:
     """Live-mode dedup: an id is remembered until its kept copy's event time
     plus the horizon; a copy arriving later is kept again. Dropped copies
     never extend the memory.
@@ -194,6 +196,9 @@ def within_horizon(accepted: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     as the memory it leaves for each memory it finds, the summaries are
     chained per id, and the slices are replayed in parallel, so even an id
     copied a great many times is spread over many tasks.
+
+    ``seed`` (event_id, limit_us) holds until when ids of earlier rows are
+    remembered.
     """
     rows = accepted.select(
         "partition",
@@ -205,6 +210,10 @@ def within_horizon(accepted: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     counts = rows.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"))
     single = counts.filter("copies = 1").select("event_id")
     repeated = counts.filter("copies > 1").select("event_id")
+    if seed is not None:
+        known = counts.join(seed, "event_id", "left_semi").select("event_id")
+        single = single.join(seed, "event_id", "left_anti")
+        repeated = repeated.unionByName(known).distinct()
     kept_single = rows.join(single, "event_id", "left_semi").select("partition", "offset", "event_id")
     copies = _slices(rows.join(repeated, "event_id", "left_semi"), policy)
     horizon = policy.dedup_horizon_seconds
@@ -212,6 +221,16 @@ def within_horizon(accepted: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
         _summarise(horizon),
         "event_id string, slice bigint, starts array<bigint>, passes array<boolean>, limits array<bigint>",
     )
+    if seed is not None:
+        summaries = summaries.unionByName(
+            seed.join(repeated, "event_id", "left_semi").select(
+                "event_id",
+                F.lit(_NEG).alias("slice"),
+                F.array(F.lit(_NEG)).alias("starts"),
+                F.array(F.lit(False)).alias("passes"),
+                F.array("limit_us").alias("limits"),
+            )
+        )
     entering = (
         summaries.repartition("event_id")
         .sortWithinPartitions("event_id", "slice")

@@ -265,9 +265,33 @@ def _replay(policy: Policy, live: bool):
     return run
 
 
-def card_clock(valid: DataFrame, policy: Policy = DEFAULT_POLICY, live: bool = False) -> DataFrame:
+def _seed_summaries(seed: DataFrame) -> DataFrame:
+    """Clocks from earlier rows, as summaries of a slice before all others."""
+    one = lambda value: F.array(F.lit(value))
+    return seed.select(
+        "card",
+        F.lit(_NEG).alias("slice"),
+        F.lit(0).cast("long").alias("n"),
+        F.col("clock").alias("first_t"),
+        F.lit(_NEG).alias("first_arrival_us"),
+        "last_t",
+        one(_NEG).alias("starts"),
+        one(True).alias("consts"),
+        F.array("clock").alias("vals"),
+    )
+
+
+def card_clock(
+    valid: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    live: bool = False,
+    seed: DataFrame | None = None,
+) -> DataFrame:
     """Clock, lag and verdict of every valid row (one row per input row).
 
+    ``seed`` (card, clock, last_t in epoch seconds) holds the clocks that
+    earlier rows left and the event time of each card's last one.
+
     Bounded mode (``live=False``) never forgets a card. Live mode forgets a
     card when a row arrives later than the previous row's event time plus
     ``policy.card_ttl_seconds``.
@@ -276,6 +300,8 @@ def card_clock(valid: DataFrame, policy: Policy = DEFAULT_POLICY, live: bool = F
     summaries = _sorted_by_slice(rows).mapInPandas(
         _summarise(policy, live), _SUMMARY_SCHEMA
     )
+    if seed is not None:
+        summaries = summaries.unionByName(_seed_summaries(seed))
     entering = (
         summaries.repartition("card")
         .sortWithinPartitions("card", "slice")

@@ -53,9 +53,10 @@ class BoundedRun:
 
     @cached_property
     def classified(self) -> DataFrame:
-        """Validation of every distinct record, with parsed body and
-        violations (for the validation views)."""
-        return validation.classify(T.distinct_records(self.records))
+        """Validation of every record, copies included, with parsed body and
+        violations. The validation views drop copies from their own narrow
+        rows, so no body is shuffled."""
+        return validation.classify(self.records)
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -157,22 +158,22 @@ def bounded_run(spark: SparkSession, tables: str, policy: Policy = DEFAULT_POLIC
 
 def payload_screening(spark: SparkSession, tables: str) -> DataFrame:
     """Is each record's body UTF-8 text holding exactly one JSON object?"""
-    return validation.payload_screening(bounded_run(spark, tables).classified)
+    return validation.payload_screening(bounded_run(spark, tables).classified).dropDuplicates(POSITION)
 
 
 def contract_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Every contract 1.0 violation of every object body, by field and check."""
-    return validation.contract_violations(bounded_run(spark, tables).classified)
+    return validation.contract_violations(bounded_run(spark, tables).classified).distinct()
 
 
 def rejection_reasons(spark: SparkSession, tables: str) -> DataFrame:
     """One reason code per invalid record, with its first three violations."""
-    return validation.rejection_reasons(bounded_run(spark, tables).classified)
+    return validation.rejection_reasons(bounded_run(spark, tables).classified).dropDuplicates(POSITION)
 
 
 def event_time_check(spark: SparkSession, tables: str) -> DataFrame:
     """Event-time verdict of every contract-valid record."""
-    return validation.event_time_check(bounded_run(spark, tables).classified)
+    return validation.event_time_check(bounded_run(spark, tables).classified).dropDuplicates(POSITION)
 
 
 def valid_events(spark: SparkSession, tables: str) -> DataFrame:
@@ -188,7 +189,7 @@ def invalid_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def schema_version_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Records per declared contract version, and whether it is supported."""
-    versions = validation.schema_versions(bounded_run(spark, tables).classified)
+    versions = validation.schema_versions(bounded_run(spark, tables).classified).dropDuplicates(POSITION)
     return (
         versions.groupBy("schema_version")
         .agg(F.count(F.lit(1)).alias("records"))
@@ -484,4 +485,4 @@ def key_payload_mismatch(spark: SparkSession, tables: str) -> DataFrame:
         kind.alias("kind"),
         utf8_lossy(F.col("key")).alias("message_key"),
         "card",
-    ).filter(F.col("kind").isNotNull())
+    ).filter(F.col("kind").isNotNull()).dropDuplicates(POSITION)

@@ -21,54 +21,55 @@ from cardpulse.sources.tables import (
 )
 from cardpulse.streaming import monitor
 from cardpulse.streaming.sources import landing_stream, log_stream, output_stream
-from cardpulse.streaming.tables import VersionedTable
+from cardpulse.streaming.tables import BatchTable, VersionedTable
 
 
-def drained_run(spark: SparkSession, tables: str, stages: int) -> monitor.StreamRun:
-    """Drain the payment log through the first ``stages`` streaming queries."""
+def drained_run(spark: SparkSession, tables: str, judge: bool = True) -> monitor.StreamRun:
+    """Drain the payment log through the live job, or its validation alone."""
     run = monitor.StreamRun(new_run_dir(spark, "stream"))
-    monitor.run_stream_job(spark, log_stream(spark, table_path(tables, "payment_log")), run, stages)
+    monitor.run_stream_job(spark, log_stream(spark, table_path(tables, "payment_log")), run, judge)
     return run
 
 
 def stream_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Reason code (null when valid) of every distinct record of the stream."""
-    run = drained_run(spark, tables, 1)
-    return spark.read.parquet(run.path("validated")).select("partition", "offset", "reason_code")
+    run = drained_run(spark, tables, judge=False)
+    records = spark.read.parquet(run.path("validated")).select(*RECORD_ID, "reason_code")
+    return records.dropDuplicates(RECORD_ID).drop("topic")
 
 
 def stream_gate(spark: SparkSession, tables: str) -> DataFrame:
     """Clock, lag and verdict of every valid record from the live gate."""
-    run = drained_run(spark, tables, 2)
-    return spark.read.parquet(run.path("gate")).select(
+    run = drained_run(spark, tables)
+    return monitor.table(spark, run, "gate").select(
         "partition", "offset", "card", "clock_ts", "lag_seconds", "too_late"
     )
 
 
 def stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Rows kept by the live dedup: the processed events of the stream."""
-    run = drained_run(spark, tables, 3)
-    return spark.read.parquet(run.path("processed")).select("partition", "offset", "event_id")
+    run = drained_run(spark, tables)
+    return monitor.table(spark, run, "processed").select("partition", "offset", "event_id")
 
 
 def stream_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Final value of every alert of the live stream."""
-    return monitor.final_alerts(spark, drained_run(spark, tables, 4))
+    return monitor.final_alerts(spark, drained_run(spark, tables))
 
 
 def stream_dead_letters(spark: SparkSession, tables: str) -> DataFrame:
     """Invalid and too-late records of the live stream."""
-    return monitor.dead_letters(spark, drained_run(spark, tables, 2))
+    return monitor.dead_letters(spark, drained_run(spark, tables))
 
 
 def stream_counters(spark: SparkSession, tables: str) -> DataFrame:
     """Run counters of the live stream over all micro-batches."""
-    return monitor.counters(spark, drained_run(spark, tables, 4))
+    return monitor.counters(spark, drained_run(spark, tables))
 
 
 def monitor_streaming_run(spark: SparkSession, tables: str) -> DataFrame:
     """The whole live job drained over the log; returns the final alerts."""
-    return monitor.final_alerts(spark, drained_run(spark, tables, 4))
+    return monitor.final_alerts(spark, drained_run(spark, tables))
 
 
 def monitor_restart_recovery(spark: SparkSession, tables: str, stops: int = 3) -> DataFrame:
@@ -92,7 +93,7 @@ def monitor_restart_recovery(spark: SparkSession, tables: str, stops: int = 3) -
             (F.col("timestamp") <= F.lit(end)) if i == stops else (F.col("timestamp") < F.lit(end))
         )
         log.filter(cond).write.mode("append").parquet(source)
-        monitor.run_stream_job(spark, log_stream(spark, source), run, 4)
+        monitor.run_stream_job(spark, log_stream(spark, source), run)
     return monitor.final_alerts(spark, run)
 
 
@@ -168,21 +169,30 @@ def landing_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Validate landed payment lines as they arrive; a line seen again, also
     after a restart, adds nothing. Returns every distinct line's verdict."""
     run = monitor.StreamRun(new_run_dir(spark, "landing-ingest"))
-    source = landing_stream(spark, table_path(tables, "payment_events"))
-    lines = source.withWatermark("arrival_ts", f"{run.arrival_slack_seconds} seconds").dropDuplicatesWithinWatermark(
-        ["arrival_seq"]
-    )
-    verdicts = landing_ops.validate(lines)
-    query = (
-        verdicts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", run.path("validated"))
-        .option("checkpointLocation", run.checkpoint("validated"))
+    ingest_landing(landing_stream(spark, table_path(tables, "payment_events")), run)
+    found = [BatchTable(spark, run.path(name)).rows() for name in ("valid", "rejected")]
+    return found[0].unionByName(found[1]).select("arrival_seq", "valid", "reason_code")
+
+
+def ingest_landing(source: DataFrame, run: monitor.StreamRun) -> None:
+    """Drain a stream of landed lines into valid and rejected rows, each line
+    once, in whatever order and however often its file arrives."""
+    spark = source.sparkSession
+    lines = BatchTable(spark, run.path("lines"))
+    kept = {True: BatchTable(spark, run.path("valid")), False: BatchTable(spark, run.path("rejected"))}
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        new = lines.write(batch_id, lines.unseen(batch_id, batch, ["arrival_seq"], "arrival_ts"))
+        verdicts = landing_ops.validate(new)
+        for valid, target in kept.items():
+            target.write(batch_id, verdicts.filter(F.col("valid") == valid))
+
+    _drain(
+        source.writeStream.foreachBatch(take)
+        .option("checkpointLocation", run.checkpoint("lines"))
         .trigger(availableNow=True)
         .start()
     )
-    _drain(query)
-    return spark.read.parquet(run.path("validated")).select("arrival_seq", "valid", "reason_code")
 
 
 def stream_latest_alerts(spark: SparkSession, tables: str) -> DataFrame:
@@ -219,35 +229,33 @@ def stream_partition_load(spark: SparkSession, tables: str) -> DataFrame:
     """Running partition load of the payment topic: per-batch updates of the
     exact per-(partition, key) counts; returns the load after the last batch."""
     run = monitor.StreamRun(new_run_dir(spark, "partition-load"))
+    current = count_keys(log_stream(spark, table_path(tables, "payment_log")), run)
+    listed = listed_partitions(topic_partitions(spark, tables), PAYMENT_TOPIC)
+    return topic_ops.load_from_counts(current.filter(F.col("topic") == PAYMENT_TOPIC), listed)
+
+
+def count_keys(source: DataFrame, run: monitor.StreamRun) -> DataFrame:
+    """Drain a log stream into exact counts per topic, partition and key,
+    updated per micro-batch; a redelivered record counts once."""
+    spark = source.sparkSession
+    seen = BatchTable(spark, run.path("records"))
     table = VersionedTable(spark, run.path("key_counts"))
-    source = log_stream(spark, table_path(tables, "payment_log"))
-    counts = (
-        source.withWatermark("timestamp", f"{run.arrival_slack_seconds} seconds")
-        .dropDuplicatesWithinWatermark(RECORD_ID)
-        .groupBy("topic", "partition", "key")
-        .agg(F.count(F.lit(1)).alias("messages"))
-    )
+    keys = ["topic", "partition", "key"]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
+        records = batch.select(*RECORD_ID, "key", "timestamp")
+        new = seen.write(batch_id, seen.unseen(batch_id, records, RECORD_ID, "timestamp"))
+        counts = new.groupBy(*keys).agg(F.count("*").alias("messages"))
         previous = table.previous(batch_id)
-        if previous is None:
-            merged = batch
-        else:
-            merged = previous.join(
-                batch.select("topic", "partition", "key"), ["topic", "partition", "key"], "left_anti"
-            ).unionByName(batch)
-        table.write(batch_id, merged)
+        if previous is not None:
+            counts = previous.unionByName(counts).groupBy(*keys).agg(F.sum("messages").alias("messages"))
+        table.write(batch_id, counts)
 
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+    _drain(
+        source.writeStream.foreachBatch(update)
         .option("checkpointLocation", run.checkpoint("key_counts"))
         .trigger(availableNow=True)
         .start()
     )
-    _drain(query)
-    listed = listed_partitions(topic_partitions(spark, tables), PAYMENT_TOPIC)
-    current = table.current()
-    if current is None:
-        current = spark.createDataFrame([], "topic string, partition int, key binary, messages bigint")
-    return topic_ops.load_from_counts(current.filter(F.col("topic") == PAYMENT_TOPIC), listed)
+    empty = spark.createDataFrame([], "topic string, partition int, key binary, messages bigint")
+    return table.current() or empty

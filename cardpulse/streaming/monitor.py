@@ -1,19 +1,23 @@
-"""The monitoring job as Structured Streaming queries (live mode).
-
-Four checkpointed queries linked by Parquet folders written with the
-exactly-once file sink; each downstream query reads only the files its
-upstream committed:
-
-1. validate: source -> drop redelivered records -> validation
-2. gate:     valid rows -> per-card lateness gate (stateful)
-3. dedup:    accepted rows -> event-id dedup within the horizon (stateful)
-4. windows:  processed rows -> per card-window firings (stateful) -> rules
-
-Every stateful step keys its state by card, event id or card window and
-uses the arrival time as event time, so far-future payment times never move
-the watermark. Each query can run continuously (``trigger`` processing time)
-or drain what is available (``availableNow``); a stopped query resumes from
-its checkpoint with its state.
+"""The monitoring job on Structured Streaming (live mode).
+
+Two checkpointed queries, linked by a folder that the exactly-once file sink
+writes:
+
+1. *validate*: every record of the source, without state or watermark, so no
+   record is ever too old to be read.
+2. *judge*: each micro-batch of validated records runs through the same
+   operators as a batch run, continuing from the state the batch before left:
+   card clocks, remembered event ids and the end of the arrival time covered.
+
+A card's payments must be judged in arrival order, but partitions progress
+unevenly and files come in any order. A drained run therefore validates all
+that is there before it judges; a continuous run holds rows back until every
+partition has passed their arrival time. Rows of a hot card spread over arrival
+slices as in batch mode.
+
+Every output of the second query is stored per micro-batch and replaced when
+the batch runs again, so a stop between writing and recording progress neither
+loses nor doubles anything.
 """
 
 from __future__ import annotations
@@ -25,21 +29,23 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions import formats
 from cardpulse.functions.text import utf8_lossy_or_empty
-from cardpulse.operators import rules, validation, windows
+from cardpulse.operators import dedup, gate, rules, validation, windows
+from cardpulse.plans import outputs
 from cardpulse.policy import DEFAULT_POLICY, Policy
 from cardpulse.session import configure
-from cardpulse.sources.tables import RECORD_ID
-from cardpulse.streaming.processors import FIRING_SCHEMA, CardGate, EventIdDedup, WindowFirings
+from cardpulse.sources.tables import ALERT_TOPIC, PROCESSED_TOPIC, RECORD_ID, REJECTED_TOPIC
+from cardpulse.streaming.tables import BatchTable, VersionedTable
 
-GATE_SCHEMA = (
-    "topic string, partition int, offset bigint, arrival_ts timestamp, event_id string, card string, "
-    "customer_id string, merchant_id string, amount bigint, country string, channel string, "
-    "status string, event_ts timestamp, raw string, clock_ts timestamp, lag_seconds bigint, "
-    "too_late boolean"
-)
-GATE_INPUT = [c.split(" ")[0] for c in GATE_SCHEMA.split(", ")][:14]
-
-PROCESSED_SCHEMA = ", ".join(GATE_SCHEMA.split(", ")[:14])
+POSITION = ["partition", "offset"]
+COUNTERS = [
+    "input_records",
+    "valid_events",
+    "invalid_events",
+    "dropped_too_late",
+    "duplicates_dropped",
+    "unique_events",
+    "window_dropped",
+]
 
 
 @dataclass(frozen=True)
@@ -48,12 +54,9 @@ class StreamRun:
 
     out: str
     policy: Policy = DEFAULT_POLICY
-    # Slack of the arrival-time watermark, for partitions that catch up
-    # unevenly; it only delays freeing state and the on-time firing.
-    arrival_slack_seconds: int = 60
-    # Hash buckets of event ids in the dedup state; size so that a bucket's
-    # ids within the horizon stay small (ids per second * horizon / buckets).
-    dedup_buckets: int = 1024
+    # How long a continuous run waits for a partition that has fallen behind
+    # or silent. Its rows still count afterwards, but out of order.
+    patience_seconds: int = 900
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -62,71 +65,34 @@ class StreamRun:
         return f"{self.out}/_checkpoints/{name}"
 
 
-def _sink(df: DataFrame, run: StreamRun, name: str, drain: bool, trigger_seconds: int):
-    writer = (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", run.path(name))
-        .option("checkpointLocation", run.checkpoint(name))
-        .queryName(f"{name}-{abs(hash(run.out)) % 10**8}")
-    )
-    writer = writer.trigger(availableNow=True) if drain else writer.trigger(
-        processingTime=f"{trigger_seconds} seconds"
-    )
-    query = writer.start()
-    if drain:
-        query.awaitTermination()
-    return query
-
-
-def _read(spark: SparkSession, run: StreamRun, name: str, schema: str) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(run.path(name))
-
-
-def validated_stream(source: DataFrame, run: StreamRun) -> DataFrame:
-    """Validation of a log stream; a redelivered record counts once.
-
-    Validation is stateless; only the redelivery check keeps record ids, for
-    as long as the arrival watermark allows.
-    """
-    slack = f"{run.arrival_slack_seconds} seconds"
-    records = source.withWatermark("timestamp", slack).dropDuplicatesWithinWatermark(RECORD_ID)
-    classified = validation.classify(records)
-    body = F.col("body")
-
-    def s(name: str):
-        return F.when(F.col("reason_code").isNull(), F.try_variant_get(body, f"$.{name}", "string"))
-
-    out = classified.select(
+def validated_stream(source: DataFrame) -> DataFrame:
+    """Verdict and typed fields of every record of a log stream."""
+    classified = validation.classify(source)
+    body, valid = F.col("body"), F.col("reason_code").isNull()
+    field = lambda name, kind="string": F.when(valid, F.try_variant_get(body, f"$.{name}", kind))
+    return classified.select(
         "topic",
         "partition",
         "offset",
         "arrival_ts",
         "reason_code",
         "violations",
-        s("event_id").alias("event_id"),
-        s("key").alias("card"),
-        s("customer_id").alias("customer_id"),
-        s("merchant_id").alias("merchant_id"),
-        F.when(F.col("reason_code").isNull(), F.try_variant_get(body, "$.amount", "bigint")).alias("amount"),
-        s("country").alias("country"),
-        s("channel").alias("channel"),
-        s("status").alias("status"),
+        field("event_id").alias("event_id"),
+        field("key").alias("card"),
+        field("customer_id").alias("customer_id"),
+        field("merchant_id").alias("merchant_id"),
+        field("amount", "bigint").alias("amount"),
+        field("country").alias("country"),
+        field("channel").alias("channel"),
+        field("status").alias("status"),
         "event_ts",
         utf8_lossy_or_empty(F.col("value")).alias("raw"),
     )
-    return out.observe(
-        "validation",
-        F.count(F.lit(1)).alias("input_records"),
-        F.count_if(F.col("reason_code").isNull()).alias("valid_events"),
-        F.count_if(F.col("reason_code").isNotNull()).alias("invalid_events"),
-    )
 
 
 def gate_seed(snapshot: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Initial gate state from a bounded run's final clocks (card,
-    clock_ts, expires_at), so a live stream continues where a backfill
-    stopped."""
+    """Card clocks to start from, taken from a bounded run's final clocks
+    (card, clock_ts, expires_at), so a live run continues a backfill."""
     return snapshot.select(
         "card",
         F.unix_seconds("clock_ts").alias("clock"),
@@ -134,194 +100,198 @@ def gate_seed(snapshot: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     )
 
 
-def gate_stream(validated: DataFrame, run: StreamRun, seed: DataFrame | None = None) -> DataFrame:
-    """Live-mode gate over valid rows, keyed by card; ``seed`` (from
-    :func:`gate_seed`) gives cards their clocks from a backfill."""
-    valid = validated.filter(F.col("reason_code").isNull()).select(*GATE_INPUT)
-    return (
-        valid.withWatermark("arrival_ts", f"{run.arrival_slack_seconds} seconds")
-        .groupBy("card")
-        .transformWithStateInPandas(
-            statefulProcessor=CardGate(run.policy),
-            outputStructType=GATE_SCHEMA,
-            outputMode="Append",
-            timeMode="EventTime",
-            initialState=None if seed is None else seed.groupBy("card"),
-        )
-    )
-
+class Judge:
+    """The second query's work on one micro-batch of validated records."""
 
-def dedup_stream(gated: DataFrame, run: StreamRun) -> DataFrame:
-    """Accepted rows deduplicated by event id within the horizon; state is
-    kept per hash bucket of the id (``run.dedup_buckets``)."""
-    accepted = gated.filter(~F.col("too_late")).select(
-        *GATE_INPUT, F.pmod(F.xxhash64("event_id"), F.lit(run.dedup_buckets)).alias("bucket")
-    )
-    return (
-        accepted.withWatermark("arrival_ts", f"{run.arrival_slack_seconds} seconds")
-        .groupBy("bucket")
-        .transformWithStateInPandas(
-            statefulProcessor=EventIdDedup(run.policy),
-            outputStructType=PROCESSED_SCHEMA,
-            outputMode="Append",
-            timeMode="EventTime",
+    def __init__(self, spark: SparkSession, run: StreamRun, drain: bool, seed: DataFrame | None):
+        self.run, self.policy, self.drain, self.seed = run, run.policy, drain, seed
+        versioned = lambda name: VersionedTable(spark, run.path(f"state/{name}"))
+        stored = lambda name: BatchTable(spark, run.path(name))
+        self.held, self.fronts, self.clocks, self.ids = map(
+            versioned, ("held", "fronts", "clocks", "event_ids")
         )
-    )
-
-
-def changelog_stream(processed: DataFrame, run: StreamRun) -> DataFrame:
-    """Window firings of processed rows and the alerts each firing emits."""
-    w = run.policy.window_seconds
-    secs = F.unix_seconds("event_ts")
-    keyed = processed.select(
-        "card",
-        (secs - F.pmod(secs, F.lit(w))).alias("window_start_s"),
-        "arrival_ts",
-        "partition",
-        "offset",
-        "amount",
-        "country",
-        "merchant_id",
-    )
-    fired = (
-        keyed.withWatermark("arrival_ts", f"{run.arrival_slack_seconds} seconds")
-        .groupBy("card", "window_start_s")
-        .transformWithStateInPandas(
-            statefulProcessor=WindowFirings(run.policy),
-            outputStructType=FIRING_SCHEMA,
-            outputMode="Append",
-            timeMode="EventTime",
+        self.judged, self.gated, self.processed, self.changelog, self.counted = map(
+            stored, ("judged", "gate", "processed", "alert_changelog", "counters")
+        )
+        self.topics = {t: stored(t) for t in (PROCESSED_TOPIC, REJECTED_TOPIC, ALERT_TOPIC)}
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        held, fronts = self.held.previous(batch_id), self.fronts.previous(batch_id)
+        pending = batch if held is None else batch.unionByName(held)
+        reached = batch.groupBy("partition").agg(F.max("arrival_ts").alias("front"))
+        before = None
+        if fronts is not None:
+            before = fronts.agg(F.max("covered")).first()[0]
+            reached = reached.unionByName(fronts.select("partition", "front"))
+        reached = reached.groupBy("partition").agg(F.max("front").alias("front"))
+        low, high = reached.agg(F.min("front"), F.max("front")).first()
+        if high is None:
+            return
+        patient = F.lit(high) - F.make_interval(secs=F.lit(self.run.patience_seconds))
+        until = F.lit(high) if self.drain else F.greatest(F.lit(low), patient)
+        due = F.col("arrival_ts") <= until
+        covered = F.greatest(until, F.lit(before)) if before else until
+        self.held.write(batch_id, pending.filter(~due))
+        ready = self.judged.write(
+            batch_id, self.judged.unseen(batch_id, pending.filter(due), RECORD_ID, "arrival_ts")
+        )
+        gated = self._gate(batch_id, ready, covered)
+        kept = self._dedup(batch_id, gated.filter("not too_late"), covered)
+        alerts = self._windows(batch_id, kept, before, covered)
+        self._publish(batch_id, ready, gated, kept, alerts)
+        self.fronts.write(batch_id, reached.withColumn("covered", covered))
+
+    def _gate(self, batch_id: int, ready: DataFrame, covered: F.Column) -> DataFrame:
+        valid = ready.filter("reason_code is null").drop("reason_code", "violations")
+        state = self.clocks.previous(batch_id)
+        state = self.seed if state is None else state
+        clocked = gate.card_clock(valid, self.policy, live=True, seed=state).drop("card")
+        gated = self.gated.write(batch_id, valid.join(clocked, POSITION))
+        last = F.max_by(F.struct("clock_ts", "event_ts"), F.struct("arrival_ts", *POSITION))
+        now = gated.groupBy("card").agg(last.alias("last")).select(
+            "card",
+            F.unix_seconds("last.clock_ts").alias("clock"),
+            F.unix_seconds("last.event_ts").alias("last_t"),
+        )
+        if state is not None:
+            now = now.unionByName(state.join(now, "card", "left_anti"))
+        alive = F.timestamp_seconds(F.col("last_t") + self.policy.card_ttl_seconds) >= covered
+        self.clocks.write(batch_id, now.filter(alive))
+        return gated
+
+    def _dedup(self, batch_id: int, accepted: DataFrame, covered: F.Column) -> DataFrame:
+        state = self.ids.previous(batch_id)
+        positions = dedup.within_horizon(accepted, self.policy, seed=state).select(*POSITION)
+        payments = accepted.drop("clock_ts", "lag_seconds", "too_late")
+        kept = self.processed.write(batch_id, payments.join(positions, POSITION, "left_semi"))
+        until = (F.unix_seconds("event_ts") + self.policy.dedup_horizon_seconds) * 1_000_000
+        now = kept.groupBy("event_id").agg(
+            F.max_by(until, F.struct("arrival_ts", *POSITION)).alias("limit_us")
+        )
+        if state is not None:
+            now = now.unionByName(state.join(now, "event_id", "left_anti"))
+        self.ids.write(batch_id, now.filter(F.timestamp_micros("limit_us") >= covered))
+        return kept
+
+    def _windows(self, batch_id: int, kept: DataFrame, before, covered: F.Column) -> DataFrame:
+        """Alerts of windows that ended since the last batch or got a row
+        after their end, each with its full totals so far."""
+        keys = ["card", "window_start"]
+        everything = self.processed.rows().filter(F.col("arrival_ts") <= covered)
+        timed = windows.lateness(everything, self.policy).filter("timing <> 'dropped'")
+        ended = timed.filter(F.col("window_end") <= covered)
+        fresh = ended if before is None else ended.filter(F.col("window_end") > F.lit(before))
+        touched = windows.with_window(kept, self.policy).select(*keys)
+        changed = fresh.select(*keys).unionByName(touched).distinct()
+        counted = ended.join(changed, keys, "left_semi").drop("window_start", "window_end", "timing")
+        alerts = rules.fan_out(windows.card_window_stats(counted, self.policy), self.policy)
+        return self.changelog.write(batch_id, alerts.withColumn("firing", F.lit(batch_id).cast("long")))
+
+    def _publish(
+        self, batch_id: int, ready: DataFrame, gated: DataFrame, kept: DataFrame, alerts: DataFrame
+    ) -> None:
+        """Keyed records for the three output topics, and the batch's counters."""
+        dead = outputs.with_detail(rejected(ready, gated), ready)
+        self.topics[PROCESSED_TOPIC].write(batch_id, outputs.processed_records(kept))
+        self.topics[REJECTED_TOPIC].write(batch_id, outputs.rejected_records(dead, policy=self.policy))
+        self.topics[ALERT_TOPIC].write(batch_id, outputs.alert_records(alerts))
+        read = ready.agg(
+            F.count("*").alias("input_records"),
+            F.count_if(F.col("reason_code").isNull()).alias("valid_events"),
+            F.count_if(F.col("reason_code").isNotNull()).alias("invalid_events"),
+        )
+        late = gated.agg(
+            F.count_if("too_late").alias("dropped_too_late"), F.count_if(~F.col("too_late")).alias("accepted")
+        )
+        used = windows.lateness(kept, self.policy).agg(
+            F.count("*").alias("unique_events"),
+            F.count_if(F.col("timing") == "dropped").alias("window_dropped"),
+        )
+        counts = read.crossJoin(F.broadcast(late)).crossJoin(F.broadcast(used))  # one row each
+        self.counted.write(
+            batch_id,
+            counts.withColumn("duplicates_dropped", F.col("accepted") - F.col("unique_events")).select(*COUNTERS),
         )
-    )
-    return emissions(fired, run.policy)
 
 
-def emissions(fired: DataFrame, policy: Policy) -> DataFrame:
-    """Alert emissions of window firings: every rule the totals meet."""
-    with_end = fired.withColumn(
-        "window_end", F.col("window_start") + F.make_interval(secs=F.lit(policy.window_seconds))
+def rejected(records: DataFrame, gated: DataFrame) -> DataFrame:
+    """Invalid records and payments judged too late."""
+    invalid = records.filter("reason_code is not null").select(
+        *POSITION, "reason_code", F.lit(None).cast("long").alias("lag_seconds"), "raw"
+    )
+    late = gated.filter("too_late").select(
+        *POSITION, F.lit(formats.TOO_LATE).alias("reason_code"), "lag_seconds", "raw"
     )
-    return rules.fan_out(with_end, policy, extra=["firing"])
+    return invalid.unionByName(late)
 
 
 def run_stream_job(
     spark: SparkSession,
     source: DataFrame,
     run: StreamRun,
-    stages: int = 4,
+    judge: bool = True,
     drain: bool = True,
     trigger_seconds: int = 10,
     seed: DataFrame | None = None,
 ):
-    """Start (or resume) the first ``stages`` queries of the job.
+    """Start or resume the job's queries; with ``judge`` off only validation.
 
     With ``drain`` each query processes everything available and stops, one
-    after another; otherwise all run continuously and are returned. ``seed``
-    (see :func:`gate_seed`) starts the gate from a backfill's clocks; it is
-    read only when the gate query starts without a checkpoint.
+    after the other; otherwise both run continuously and are returned. ``seed``
+    (see :func:`gate_seed`) starts the clocks from a backfill; it is read only
+    until the run has clocks of its own.
     """
     configure(spark)
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
-    started = []
-    validated_df = validated_stream(source, run)
-    started.append(_sink(validated_df, run, "validated", drain, trigger_seconds))
-    if stages >= 2:
-        validated_in = spark.readStream.schema(validated_df.schema).parquet(run.path("validated"))
-        started.append(_sink(gate_stream(validated_in, run, seed), run, "gate", drain, trigger_seconds))
-    if stages >= 3:
-        gated = _read(spark, run, "gate", GATE_SCHEMA)
-        started.append(_sink(dedup_stream(gated, run), run, "processed", drain, trigger_seconds))
-    if stages >= 4:
-        processed = _read(spark, run, "processed", PROCESSED_SCHEMA)
-        started.append(_sink(changelog_stream(processed, run), run, "alert_changelog", drain, trigger_seconds))
+
+    def start(stream, name: str):
+        stream = stream.option("checkpointLocation", run.checkpoint(name))
+        once = {"availableNow": True} if drain else {"processingTime": f"{trigger_seconds} seconds"}
+        query = stream.trigger(**once).start()
+        if drain:
+            query.awaitTermination()
+        return query
+
+    validated = validated_stream(source)
+    sink = validated.writeStream.format("parquet").outputMode("append").option("path", run.path("validated"))
+    started = [start(sink, "validated")]
+    if judge:
+        records = spark.readStream.schema(validated.schema).parquet(run.path("validated"))
+        started.append(start(records.writeStream.foreachBatch(Judge(spark, run, drain, seed)), "judged"))
     return started
 
 
-def closing_firings(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """On-time firings (firing 0) of every window, as closing the stream
-    fires them.
-
-    A finite stream's watermark stops at its last arrival, so windows ending
-    after it never reach their on-time firing. A window that already fired
-    gets the same totals again under the same firing number, which leaves
-    the latest value of every alert unchanged.
-    """
-    processed = spark.read.parquet(run.path("processed"))
-    timed = windows.lateness(processed, run.policy)
-    on_time = timed.filter(F.col("timing") == "on_time").groupBy("card", "window_start").agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("amount").alias("amount_sum"),
-        F.sort_array(F.collect_set("country")).alias("countries"),
-        F.size(F.collect_set("merchant_id")).cast("long").alias("merchant_count"),
-    )
-    return emissions(
-        on_time.select(
-            "card",
-            "window_start",
-            F.lit(0).cast("long").alias("firing"),
-            F.lit(False).alias("late"),
-            "transaction_count",
-            "amount_sum",
-            "countries",
-            "merchant_count",
-        ),
-        run.policy,
-    )
+def table(spark: SparkSession, run: StreamRun, name: str) -> DataFrame:
+    """Everything a run has stored under ``name`` so far."""
+    return BatchTable(spark, run.path(name)).rows()
 
 
 def final_alerts(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """Last emitted values of every alert id, the open windows closed."""
-    changelog = spark.read.parquet(run.path("alert_changelog")).unionByName(
-        closing_firings(spark, run)
-    )
+    """Last emitted values of every alert, windows still open closed as the
+    end of the stream closes them."""
+    processed = table(spark, run, "processed")
+    front = table(spark, run, "judged").agg(F.max("arrival_ts").alias("front"))
+    counted = windows.lateness(processed, run.policy).filter("timing <> 'dropped'")
+    still_open = counted.crossJoin(F.broadcast(front)).filter("window_end > front")  # one row
+    closing = rules.fan_out(
+        windows.card_window_stats(still_open.drop("window_start", "window_end", "timing"), run.policy),
+        run.policy,
+    ).withColumn("firing", F.lit(2**62))
     values = F.struct(*[c for c in rules.ALERT_COLUMNS if c != "alert_id"])
     return (
-        changelog.groupBy("alert_id")
+        table(spark, run, "alert_changelog")
+        .unionByName(closing)
+        .groupBy("alert_id")
         .agg(F.max_by(values, "firing").alias("v"))
         .select("alert_id", "v.*")
     )
 
 
 def counters(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """Run counters summed over every micro-batch of a drained stream."""
-    validated = spark.read.parquet(run.path("validated"))
-    gate = spark.read.parquet(run.path("gate"))
-    processed = spark.read.parquet(run.path("processed"))
-    v = validated.agg(
-        F.count(F.lit(1)).alias("input_records"),
-        F.count_if(F.col("reason_code").isNull()).alias("valid_events"),
-        F.count_if(F.col("reason_code").isNotNull()).alias("invalid_events"),
-    )
-    g = gate.agg(
-        F.count_if("too_late").alias("dropped_too_late"),
-        F.count_if(~F.col("too_late")).alias("_accepted"),
-    )
-    p = processed.agg(F.count(F.lit(1)).alias("unique_events"))
-    dropped = windows.lateness(processed, run.policy).agg(
-        F.count_if(F.col("timing") == "dropped").alias("window_dropped")
-    )
-    return v.crossJoin(g).crossJoin(p).crossJoin(dropped).select(
-        "input_records",
-        "valid_events",
-        "invalid_events",
-        "dropped_too_late",
-        (F.col("_accepted") - F.col("unique_events")).alias("duplicates_dropped"),
-        "unique_events",
-        "window_dropped",
-    )
+    """Run counters summed over every micro-batch."""
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
+    return table(spark, run, "counters").agg(*map(total, COUNTERS))
 
 
 def dead_letters(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """Rejected output of the live stream: invalid and too-late records."""
-    validated = spark.read.parquet(run.path("validated"))
-    gate = spark.read.parquet(run.path("gate"))
-    invalid = validated.filter(F.col("reason_code").isNotNull()).select(
-        "partition", "offset", "reason_code", F.lit(None).cast("long").alias("lag_seconds"), "raw"
-    )
-    late = gate.filter("too_late").select(
-        "partition", "offset", F.lit(formats.TOO_LATE).alias("reason_code"), "lag_seconds", "raw"
-    )
-    return invalid.unionByName(late)
+    """Rejected output of the live run: invalid and too-late records."""
+    return rejected(table(spark, run, "judged"), table(spark, run, "gate"))

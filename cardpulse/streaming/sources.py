@@ -11,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardpulse.session import configure
 from cardpulse.sources.tables import LANDING_SCHEMA, LOG_SCHEMA, OUTPUT_LOG_SCHEMA
+from cardpulse.streaming.tables import file_system
 
 
 def _files(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None) -> DataFrame:
-    """Parquet files below ``path``; a path ending in ``.parquet`` may also
-    name a single file, read as a one-file stream."""
+    """Parquet files below ``path``, or the single file that it names."""
     configure(spark)
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     path = path.rstrip("/")
-    if path.endswith(".parquet"):
-        # A table stored as one file: watch its folder for that file name.
+    place, fs = file_system(spark, path)
+    if fs.getFileStatus(place).isFile():
+        # A stream watches folders: take only this file of its folder.
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

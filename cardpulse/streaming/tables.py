@@ -6,17 +6,58 @@ version, so replaying a batch rewrites the same version with the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def file_system(spark: SparkSession, path: str):
+    """Hadoop path and the file system that holds it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+class BatchTable:
+    """Rows appended batch by batch; a replayed batch replaces its own rows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def write(self, batch_id: int, df: DataFrame) -> DataFrame:
+        """Store a batch's rows and return them as stored."""
+        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        return self.spark.read.parquet(f"{self.path}/batch={batch_id}")
+
+    def rows(self, before: int | None = None) -> DataFrame | None:
+        """All rows, or those of batches before one; None before the first."""
+        root, fs = file_system(self.spark, self.path)
+        if not fs.exists(root):
+            return None
+        found = self.spark.read.parquet(self.path)
+        found = found if before is None else found.filter(F.col("batch") < before)
+        return found.drop("batch")
+
+    def unseen(self, batch_id: int, df: DataFrame, keys: list[str], time: str) -> DataFrame:
+        """One row per key of ``df``, without those that earlier batches hold.
+
+        A row seen again has the same ``time``, so only history from the
+        earliest time in ``df`` on is read.
+        """
+        once, earlier = df.dropDuplicates(keys), self.rows(before=batch_id)
+        if earlier is None:
+            return once
+        first = df.agg(F.min(time)).first()[0]
+        return once.join(earlier.filter(F.col(time) >= F.lit(first)).select(*keys), keys, "left_anti")
 
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._written: list[int] = []
 
     def _versions(self) -> list[int]:
         jvm = self.spark._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        root, fs = file_system(self.spark, self.path)
         if not fs.exists(root):
             return []
         out = []
@@ -36,7 +77,12 @@ class VersionedTable:
         return self.spark.read.parquet(self._dir(earlier[-1])) if earlier else None
 
     def write(self, batch_id: int, df: DataFrame) -> None:
+        """Store a version; of those written here, only the one before is kept."""
         df.write.mode("overwrite").parquet(self._dir(batch_id))
+        self._written = [v for v in self._written if v != batch_id] + [batch_id]
+        while len(self._written) > 2:
+            place, fs = file_system(self.spark, self._dir(self._written.pop(0)))
+            fs.delete(place, True)
 
     def current(self) -> DataFrame | None:
         versions = self._versions()

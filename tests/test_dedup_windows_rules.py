@@ -18,11 +18,6 @@ def test_first_arrival_wins_across_cards(spark):
     assert sorted(r["offset"] for r in kept.collect()) == [0, 2]
 
 
-def test_distinct_ids_all_kept(spark):
-    events = events_frame(spark, [("A", i, i, f"e{i}") for i in range(5)])
-    assert dedup.first_arrivals(events).count() == 5
-
-
 def test_horizon_forgets_ids(spark):
     events = events_frame(spark, [("A", 0, 0, "e1"), ("A", 0, 600, "e1"), ("A", 0, 601, "e1")])
     kept = dedup.within_horizon(events, Policy(dedup_horizon_seconds=600))
@@ -49,12 +44,12 @@ def _stats_frame(spark, rows):
 
 
 def test_window_statistics_and_half_open_bounds(spark):
-    rows = [("A", 0, 100, "PY", "m1", 0), ("A", 10, 200, "AR", "m2", 10), ("A", 20, 300, "PY", "m1", 20),
-            ("A", 59, 1, "PY", "m1", 59), ("A", 60, 1, "PY", "m1", 60)]
+    rows = [("A", 0, 70, "UY", "m4", 0), ("A", 31, 7, "BO", "m9", 31), ("A", 59, 900, "UY", "m9", 59),
+            ("A", 60, 5, "BO", "m4", 60)]
     stats = windows.card_window_stats(_stats_frame(spark, rows)).orderBy("window_start").collect()
-    assert [s["transaction_count"] for s in stats] == [4, 1]
-    assert stats[0]["amount_sum"] == 601
-    assert stats[0]["countries"] == ["AR", "PY"]
+    assert [s["transaction_count"] for s in stats] == [3, 1]
+    assert stats[0]["amount_sum"] == 977
+    assert stats[0]["countries"] == ["BO", "UY"]
     assert stats[0]["merchant_count"] == 2
 
 

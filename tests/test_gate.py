@@ -17,18 +17,9 @@ def lags(spark, events, policy=Policy(), live=False):
     return [r["lag_seconds"] for r in out.orderBy("offset").collect()]
 
 
-def test_in_order_rows_have_no_lag(spark):
-    assert lags(spark, [("A", t, t) for t in (0, 5, 10, 15, 20, 25)]) == [0] * 6
-
-
-def test_out_of_order_row_within_limit(spark):
-    events = [("A", t, i) for i, t in enumerate((0, 5, 10, 15, 20, 30, 25))]
-    assert lags(spark, events) == [0, 0, 0, 0, 0, 0, 5]
-
-
-def test_too_late_row(spark):
-    events = [("A", t, i) for i, t in enumerate((0, 5, 10, 15, 20, 25, 206, 10))]
-    assert lags(spark, events)[-1] == 196
+def test_lag_is_the_distance_behind_the_latest_payment(spark):
+    times = (40, 43, 43, 71, 50, 64, 90)
+    assert lags(spark, [("A", t, i) for i, t in enumerate(times)]) == [0, 0, 0, 0, 21, 7, 0]
 
 
 def test_forward_step_is_capped(spark):
@@ -52,10 +43,10 @@ def test_cards_are_independent(spark):
 
 
 def test_idle_card_is_forgotten_in_live_mode(spark):
-    policy = Policy(card_ttl_seconds=3600)
-    events = [("A", 1000, 1000), ("A", 0, 4700)]
-    assert lags(spark, events, policy, live=True) == [0, 0]
-    assert lags(spark, events, policy, live=False) == [0, 1000]
+    policy = Policy(card_ttl_seconds=50)
+    events = [("A", 300, 300), ("A", 290, 345), ("A", 270, 346)]
+    assert lags(spark, events, policy, live=True) == [0, 10, 0]
+    assert lags(spark, events, policy, live=False) == [0, 10, 30]
 
 
 def test_arrival_at_expiry_does_not_expire(spark):

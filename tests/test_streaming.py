@@ -1,5 +1,5 @@
-"""The live stream equals the batch live-mode computation, whatever the
-micro-batch split, and survives a restart from its checkpoints."""
+"""The live job gives the batch live-mode results, however its input is cut
+into files and micro-batches, and whatever interrupts it."""
 
 from __future__ import annotations
 
@@ -8,20 +8,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cardpulse.operators import gate, rules, windows
 from cardpulse.plans import monitor as bounded
-from cardpulse.streaming import monitor
-from cardpulse.streaming.sources import log_stream
+from cardpulse.plans.monitor import BoundedRun
+from cardpulse.streaming import jobs, monitor
+from cardpulse.streaming.sources import landing_stream, log_stream
 
 
-def _stage(log, folder, parts):
-    # The same records split by arrival time into several files, so a file
-    # stream reads them over several micro-batches.
-    lo, hi = log.agg(F.min("timestamp"), F.max("timestamp")).first()
-    step = (hi - lo) / parts
-    for i in range(parts):
-        a, b = lo + step * i, lo + step * (i + 1)
-        cond = (F.col("timestamp") >= a) & ((F.col("timestamp") <= b) if i == parts - 1 else (F.col("timestamp") < b))
-        log.filter(cond).coalesce(1).write.mode("append").parquet(folder)
+def same(a, b) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
 @pytest.fixture(scope="module")
@@ -29,87 +24,105 @@ def tables(tables_root):
     return os.path.join(tables_root, "sf0.001")
 
 
-def test_stream_gate_and_alerts_match_batch(spark, tables, scratch_dir):
-    log = spark.read.parquet(f"{tables}/payment_log.parquet")
-    source = f"{scratch_dir}/source"
-    _stage(log, source, 4)
-    run = monitor.StreamRun(f"{scratch_dir}/run")
-    monitor.run_stream_job(spark, log_stream(spark, source, files_per_trigger=1), run)
-    gate = spark.read.parquet(run.path("gate")).select("partition", "offset", "lag_seconds", "too_late")
-    expected = bounded.gate_idle_expiry(spark, tables).select("partition", "offset", "lag_seconds", "too_late")
-    assert gate.exceptAll(expected).count() == 0 and expected.exceptAll(gate).count() == 0
-    counters = monitor.counters(spark, run).collect()[0]
-    assert counters["input_records"] == counters["valid_events"] + counters["invalid_events"]
-    assert counters["valid_events"] == (
-        counters["dropped_too_late"] + counters["duplicates_dropped"] + counters["unique_events"]
-    )
+@pytest.fixture(scope="module")
+def log(spark, tables):
+    return spark.read.parquet(f"{tables}/payment_log.parquet")
 
 
-def test_restart_gives_same_alerts(spark, tables, scratch_dir):
-    log = spark.read.parquet(f"{tables}/payment_log.parquet")
-    whole = monitor.StreamRun(f"{scratch_dir}/whole")
-    whole_src = f"{scratch_dir}/whole_src"
-    _stage(log, whole_src, 1)
-    monitor.run_stream_job(spark, log_stream(spark, whole_src), whole)
-    split = monitor.StreamRun(f"{scratch_dir}/split")
-    split_src = f"{scratch_dir}/split_src"
-    lo, hi = log.agg(F.min("timestamp"), F.max("timestamp")).first()
-    mid = lo + (hi - lo) / 2
-    log.filter(F.col("timestamp") < mid).write.parquet(split_src)
-    monitor.run_stream_job(spark, log_stream(spark, split_src), split)
-    log.filter(F.col("timestamp") >= mid).write.mode("append").parquet(split_src)
-    monitor.run_stream_job(spark, log_stream(spark, split_src), split)
-    a = monitor.final_alerts(spark, whole)
-    b = monitor.final_alerts(spark, split)
-    assert a.count() > 0
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_stream_alerts_equal_batch_alerts_over_kept_rows(spark, tables, scratch_dir):
-    from cardpulse.operators import rules, windows
-
-    log = spark.read.parquet(f"{tables}/payment_log.parquet")
-    source = f"{scratch_dir}/src"
-    _stage(log, source, 3)
-    run = monitor.StreamRun(f"{scratch_dir}/run3")
+@pytest.fixture(scope="module")
+def by_partition(spark, log, tmp_path_factory):
+    """The log as one file per group of partitions, each a micro-batch."""
+    source = str(tmp_path_factory.mktemp("live") / "source")
+    for i in range(3):
+        log.filter(F.col("partition") % 3 == i).coalesce(1).write.mode("append").parquet(source)
+    run = monitor.StreamRun(str(tmp_path_factory.mktemp("live") / "run"))
     monitor.run_stream_job(spark, log_stream(spark, source, files_per_trigger=1), run)
-    processed = spark.read.parquet(run.path("processed"))
-    kept = windows.lateness(processed).filter(F.col("timing") != "dropped").drop(
-        "window_start", "window_end", "timing"
+    return run
+
+
+def test_split_by_partition_loses_nothing(spark, tables, log, by_partition):
+    wanted = bounded.gate_idle_expiry(spark, tables)
+    got = monitor.table(spark, by_partition, "gate").select(*wanted.columns)
+    assert same(got, wanted)
+    totals = monitor.counters(spark, by_partition).first()
+    assert totals["input_records"] == log.dropDuplicates(["topic", "partition", "offset"]).count()
+    assert totals["input_records"] == totals["valid_events"] + totals["invalid_events"]
+    assert totals["valid_events"] == (
+        totals["dropped_too_late"] + totals["duplicates_dropped"] + totals["unique_events"]
     )
-    expected = rules.fan_out(windows.card_window_stats(kept))
-    got = monitor.final_alerts(spark, run).select(*expected.columns)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-
-
-def test_stream_continues_from_backfill_clocks(spark, tables, scratch_dir):
-    from cardpulse.operators import gate
-    from cardpulse.plans.monitor import BoundedRun
-
-    log = spark.read.parquet(f"{tables}/payment_log.parquet")
-    lo, hi = log.agg(F.min("timestamp"), F.max("timestamp")).first()
-    mid = lo + (hi - lo) / 2
-    backfill = BoundedRun(log.filter(F.col("timestamp") < mid))
-    snapshot = gate.clock_snapshot(backfill.clocked, backfill.valid)
-    source = f"{scratch_dir}/later"
-    log.filter(F.col("timestamp") >= mid).write.parquet(source)
-    run = monitor.StreamRun(f"{scratch_dir}/seeded")
-    monitor.run_stream_job(spark, log_stream(spark, source), run, stages=2, seed=monitor.gate_seed(snapshot))
-    got = {(r["partition"], r["offset"]): r["lag_seconds"] for r in spark.read.parquet(run.path("gate")).collect()}
-    # Direct fold of the later rows from the snapshot's clocks, live mode.
-    state = {
-        r["card"]: (int(r["clock_ts"].timestamp()), int(r["expires_at"].timestamp()) - 3600)
-        for r in snapshot.collect()
+
+
+def test_alerts_cover_all_counted_payments(spark, by_partition):
+    kept = windows.lateness(monitor.table(spark, by_partition, "processed")).filter("timing <> 'dropped'")
+    wanted = rules.fan_out(windows.card_window_stats(kept.drop("window_start", "window_end", "timing")))
+    got = monitor.final_alerts(spark, by_partition).select(*wanted.columns)
+    assert not wanted.isEmpty() and same(got, wanted)
+
+
+def test_published_records_have_unique_keys(spark, by_partition):
+    sizes = {
+        "transactions-processed": monitor.table(spark, by_partition, "processed").count(),
+        "transactions-rejected": monitor.dead_letters(spark, by_partition).count(),
     }
-    later = BoundedRun(log.filter(F.col("timestamp") >= mid)).valid.orderBy("arrival_ts", "partition", "offset").collect()
-    expected = {}
-    for r in later:
-        t, arr = int(r["event_ts"].timestamp()), r["arrival_ts"].timestamp()
-        clock, last_t = state.get(r["card"], (None, None))
-        if clock is None or arr > last_t + 3600:
-            clock = t
-        else:
-            clock = max(clock, min(t, clock + 300))
+    for topic, n in sizes.items():
+        keys = monitor.table(spark, by_partition, topic).select("key")
+        assert n > 0 and keys.count() == n
+        if topic == "transactions-rejected":
+            assert keys.distinct().count() == n
+
+
+def test_restarts_and_repeated_batches_change_nothing(spark, log, by_partition, scratch_dir):
+    source, run = f"{scratch_dir}/source", monitor.StreamRun(f"{scratch_dir}/run")
+    middle = log.agg(F.expr("percentile_approx(timestamp, 0.5)")).first()[0]
+    for later in (False, True):
+        log.filter((F.col("timestamp") > middle) == later).write.mode("append").parquet(source)
+        monitor.run_stream_job(spark, log_stream(spark, source), run)
+        # A batch whose outputs were written, but not its progress, runs again.
+        judged = monitor.table(spark, run, "judged").count()
+        records = spark.read.parquet(run.path("validated"))
+        batch = records.filter((F.col("arrival_ts") > middle) == later)
+        monitor.Judge(spark, run, True, None)(batch, int(later))
+        assert monitor.table(spark, run, "judged").count() == judged
+    assert same(monitor.final_alerts(spark, run), monitor.final_alerts(spark, by_partition))
+    assert same(monitor.counters(spark, run), monitor.counters(spark, by_partition))
+
+
+def test_continues_from_backfill_clocks(spark, tables, log, scratch_dir):
+    middle = log.agg(F.expr("percentile_approx(timestamp, 0.5)")).first()[0]
+    backfill = BoundedRun(log.filter(F.col("timestamp") <= middle))
+    seed = monitor.gate_seed(gate.clock_snapshot(backfill.clocked, backfill.valid))
+    log.filter(F.col("timestamp") > middle).write.parquet(f"{scratch_dir}/later")
+    run = monitor.StreamRun(f"{scratch_dir}/run")
+    monitor.run_stream_job(spark, log_stream(spark, f"{scratch_dir}/later"), run, seed=seed)
+    state = {r["card"]: (r["clock"], r["last_t"]) for r in seed.collect()}
+    rows = BoundedRun(log.filter(F.col("timestamp") > middle)).valid
+    wanted = {}
+    for r in rows.orderBy("arrival_ts", "partition", "offset").collect():
+        t, (clock, last) = int(r["event_ts"].timestamp()), state.get(r["card"], (None, None))
+        fresh = clock is None or r["arrival_ts"].timestamp() > last + 3600
+        clock = t if fresh else max(clock, min(t, clock + 300))
         state[r["card"]] = (clock, t)
-        expected[(r["partition"], r["offset"])] = clock - t
-    assert got == expected
+        wanted[(r["partition"], r["offset"])] = clock - t
+    got = monitor.table(spark, run, "gate").collect()
+    assert {(r["partition"], r["offset"]): r["lag_seconds"] for r in got} == wanted
+
+
+def test_landed_files_in_any_order(spark, tables, scratch_dir):
+    landed = spark.read.parquet(f"{tables}/payment_events.parquet")
+    for part in (3, 0, 2, 1, 0):  # out of order, and one delivered twice
+        landed.filter(F.col("arrival_seq") % 4 == part).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landed")
+    run = monitor.StreamRun(f"{scratch_dir}/run")
+    jobs.ingest_landing(landing_stream(spark, f"{scratch_dir}/landed", files_per_trigger=1), run)
+    valid, refused = (monitor.table(spark, run, n) for n in ("valid", "rejected"))
+    assert valid.filter("not valid").isEmpty() and refused.filter("valid").isEmpty()
+    assert valid.count() + refused.count() == landed.select("arrival_seq").distinct().count()
+
+
+def test_key_counts_over_a_folder_of_files(spark, log, scratch_dir):
+    log.repartition(4, "partition").write.parquet(f"{scratch_dir}/payment_log.parquet")
+    source = log_stream(spark, f"{scratch_dir}/payment_log.parquet", files_per_trigger=1)
+    got = jobs.count_keys(source, monitor.StreamRun(f"{scratch_dir}/run"))
+    records = log.dropDuplicates(["topic", "partition", "offset"])
+    wanted = records.groupBy("topic", "partition", "key").agg(F.count("*").alias("messages"))
+    readable = lambda df: df.select("topic", "partition", F.hex("key").alias("key"), "messages")
+    assert same(readable(got), readable(wanted))

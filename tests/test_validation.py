@@ -13,14 +13,16 @@ from cardpulse.operators import validation
 
 # Bodies below are made up for the tests, several deliberately malformed.
 CASES = [
-    ("valid", payment(), None, None),
-    ("unclosed json", '{"event_id": "e-1", "amount": 1', "json_invalido", None),
-    ("no event_id", without(payment(), "event_id"), "contrato_invalido", "event_id:required"),
-    ("usd", payment(currency="USD"), "contrato_invalido", "currency:enum"),
-    ("negative amount", payment(amount=-500), "contrato_invalido", "amount:minimum"),
-    ("huge amount", payment(amount=10_000_000_000), "contrato_invalido", "amount:maximum"),
-    ("version 2.0", payment(schema_version="2.0"), "contrato_invalido", "schema_version:enum"),
-    ("free-text time", payment(event_time="yesterday"), "event_time_invalido", None),
+    ("every field right", payment(channel="ATM", status="DECLINED"), None, None),
+    ("cut off after a comma", json.dumps(payment())[:40] + ",", "json_invalido", None),
+    ("amount below zero", payment(amount=-1), "contrato_invalido", "amount:minimum"),
+    ("amount above the limit", payment(amount=1_000_000_001), "contrato_invalido", "amount:maximum"),
+    ("amount beyond 64 bits", payment(amount=10**19), "contrato_invalido", "amount:maximum"),
+    ("amount of 26 digits", payment(amount=10**25), "contrato_invalido", "amount:maximum"),
+    ("other currency", payment(currency="BRL"), "contrato_invalido", "currency:enum"),
+    ("version as a number", payment(schema_version=1.0), "contrato_invalido", "schema_version:type; schema_version:enum"),
+    ("no merchant", without(payment(), "merchant_id"), "contrato_invalido", "merchant_id:required"),
+    ("time without a date", payment(event_time="10:15:00Z"), "event_time_invalido", None),
     ("array", "[1]", "json_invalido", None),
     ("json null", "null", "json_invalido", None),
     ("empty body", "", "json_invalido", None),
