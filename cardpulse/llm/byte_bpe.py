@@ -54,27 +54,32 @@ select word, unnest(ids) as id, generate_subscripts(ids, 1) as place
 from (select word, arg_max(ids, round) as ids from state group by word) order by word, place
 """
 # The same for long words, whose rows are updated in place. All pairs of a
-# word's lowest rank merge in one round; where they overlap, as in "aaa", only
-# the first does. ``eaten`` positions were the right half of a pair.
+# word's lowest rank merge in one round; in a run of equal tokens, as in "aaaa",
+# every other pair does. Positions that were the right half of a pair get -1.
 CONTRACT_LONG = """
 with recursive state(word, place, id) using key (word, place) as (
   select word, place, id from symbols
   union all
   (with beside as (
-      select *, lead(id) over w as next, lag(id) over w as last, lag(id, 2) over w as last_but_one
+      select *, lead(id) over w as next, lag(id) over w as last, row_number() over w as nth
       from recurring.state where id >= 0 and word in (select word from state)
       window w as (partition by word order by place)
     ),
+    runs as (
+      select *, nth - max(case when last is distinct from id then nth end) over (
+        partition by word order by place rows unbounded preceding) as into_run
+      from beside
+    ),
     pairs as (
-      select beside.*, merges.merged from beside
-      left join merges on merges.one = beside.id and merges.two = beside.next
+      select runs.*, merges.merged from runs
+      left join merges on merges.one = runs.id and merges.two = runs.next
     ),
     lowest as (select word, min(merged) as low from pairs where merged is not null group by word),
     moved as (
       select pairs.word, pairs.place, pairs.id as before,
         case
-          when m.merged = low and (last <> id or last_but_one is distinct from last) then -1
-          when pairs.merged = low and (id <> next or last is distinct from id) then pairs.merged
+          when m.merged = low and (last <> id or into_run % 2 = 1) then -1
+          when pairs.merged = low and (id <> next or into_run % 2 = 0) then pairs.merged
           else id
         end as id
       from pairs join lowest using (word)
