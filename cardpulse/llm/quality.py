@@ -213,4 +213,5 @@ def score(
                 columns.append(pa.array(scores(net, data, bounds)))
                 yield pa.RecordBatch.from_arrays(columns, names=[*names, "score"])
 
-    return docs.select(*{*names, text_column}).mapInArrow(run, schema)
+    needed = names if text_column in names else [*names, text_column]
+    return docs.select(*needed).mapInArrow(run, schema)
