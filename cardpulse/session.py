@@ -26,6 +26,7 @@ DEFAULT_TUNING = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SHIPPED: set[str] = set()
 _RUN_DIRS: set[str] = set()
@@ -99,10 +100,29 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    store(df, path)
     return spark.read.parquet(path)
 
 
+def store(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet and free the shuffle files of that job at once.
+
+    The stored table replaces them. Spark would otherwise keep them until the
+    JVM driver collects garbage, so that a chain of jobs holds the shuffles of
+    all of them on disk.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one job run."""
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
