@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.session import new_run_dir, remove_run_dir
+from cardpulse.session import new_run_dir, remove_run_dir, store
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     path, before = None, None
     while True:
         stored = new_run_dir(spark, "components")
-        now.write.parquet(stored)
+        store(now, stored)
         if path:
             remove_run_dir(spark, path)
         path, now = stored, spark.read.parquet(stored)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.llm import near_duplicates, packing, quality, secrets
 from cardpulse.llm.queries import tokenizer_dir
-from cardpulse.session import configure, new_run_dir, passing_run_dirs
+from cardpulse.session import configure, new_run_dir, passing_run_dirs, store
 from cardpulse.sources.tables import table_path
 
 
@@ -59,6 +59,6 @@ def run(spark: SparkSession, tables: str) -> DataFrame:
     for name, stage in STAGES:
         path = new_run_dir(spark, name.replace(" ", "-"))
         with passing_run_dirs(spark):
-            stage(spark, docs, tables).write.parquet(path)
+            store(stage(spark, docs, tables), path)
         docs = spark.read.parquet(path)
     return docs
