@@ -70,6 +70,24 @@ def _encoded(folder: str) -> Pieces:
     return Pieces(encode)
 
 
+def _squeezed(raw: bytes) -> bytes:
+    """32-bit ids, compressed for their way through storage and shuffle: all
+    lowest bytes first, then all second ones, and so on."""
+    planes = np.frombuffer(raw, np.uint8).reshape(-1, 4).T.tobytes()
+    return pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _restored(squeezed: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """The ids of each piece again, as lists."""
+    planes = (
+        np.frombuffer(pa.decompress(x.as_buffer(), 4 * int(n), "zstd"), np.uint8).reshape(4, -1)
+        for x, n in zip(squeezed, lengths)
+    )
+    flat = [np.ascontiguousarray(p.T).view("<i4").ravel() for p in planes]
+    ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, "<i4"), *flat])))
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_dir: str,
@@ -79,7 +97,7 @@ def token_pieces(
     keep_ids: bool = False,
 ) -> DataFrame:
     """Tokenize documents, end each with id 0 and cut those longer than ``size``:
-    id column, piece, start, length, ids_crc32, and the ids if asked for."""
+    id column, piece, start, length, ids_crc32, and the ids, compressed, if asked for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = _encoded(tokenizer_dir)
@@ -101,15 +119,13 @@ def token_pieces(
                     "ids_crc32": pa.array([zlib.crc32(x) for x in raw], pa.int64()),
                 }
                 if keep_ids:
-                    flat = pa.array(np.frombuffer(b"".join(raw), "<i4"))
-                    ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in raw])])
-                    columns["ids"] = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), flat)
+                    columns["ids"] = pa.array([_squeezed(x) for x in raw], pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint"
-    return rows.mapInArrow(run, schema + ", ids array<int>" * keep_ids)
+    return rows.mapInArrow(run, schema + ", ids binary" * keep_ids)
 
 
 def length_patterns(counts: np.ndarray) -> np.ndarray:
@@ -251,12 +267,17 @@ def pack(
             at = of_length[length] + rank
             place = np.searchsorted(start, at, "right") - 1
             columns = {name: batch.column(name) for name in batch.schema.names if name != "rank"}
+            if keep_ids:
+                columns["ids"] = _restored(columns["ids"], length)
             columns["sequence_id"] = pa.array(sequence[place] + at - start[place])
             columns["offset"] = pa.array(offset[place])
             yield pa.RecordBatch.from_pydict(columns)
 
     ranked = _ranked(pieces, int(counts.sum())).select(*pieces.columns, F.col("rank").cast("long"))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
+    kinds = {f.name: f.dataType.simpleString() for f in pieces.schema}
+    if keep_ids:
+        kinds["ids"] = "array<int>"
+    schema = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
     return ranked.mapInArrow(run, schema + ", sequence_id bigint, offset bigint").withColumnRenamed(
         "id", id_column
     )
