@@ -20,6 +20,18 @@ MISS = 1e-6
 BLOCK_SHINGLES = 1_000_000
 
 
+# Ids up to this size are sent to all tasks, so that the texts they are joined
+# with stay where they are; larger sets of ids are joined by a shuffle.
+SENT_BYTES = 64_000_000
+
+
+def _sent_if_small(stored: DataFrame, id_column: str) -> DataFrame:
+    """``stored`` (ids and flags), marked for broadcast if its measured size allows it."""
+    width = F.octet_length(F.col(id_column).cast("string")) + 16
+    size = stored.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(stored) if size <= SENT_BYTES else stored
+
+
 def band_rows(percent: int, size: int = SKETCH_SIZE) -> int:
     """Most coordinates a band can have if pairs of ``percent`` similarity
     must still share a band, but for a chance of ``MISS``."""
@@ -214,8 +226,8 @@ def near_duplicates(
     )
     crowded = materialize(entries.join(centres, "bucket"), "buckets")
     spokes = crowded.filter("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
-    wanted = crowded.select("id").distinct()
-    texts = rows.join(wanted, "id").withColumn("digest", F.xxhash64("text"))
+    wanted = materialize(crowded.select("id").distinct(), "candidates")
+    texts = rows.join(_sent_if_small(wanted, "id"), "id").withColumn("digest", F.xxhash64("text"))
     sets = materialize(
         _sets(texts.dropDuplicates(["id", "digest"]).select("id", "text"), words_each), "shingle-sets"
     )
@@ -266,13 +278,14 @@ def keep_one_each(
         ),
         "verdicts",
     )
-    marked = (
+    marked = materialize(
         judged.filter("judged is not null")
         .groupBy("judged")
         .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
-        .filter("rows > 1 or not kept")
+        .filter("rows > 1 or not kept"),
+        "repeated-documents",
     )
-    rows = docs.join(marked, F.col(id_column) == F.col("judged"), "left")
+    rows = docs.join(_sent_if_small(marked, "judged"), F.col(id_column) == F.col("judged"), "left")
     once = rows.filter("judged is null").select(*[docs[c] for c in docs.columns])
     repeated = rows.filter("kept").select(*[docs[c] for c in docs.columns])
     return once.unionByName(repeated.dropDuplicates([id_column, text_column]))
