@@ -64,6 +64,9 @@ def duplicate_ids(accepted: DataFrame) -> DataFrame:
 
 
 _NEG = -(1 << 62)
+# A summary with more runs is closed and another one begun, so work stays linear.
+MOST_RUNS = 64
+_SUMMARY = ["event_id", "slice", "part", "starts", "passes", "limits"]
 
 
 class Memory:
@@ -125,20 +128,24 @@ def _by_slice(rows: DataFrame) -> DataFrame:
 
 def _summarise(horizon: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out, cur, memory = [], None, None
+        out, cur, part, memory = [], None, 0, None
         for pdf in batches:
             for eid, sl, arr, t in zip(
                 pdf["event_id"].tolist(), pdf["slice"].tolist(), pdf["arrival_us"].tolist(), pdf["t"].tolist()
             ):
-                if (eid, sl) != cur:
+                if (eid, sl) != cur or len(memory.starts) > MOST_RUNS:
                     if cur is not None:
-                        out.append((*cur, memory.starts, memory.passes, memory.limits))
+                        out.append((*cur, part, memory.starts, memory.passes, memory.limits))
+                    part = part + 1 if (eid, sl) == cur else 0
                     cur, memory = (eid, sl), Memory()
                 memory.then_copy(arr, (t + horizon) * 1_000_000)
+                if len(out) >= 4096:
+                    yield pd.DataFrame(out, columns=_SUMMARY)
+                    out = []
         if cur is not None:
-            out.append((*cur, memory.starts, memory.passes, memory.limits))
+            out.append((*cur, part, memory.starts, memory.passes, memory.limits))
         if out:
-            yield pd.DataFrame(out, columns=["event_id", "slice", "starts", "passes", "limits"])
+            yield pd.DataFrame(out, columns=_SUMMARY)
 
     return run
 
@@ -156,7 +163,8 @@ def _chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             memory = Memory()
             memory.starts, memory.passes, memory.limits = list(starts), list(passes), list(limits)
             limit = memory(limit)
-        yield pd.DataFrame({"event_id": pdf["event_id"], "slice": pdf["slice"], "limit_in": entering})
+        first = pdf["part"] == 0
+        yield pdf.assign(limit_in=entering).loc[first, ["event_id", "slice", "limit_in"]]
 
 
 def _replay(horizon: int):
@@ -219,13 +227,14 @@ def within_horizon(
     horizon = policy.dedup_horizon_seconds
     summaries = _by_slice(copies).mapInPandas(
         _summarise(horizon),
-        "event_id string, slice bigint, starts array<bigint>, passes array<boolean>, limits array<bigint>",
+        "event_id string, slice bigint, part bigint, starts array<bigint>, passes array<boolean>, limits array<bigint>",
     )
     if seed is not None:
         summaries = summaries.unionByName(
             seed.join(repeated, "event_id", "left_semi").select(
                 "event_id",
                 F.lit(_NEG).alias("slice"),
+                F.lit(0).cast("long").alias("part"),
                 F.array(F.lit(_NEG)).alias("starts"),
                 F.array(F.lit(False)).alias("passes"),
                 F.array("limit_us").alias("limits"),
@@ -233,7 +242,7 @@ def within_horizon(
         )
     entering = (
         summaries.repartition("event_id")
-        .sortWithinPartitions("event_id", "slice")
+        .sortWithinPartitions("event_id", "slice", "part")
         .mapInPandas(_chain, "event_id string, slice bigint, limit_in bigint")
     )
     replayed = _by_slice(copies.join(entering, ["event_id", "slice"])).mapInPandas(

@@ -45,6 +45,10 @@ from cardpulse.policy import DEFAULT_POLICY, Policy
 _NEG = -(1 << 62)
 _POS = 1 << 62
 
+# A summary with more pieces is closed and another one begun. Event times that
+# fall from row to row add pieces with each row; so the work stays linear.
+MOST_PIECES = 64
+
 ARRIVAL_ORDER = ["arrival_us", "partition", "offset"]
 
 
@@ -130,13 +134,14 @@ def _summarise(policy: Policy, live: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         cur = None  # (card, slice)
+        part = 0  # of the slice's summaries
         state = None  # [transfer, rows, first t, first arrival, last t]
 
         def flush():
             card, sl = cur
             g, n, first_t, first_arr, last_t = state
             out.append(
-                (card, sl, n, first_t, first_arr, last_t, list(g.starts), list(g.consts), list(g.vals))
+                (card, sl, part, n, first_t, first_arr, last_t, list(g.starts), list(g.consts), list(g.vals))
             )
 
         for pdf in batches:
@@ -147,9 +152,10 @@ def _summarise(policy: Policy, live: bool):
             for i in range(len(ts)):
                 key = (cards[i], slices[i])
                 t = ts[i]
-                if key != cur:
+                if key != cur or len(state[0].starts) > MOST_PIECES:
                     if cur is not None:
                         flush()
+                    part = part + 1 if key == cur else 0
                     cur = key
                     state = [Transfer(), 0, t, arr[i], t]
                 elif ttl is not None and arr[i] > (state[4] + ttl) * 1_000_000:
@@ -159,9 +165,9 @@ def _summarise(policy: Policy, live: bool):
                 state[0] = state[0].then_step(t, step)
                 state[1] += 1
                 state[4] = t
-            if len(out) >= 4096:
-                yield _summary_frame(out)
-                out = []
+                if len(out) >= 4096:
+                    yield _summary_frame(out)
+                    out = []
         if cur is not None:
             flush()
         if out:
@@ -171,7 +177,7 @@ def _summarise(policy: Policy, live: bool):
 
 
 _SUMMARY_SCHEMA = (
-    "card string, slice bigint, n bigint, first_t bigint, first_arrival_us bigint, "
+    "card string, slice bigint, part bigint, n bigint, first_t bigint, first_arrival_us bigint, "
     "last_t bigint, starts array<bigint>, consts array<boolean>, vals array<bigint>"
 )
 
@@ -182,6 +188,7 @@ def _summary_frame(rows) -> pd.DataFrame:
         columns=[
             "card",
             "slice",
+            "part",
             "n",
             "first_t",
             "first_arrival_us",
@@ -219,7 +226,8 @@ def _chain(ttl: int | None):
                 g = Transfer(list(starts[i]), list(consts[i]), list(vals[i]))
                 clock = g(c_in)
                 last_t = lasts[i]
-            yield pd.DataFrame({"card": pdf["card"], "slice": pdf["slice"], "clock_in": res})
+            first = pdf["part"] == 0
+            yield pdf.assign(clock_in=res).loc[first, ["card", "slice", "clock_in"]]
 
     return run
 
@@ -271,6 +279,7 @@ def _seed_summaries(seed: DataFrame) -> DataFrame:
     return seed.select(
         "card",
         F.lit(_NEG).alias("slice"),
+        F.lit(0).cast("long").alias("part"),
         F.lit(0).cast("long").alias("n"),
         F.col("clock").alias("first_t"),
         F.lit(_NEG).alias("first_arrival_us"),
@@ -304,7 +313,7 @@ def card_clock(
         summaries = summaries.unionByName(_seed_summaries(seed))
     entering = (
         summaries.repartition("card")
-        .sortWithinPartitions("card", "slice")
+        .sortWithinPartitions("card", "slice", "part")
         .mapInPandas(
             _chain(policy.card_ttl_seconds if live else None),
             "card string, slice bigint, clock_in bigint",

@@ -89,6 +89,15 @@ def test_split_fold_equals_sequential_fold(spark, seed, live):
     assert lags(spark, events, policy, live=live) == expected
 
 
+@pytest.mark.parametrize("live", [False, True])
+def test_backlog_sent_newest_first(spark, live):
+    # Invented traffic: within each slice one card's event times fall from row to row.
+    events = [("A", 9000 - i if i % 700 else 9000 + i, 9000 + i / 100) for i in range(3000)]
+    policy = Policy(card_ttl_seconds=600)
+    expected = _sequential(events, policy.max_forward_step_seconds, policy.card_ttl_seconds if live else None)
+    assert lags(spark, events, policy, live=live) == expected
+
+
 def test_transfer_function_composes_exactly():
     rnd = random.Random(7)
     for _ in range(200):
