@@ -182,3 +182,20 @@ def test_firings_match_direct_replay(spark):
             expected.append((card, ws, firing, len(acc), sum(y[2] for y in acc), tuple(sorted({y[3] for y in acc})), len({y[4] for y in acc})))
             firing += 1
     assert got == sorted(expected)
+
+
+def test_many_copies_of_one_id_in_a_slice(spark):
+    # Invented retries: copies that arrive around the moment the id is
+    # forgotten, so that what is kept depends on every copy before.
+    import random
+
+    rnd = random.Random(5)
+    events = [("A", int(i / 4) - 600 + rnd.randint(-3, 9), i / 4, "hot") for i in range(2400)]
+    policy = Policy(dedup_horizon_seconds=600, gate_slice_seconds=200)
+    kept = sorted(r["offset"] for r in dedup.within_horizon(events_frame(spark, events), policy).collect())
+    limit, expected = None, []
+    for i, (_, t, arrival, _) in enumerate(events):
+        if limit is None or arrival > limit:
+            expected.append(i)
+            limit = t + 600
+    assert kept == expected
