@@ -25,10 +25,31 @@ DESCRIBED = 6
 LIST_SIZE = 300
 # The pivots are a sample of the vectors: as many as keep lists at that size.
 MOST_PIVOTS = 4096
+# Pivots are at least so much less alike than linked vectors are. A large group
+# of near copies would otherwise fill its own descriptions with pivots that
+# differ only by noise, and its members would share too few.
+APART = 0.2
+# Vectors drawn for each pivot wanted, as some are too close to another.
+DRAWN_EACH = 4
 # Vectors of a part of a long list; two parts are compared in one task.
 PART = 2000
 
 
+def spread(drawn: np.ndarray, wanted: int, most: float) -> np.ndarray:
+    """Up to ``wanted`` of the drawn vectors, scaled to length one, no two with
+    a cosine above ``most``; two in any case, as vectors meet by sharing two."""
+    rows = unit(drawn)
+    pivots = np.empty((min(wanted, len(rows)), rows.shape[1]))
+    found = 0
+    for row in rows:
+        if found == len(pivots):
+            break
+        if not found or (pivots[:found] @ row).max() <= most:
+            pivots[found] = row
+            found += 1
+    return pivots[:found] if found > 1 else rows[:2]
+
+
 def describe(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Numbers of the nearest pivots of each vector, nearest first."""
     nearness = unit(vectors) @ pivots.T
@@ -81,9 +102,12 @@ def near_vectors(
     total = classes.count()
     pairs_each = DESCRIBED * (DESCRIBED - 1) // 2
     wanted = int(np.ceil(np.sqrt(2 * total * pairs_each / LIST_SIZE)))
-    sample = classes.orderBy(F.xxhash64("id"), "id").limit(min(max(wanted, 12), MOST_PIVOTS))
+    wanted = min(max(wanted, 12), MOST_PIVOTS)
+    sample = classes.orderBy(F.xxhash64("id"), "id").limit(DRAWN_EACH * wanted)
     drawn = sample.select("vector").toArrow().column("vector")
-    pivots = spark.sparkContext.broadcast(unit(matrix(drawn)) if len(drawn) else np.zeros((0, 0)))
+    pivots = spark.sparkContext.broadcast(
+        spread(matrix(drawn), wanted, least - APART) if len(drawn) else np.zeros((0, 0))
+    )
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

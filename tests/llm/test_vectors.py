@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +45,28 @@ def test_links_equal_all_cosines(vectors):
         assert (rows[i]["n_links"], rows[i]["component_id"], rows[i]["kept"]) == (0, i, True)
 
 
+def test_links_of_a_large_group(spark):
+    """A third of 50,000 vectors are near copies of each other."""
+    rng = np.random.default_rng(7)
+    rows = rng.normal(size=(50_000, 64)).astype(np.float32)
+    rows[::3] = rows[0] + rng.normal(scale=0.25, size=rows[::3].shape)
+    ids = pa.array(np.arange(len(rows)))
+    vectors = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), 64).cast(pa.list_(pa.float32()))
+    frame = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors}))
+    found = near_vectors.near_vectors(frame).toArrow().sort_by("vec_id")
+    group = rows[::3] / np.linalg.norm(rows[::3], axis=1)[:, None]
+    wanted = sum(int((group[a : a + 2000] @ group.T >= 0.9).sum()) for a in range(0, len(group), 2000))
+    got = found.column("n_links").to_numpy()
+    assert 0.99 * (wanted - len(group)) <= got.sum() <= 1.0001 * wanted
+    assert set(found.column("component_id").to_numpy()[::3]) == {0}
+
+
+def test_links_where_all_vectors_are_close(spark):
+    rows = np.random.default_rng(8).normal(size=(100, 24)) * 0.1 + 1
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id int, embedding array<double>")
+    assert {r["n_links"] for r in near_vectors.near_vectors(frame).collect()} == {99}
+
+
 def test_nearest_equal_all_cosines(vectors):
     clean, frame = vectors
     rows = nearest.nearest(frame, F.col("vec_id") % 50 == 0, k=5).collect()
