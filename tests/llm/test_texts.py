@@ -31,6 +31,26 @@ def test_short_and_broken_pages():
     assert main_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_wrappers_named_like_asides():
+    story = "<h1>Head</h1><p>" + "A long enough line of running text. " * 5 + "<p>Short <b>end</b> of it."
+    text = "Head\n" + ("A long enough line of running text. " * 5).strip() + "\nShort end of it."
+    side = "<div class=sidebar><p>Other stories that few people read</div>"
+    for wrapper in ("div class='content-sidebar-wrap'", "div class=has-sidebar", "form id=page", "div id=with-header"):
+        end = f"</{wrapper.split()[0]}>"
+        for inner in (story, f"<article>{story}</article>", f"<main>{story}</main>"):
+            assert main_text.main_text(f"<body><{wrapper}>{inner}{side}{end}") == text
+    widget = "<div class='x-widget x-widget-{}'><div class=x-widget-container>{}</div></div>"
+    parts = [("title", "<h1>Head</h1>"), *[("text", "<p>" + "Running text of a part. " * 9)] * 3, ("share", "Send it")]
+    page = "".join(widget.format(*part) for part in parts)
+    assert main_text.main_text(page).split("\n") == ["Head", *[("Running text of a part. " * 9).strip()] * 3]
+
+
+def test_long_comments_stay_out():
+    replies = "<p>Somebody disagrees with all of this at great length. " * 20
+    page = f"<div class=has-sidebar><p>One short but whole story of a day.</div><div id=comments>{replies}</div>"
+    assert main_text.main_text(page) == "One short but whole story of a day."
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, None, "a"), (2, "<p>x", None)], "page_id int, html string, text string")
     assert sorted(main_text.extract(pages).collect()) == [(1, ""), (2, "x")]
