@@ -4,7 +4,9 @@ The standard library's parser streams a page's tags and text. Every block of
 text is a line with a ratio of characters to tags; smoothed along the page,
 the ratio is high where running text is and low in menus and notices. The
 element that holds the lines above the threshold is the article, and all its
-blocks are the text, short ones included.
+blocks are the text, short ones included. Without an article element on the
+page, only lists of links around that element are left out, not titles, leads
+or other text beside it.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html li main menu nav ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 HOLDERS = frozenset("article body center div html main section table tbody td tr".split())
 # Never part of an article; a header only counts as its own within an article.
 ASIDE = frozenset(
@@ -77,7 +80,8 @@ class _Lines(HTMLParser):
         self.parents, self.tags_of_holder = [0], [""]
         self.text: list[str] = []
         self.tags = 0
-        self.lines: list[tuple[str, int, int, bool, int]] = []
+        self.lines: list[tuple[str, int, int, bool, int, bool]] = []
+        self.unlinked = False  # whether the line has words outside links
         # Elements named like asides, and forms: their names and the doubtful element
         # around each. Whether they are asides shows once the page is read.
         self.names: list[list[str]] = [[]]
@@ -88,9 +92,11 @@ class _Lines(HTMLParser):
         text = " ".join("".join(self.text).split())
         if text:
             _, holder, aside, _, doubt = self.open[-1]
-            self.lines.append((text, self.tags, holder, aside, doubt))
+            own = self.unlinked or any(self.count.get(tag) for tag in HEADINGS)
+            self.lines.append((text, self.tags, holder, aside, doubt, own))
             self.tags = 0
         self.text.clear()
+        self.unlinked = False
 
     def _close(self, tag: str) -> None:
         while True:
@@ -163,6 +169,8 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
+        if not self.unlinked and not self.count.get("a"):
+            self.unlinked = any(map(str.isalnum, data))
 
 
 def smoothed_ratios(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
@@ -247,15 +255,18 @@ def _article(page: _Lines) -> list[str]:
     dense = _dense(page, length, usable)
     # Dense text within each element; elements come after those around them.
     weight = np.bincount(holder[dense], length[dense], len(page.parents))
+    # Lines within each element that are more than links.
+    own = np.bincount(holder[usable & np.array([line[5] for line in lines])], minlength=len(weight))
     for i in range(len(weight) - 1, 0, -1):
         weight[page.parents[i]] += weight[i]
+        own[page.parents[i]] += own[i]
     articles = [i for i, tag in enumerate(page.tags_of_holder) if tag in ("article", "main")]
     best = max(articles, key=lambda i: weight[i], default=0)
     if not weight[best]:
         best = 0
-    if not best:  # no marked article: go down while one element has nearly all of it
+    if not best:  # no marked article: go down while only links stand beside one element
         for i in range(1, len(weight)):
-            if page.parents[i] == best and weight[i] >= 0.9 * weight[best]:
+            if page.parents[i] == best and weight[i] == weight[best] and own[i] == own[best]:
                 best = i
     inside = np.zeros(len(weight), bool)
     inside[best] = True

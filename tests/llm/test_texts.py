@@ -45,6 +45,15 @@ def test_wrappers_named_like_asides():
     assert main_text.main_text(page).split("\n") == ["Head", *[("Running text of a part. " * 9).strip()] * 3]
 
 
+def test_text_beside_the_longest_part_stays():
+    long = "A long enough line of running text. " * 20
+    page = (
+        "<div><a href=/>Home</a> | <a href=/all>All</a></div><div class=post><h1><a href=#>Head</a></h1>"
+        f"<div><p>A short lead.</div><div class=entry><p>{long}</div><section><p>The end.</section></div>"
+    )
+    assert main_text.main_text(page) == f"Head\nA short lead.\n{long.strip()}\nThe end."
+
+
 def test_long_comments_stay_out():
     replies = "<p>Somebody disagrees with all of this at great length. " * 20
     page = f"<div class=has-sidebar><p>One short but whole story of a day.</div><div id=comments>{replies}</div>"
