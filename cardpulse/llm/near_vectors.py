@@ -20,7 +20,7 @@ from cardpulse.llm.components import connected_components
 from cardpulse.llm.vectors import matrix, unit, usable
 from cardpulse.session import materialize
 
-# Pivots in a description, and vectors that a list should hold on average.
+# Fewest pivots in a description, and vectors that a list should hold on average.
 DESCRIBED = 6
 LIST_SIZE = 300
 # The pivots are a sample of the vectors: as many as keep lists at that size.
@@ -50,10 +50,23 @@ def spread(drawn: np.ndarray, wanted: int, most: float) -> np.ndarray:
     return pivots[:found] if found > 1 else rows[:2]
 
 
-def describe(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+def index_size(total: int) -> tuple[int, int]:
+    """How many pivots an index of ``total`` vectors has, and how many of them
+    a description. Among more pivots, two linked vectors have fewer of their
+    nearest in common, so descriptions grow with the logarithm of the pivots."""
+    described = DESCRIBED
+    while True:
+        pivots = int(np.ceil(np.sqrt(total * described * (described - 1) / LIST_SIZE)))
+        pivots = min(max(pivots, 12), MOST_PIVOTS)
+        if described >= int(np.log2(pivots)):
+            return pivots, described
+        described += 1
+
+
+def describe(vectors: np.ndarray, pivots: np.ndarray, described: int) -> np.ndarray:
     """Numbers of the nearest pivots of each vector, nearest first."""
     nearness = unit(vectors) @ pivots.T
-    return np.argsort(-nearness, axis=1, kind="stable")[:, :DESCRIBED].astype(np.int32)
+    return np.argsort(-nearness, axis=1, kind="stable")[:, :described].astype(np.int32)
 
 
 def compare(
@@ -99,10 +112,7 @@ def near_vectors(
     classes = materialize(
         found.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "classes"
     )
-    total = classes.count()
-    pairs_each = DESCRIBED * (DESCRIBED - 1) // 2
-    wanted = int(np.ceil(np.sqrt(2 * total * pairs_each / LIST_SIZE)))
-    wanted = min(max(wanted, 12), MOST_PIVOTS)
+    wanted, described_by = index_size(classes.count())
     sample = classes.orderBy(F.xxhash64("id"), "id").limit(DRAWN_EACH * wanted)
     drawn = sample.select("vector").toArrow().column("vector")
     pivots = spark.sparkContext.broadcast(
@@ -113,7 +123,7 @@ def near_vectors(
         for batch in batches:
             if not batch.num_rows:
                 continue
-            nearest = describe(matrix(batch.column("vector")), pivots.value)
+            nearest = describe(matrix(batch.column("vector")), pivots.value, described_by)
             ordered = np.sort(nearest, axis=1)
             choose = list(combinations(range(ordered.shape[1]), 2)) or [(0, 0)]
             one, two = (ordered[:, [c[i] for c in choose]].astype(np.int64) for i in (0, 1))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardpulse.llm import near_vectors, nearest
+from cardpulse.llm.vectors import unit
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +62,19 @@ def test_links_of_a_large_group(spark):
     assert set(found.column("component_id").to_numpy()[::3]) == {0}
 
 
+@pytest.mark.parametrize("total", [50_000, 1_000_000, 10_000_000])
+def test_linked_vectors_meet_in_tables_of_any_size(total):
+    """Pairs at a cosine of exactly 0.9 share two pivots of an index that large."""
+    rng = np.random.default_rng(9)
+    count, described = near_vectors.index_size(total)
+    pivots = near_vectors.spread(rng.normal(size=(count * 4, 64)), count, 0.7)
+    one, other = (unit(rng.normal(size=(4000, 64))) for _ in range(2))
+    other = unit(other - (other * one).sum(axis=1, keepdims=True) * one)
+    pairs = [near_vectors.describe(v, pivots, described) for v in (one, 0.9 * one + 0.19**0.5 * other)]
+    shared = (pairs[0][:, :, None] == pairs[1][:, None, :]).sum(axis=(1, 2))
+    assert np.mean(shared >= 2) >= 0.985
+
+
 def test_links_where_all_vectors_are_close(spark):
     rows = np.random.default_rng(8).normal(size=(100, 24)) * 0.1 + 1
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id int, embedding array<double>")
