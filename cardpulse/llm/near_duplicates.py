@@ -209,12 +209,22 @@ def near_duplicates(
     with nothing. Rows that share an id are one document. A row without an id
     is kept unless a document has the same set. Other columns are ignored.
     """
+    return _judged(docs, id_column, text_column, words_each, percent).select(
+        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id", "kept"
+    )
+
+
+def _judged(
+    docs: DataFrame, id_column: str, text_column: str, words_each: int, percent: int
+) -> DataFrame:
+    """id, n, set_a, set_b, component_id and kept of every row."""
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     drawn = materialize(_sketches(rows, words_each, percent), "sketches")
     classes = materialize(
-        drawn.filter("n > 0 and id is not null")
+        drawn.filter("n > 0")
         .groupBy("set_a", "set_b", "n")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands")),
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+        .filter("id is not null"),
         "shingle-classes",
     )
     entries = classes.select("id", "n", F.explode("bands").alias("bucket"))
@@ -252,14 +262,33 @@ def near_duplicates(
         drawn.select("id", "n", "set_a", "set_b")
         .join(labels, F.expr("set_a = of_a and set_b = of_b"), "left")
         .select(
-            F.col("id").alias(id_column),
-            F.col("n").alias("n_shingles"),
+            "id",
+            "n",
+            "set_a",
+            "set_b",
             component.alias("component_id"),
             F.col("id").eqNullSafe(component).alias("kept"),
         )
     )
 
 
+def _one_of_each_set(
+    unnamed: DataFrame, free: DataFrame, text_column: str, words_each: int, percent: int
+) -> DataFrame:
+    """One row for each of the sets in ``free``, and all rows without words."""
+    text = F.col(text_column)
+    texts = unnamed.filter(text.isNotNull()).select(text.alias("id"), text.alias("text")).distinct()
+    drawn = materialize(_sketches(texts, words_each, percent).drop("bands"), "unnamed-sketches")
+    chosen = drawn.join(free, ["set_a", "set_b", "n"]).groupBy("set_a", "set_b", "n").agg(F.min("id").alias("own"))
+    wordless = drawn.filter("n = 0").select(F.col("id").alias("own"))
+    same = text == F.col("own")
+    one = unnamed.join(chosen.select("own"), same, "left_semi").dropDuplicates([text_column])
+    return (
+        one.unionByName(unnamed.join(wordless, same, "left_semi"))
+        .unionByName(unnamed.filter(text.isNull()))
+    )
+
+
 def keep_one_each(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -270,11 +299,16 @@ def keep_one_each(
     """``docs`` with one document of each near-duplicate group: the smallest id.
 
     Rows that repeat a kept id and text are dropped but for one. Documents
-    without words all stay. Only ids are joined with the texts.
+    without words all stay. Of rows without an id that have the same set, one
+    stays, if no document with an id has that set. Only ids are joined with the
+    texts that have one.
     """
+    unnamed = F.col("id").isNull()
     judged = materialize(
-        near_duplicates(docs, id_column, text_column, words_each, percent).select(
-            F.col(id_column).alias("judged"), "kept"
+        _judged(docs, id_column, text_column, words_each, percent).select(
+            F.col("id").alias("judged"),
+            "kept",
+            *[F.when(unnamed, F.col(c)).alias(c) for c in ("n", "set_a", "set_b")],
         ),
         "verdicts",
     )
@@ -285,7 +319,14 @@ def keep_one_each(
         .filter("rows > 1 or not kept"),
         "repeated-documents",
     )
-    rows = docs.join(_sent_if_small(marked, "judged"), F.col(id_column) == F.col("judged"), "left")
-    once = rows.filter("judged is null").select(*[docs[c] for c in docs.columns])
-    repeated = rows.filter("kept").select(*[docs[c] for c in docs.columns])
-    return once.unionByName(repeated.dropDuplicates([id_column, text_column]))
+    named = docs.filter(F.col(id_column).isNotNull())
+    rows = named.join(_sent_if_small(marked, "judged"), F.col(id_column) == F.col("judged"), "left")
+    once = rows.filter("judged is null").select(*[named[c] for c in docs.columns])
+    repeated = rows.filter("kept").select(*[named[c] for c in docs.columns])
+    found = once.unionByName(repeated.dropDuplicates([id_column, text_column]))
+    without = judged.filter("judged is null")
+    if without.isEmpty():
+        return found
+    free = without.filter("kept and n > 0").select("set_a", "set_b", "n").distinct()
+    rest = docs.filter(F.col(id_column).isNull())
+    return found.unionByName(_one_of_each_set(rest, free, text_column, words_each, percent))

@@ -68,3 +68,17 @@ def test_odd_rows(odd_docs, no_docs):
     left = [r["doc_id"] for r in near_duplicates.keep_one_each(odd_docs).collect()]
     assert sorted(left, key=str) == [0, 1, 2, 3, 4, 5, 7, 8, 9, None]
     assert near_duplicates.near_duplicates(no_docs).isEmpty()
+
+
+def test_copies_without_an_id(spark):
+    texts = {c: " ".join(f"{c}{i}" for i in range(30)) for c in "abc"}
+    rows = [(1, texts["a"]), (None, texts["a"]), (None, texts["b"]), (None, texts["b"]), (None, texts["b"].upper())]
+    rows += [(2, texts["c"]), (None, None), (None, None), (None, " "), (None, " ")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in near_duplicates.keep_one_each(frame).collect()]
+    assert [r for r in kept if r[0]] in ([rows[0], rows[5]], [rows[5], rows[0]])
+    others = [text for i, text in kept if i is None]
+    assert len(others) == 5 and others.count(None) == others.count(" ") == 2
+    assert {text.lower() for text in others if text and text.strip()} == {texts["b"]}
+    judged = near_duplicates.near_duplicates(frame).filter("doc_id is null and component_id = 1")
+    assert [r["kept"] for r in judged.collect()] == [False]
