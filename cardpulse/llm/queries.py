@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.llm import byte_bpe, main_text, near_duplicates, near_vectors, nearest, packing, quality, secrets
+from cardpulse.llm import sentence_pieces
 from cardpulse.llm import token_counts as counts
 from cardpulse.session import configure
 from cardpulse.sources.tables import table_path
@@ -68,6 +69,18 @@ def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def sentencepiece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    folder = tokenizer_dir()
+    coded = sentence_pieces.encode(_table(spark, tables, "documents"), folder)
+    return sentence_pieces.decode(coded, folder).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+    )
+
+
 def html_extraction(spark: SparkSession, tables: str) -> DataFrame:
     """The article text of every web page."""
     pages = _table(spark, tables, "pages")

@@ -10,7 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
-from cardpulse.llm import byte_bpe, packing, token_counts
+from cardpulse.llm import byte_bpe, packing, sentence_pieces, token_counts
 
 PARTS = (
     "a b the ing 1 23 ! ... 's 'll é ß 世界 Ω Σ 🙂 ́ AAAA ٣ <|endoftext|>".split(" ")
@@ -55,6 +55,32 @@ def test_counts(mixed_docs, tokenizers_dir):
         assert (r["n_bytes"], r["n_tokens"], r["over_limit"]) == (len(texts[r["doc_id"]].encode()), n, n > 50)
 
 
+def test_sentence_pieces(mixed_docs, tokenizers_dir):
+    from sentencepiece import SentencePieceProcessor
+
+    known = SentencePieceProcessor(model_file=os.path.join(tokenizers_dir, sentence_pieces.MODEL))
+    texts = {r["doc_id"]: r["text"] or "" for r in mixed_docs.collect()}
+    rows = sentence_pieces.decode(sentence_pieces.encode(mixed_docs, tokenizers_dir), tokenizers_dir).collect()
+    assert len(rows) == mixed_docs.count()
+    for r in rows:
+        ids = known.encode(texts[r["doc_id"]])
+        assert (r["ids"], r["decoded"]) == (ids, known.decode(ids))
+
+
+def test_sentence_pieces_of_spaces_and_any_ids(tokenizers_dir):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(tokenizers_dir, sentence_pieces.MODEL)
+    known, own = SentencePieceProcessor(model_file=path), sentence_pieces.vocabulary(path)
+    for n in range(1, 50):
+        for text in (" " * n, "a" + " " * n + "b"):
+            assert own.encode(" " + text) == known.encode(text)
+    rng = random.Random(9)
+    for _ in range(2000):  # also bytes that are no text
+        ids = [rng.randrange(rng.choice([259, 32_000])) for _ in range(rng.randrange(9))]
+        assert own.decode(ids) == known.decode(ids)
+
+
 def test_packing_places_every_token_once(mixed_docs, tokenizers_dir):
     known = library(tokenizers_dir, packing.VOCABULARY)
     wanted = []
@@ -88,4 +114,5 @@ def test_plans_use_every_piece():
 def test_empty_table(no_docs, tokenizers_dir):
     assert packing.pack(no_docs, tokenizers_dir).isEmpty()
     assert token_counts.token_counts(no_docs, tokenizers_dir).isEmpty()
-    assert byte_bpe.decode(byte_bpe.encode(no_docs, tokenizers_dir), tokenizers_dir).isEmpty()
+    for coder in (byte_bpe, sentence_pieces):
+        assert coder.decode(coder.encode(no_docs, tokenizers_dir), tokenizers_dir).isEmpty()
