@@ -10,13 +10,14 @@ record position.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardpulse.operators.gate import with_slices
 from cardpulse.policy import DEFAULT_POLICY, Policy
 
 POSITION = ["partition", "offset"]
@@ -63,7 +64,8 @@ def duplicate_ids(accepted: DataFrame) -> DataFrame:
     )
 
 
-_NEG = -(1 << 62)
+# The memory of an id never kept: every copy arrives after it.
+FORGOTTEN = -(1 << 62)
 # A summary with more runs is closed and another one begun, so work stays linear.
 MOST_RUNS = 64
 _SUMMARY = ["event_id", "slice", "part", "starts", "passes", "limits"]
@@ -82,7 +84,7 @@ class Memory:
     __slots__ = ("starts", "passes", "limits")
 
     def __init__(self):
-        self.starts, self.passes, self.limits = [_NEG], [True], [0]
+        self.starts, self.passes, self.limits = [FORGOTTEN], [True], [0]
 
     def then_copy(self, arrival: int, limit_if_kept: int) -> "Memory":
         starts, passes, limits = [], [], []
@@ -115,9 +117,10 @@ class Memory:
         return limit if self.passes[i] else self.limits[i]
 
 
-def _slices(rows: DataFrame, policy: Policy) -> DataFrame:
-    slice_us = policy.gate_slice_seconds * 1_000_000
-    return rows.withColumn("slice", F.floor(F.col("arrival_us") / F.lit(slice_us)).cast("long"))
+FOLDED = ["partition", "offset", "event_id", "arrival_us", "t", "slice"]
+SUMMARY_SCHEMA = (
+    "event_id string, slice bigint, part bigint, starts array<bigint>, passes array<boolean>, limits array<bigint>"
+)
 
 
 def _by_slice(rows: DataFrame) -> DataFrame:
@@ -150,26 +153,31 @@ def _summarise(horizon: int):
     return run
 
 
+def follow(summaries: Iterable[tuple], limit: int) -> Iterator[tuple[int, int]]:
+    """How far an id is remembered before and after each of its summaries
+    (starts, passes, limits)."""
+    for starts, passes, limits in summaries:
+        memory = Memory()
+        memory.starts, memory.passes, memory.limits = list(starts), list(passes), list(limits)
+        before, limit = limit, memory(limit)
+        yield before, limit
+
+
 def _chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cur, limit = None, _NEG
+    cur, limit = None, FORGOTTEN
     for pdf in batches:
         entering = np.empty(len(pdf), dtype=np.int64)
-        for i, (eid, starts, passes, limits) in enumerate(
-            zip(pdf["event_id"].tolist(), pdf["starts"].tolist(), pdf["passes"].tolist(), pdf["limits"].tolist())
-        ):
+        rows = zip(*(pdf[name].tolist() for name in ("event_id", "starts", "passes", "limits")))
+        for i, (eid, *summary) in enumerate(rows):
             if eid != cur:
-                cur, limit = eid, _NEG
-            entering[i] = limit
-            memory = Memory()
-            memory.starts, memory.passes, memory.limits = list(starts), list(passes), list(limits)
-            limit = memory(limit)
-        first = pdf["part"] == 0
-        yield pdf.assign(limit_in=entering).loc[first, ["event_id", "slice", "limit_in"]]
+                cur, limit = eid, FORGOTTEN
+            entering[i], limit = next(follow([summary], limit))
+        yield pdf.assign(limit_in=entering).loc[pdf["part"] == 0, ["event_id", "slice", "limit_in"]]
 
 
 def _replay(horizon: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur, limit = None, _NEG
+        cur, limit = None, FORGOTTEN
         for pdf in batches:
             keep = np.zeros(len(pdf), dtype=bool)
             for i, (eid, sl, arr, t, lin) in enumerate(
@@ -191,6 +199,35 @@ def _replay(horizon: int):
     return run
 
 
+def summarise(sliced: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One small row per event id and slice: how far the id is remembered
+    after it, for any memory that it finds."""
+    return _by_slice(sliced.select(*FOLDED)).mapInPandas(
+        _summarise(policy.dedup_horizon_seconds), SUMMARY_SCHEMA
+    )
+
+
+def replay(sliced: DataFrame, entering: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Positions and ids of the rows kept, from the memory entering each id's
+    slice (event_id, slice, limit_in)."""
+    return _by_slice(sliced.select(*FOLDED).join(entering, ["event_id", "slice"])).mapInPandas(
+        _replay(policy.dedup_horizon_seconds), "partition int, offset bigint, event_id string"
+    )
+
+
+def seed_summaries(seed: DataFrame) -> DataFrame:
+    """Memories from earlier rows (event_id, limit_us), as summaries of a slice
+    before all others."""
+    return seed.select(
+        "event_id",
+        F.lit(FORGOTTEN).alias("slice"),
+        F.lit(0).cast("long").alias("part"),
+        F.array(F.lit(FORGOTTEN)).alias("starts"),
+        F.array(F.lit(False)).alias("passes"),
+        F.array("limit_us").alias("limits"),
+    )
+
+
 def within_horizon(
     accepted: DataFrame, policy: Policy = DEFAULT_POLICY, seed: DataFrame | None = None
 ) -> DataFrame:
@@ -208,13 +245,7 @@ def within_horizon(
     ``seed`` (event_id, limit_us) holds until when ids of earlier rows are
     remembered.
     """
-    rows = accepted.select(
-        "partition",
-        "offset",
-        "event_id",
-        F.unix_micros("arrival_ts").alias("arrival_us"),
-        F.unix_seconds("event_ts").alias("t"),
-    )
+    rows = with_slices(accepted, policy).select(*FOLDED)
     counts = rows.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"))
     single = counts.filter("copies = 1").select("event_id")
     repeated = counts.filter("copies > 1").select("event_id")
@@ -223,29 +254,13 @@ def within_horizon(
         single = single.join(seed, "event_id", "left_anti")
         repeated = repeated.unionByName(known).distinct()
     kept_single = rows.join(single, "event_id", "left_semi").select("partition", "offset", "event_id")
-    copies = _slices(rows.join(repeated, "event_id", "left_semi"), policy)
-    horizon = policy.dedup_horizon_seconds
-    summaries = _by_slice(copies).mapInPandas(
-        _summarise(horizon),
-        "event_id string, slice bigint, part bigint, starts array<bigint>, passes array<boolean>, limits array<bigint>",
-    )
+    copies = rows.join(repeated, "event_id", "left_semi")
+    summaries = summarise(copies, policy)
     if seed is not None:
-        summaries = summaries.unionByName(
-            seed.join(repeated, "event_id", "left_semi").select(
-                "event_id",
-                F.lit(_NEG).alias("slice"),
-                F.lit(0).cast("long").alias("part"),
-                F.array(F.lit(_NEG)).alias("starts"),
-                F.array(F.lit(False)).alias("passes"),
-                F.array("limit_us").alias("limits"),
-            )
-        )
+        summaries = summaries.unionByName(seed_summaries(seed.join(repeated, "event_id", "left_semi")))
     entering = (
         summaries.repartition("event_id")
         .sortWithinPartitions("event_id", "slice", "part")
         .mapInPandas(_chain, "event_id string, slice bigint, limit_in bigint")
     )
-    replayed = _by_slice(copies.join(entering, ["event_id", "slice"])).mapInPandas(
-        _replay(horizon), "partition int, offset bigint, event_id string"
-    )
-    return kept_single.unionByName(replayed)
+    return kept_single.unionByName(replay(copies, entering, policy))

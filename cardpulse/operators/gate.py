@@ -31,11 +31,12 @@ partitions with flat memory; pass 2 touches one row per slice.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.functions import formats
@@ -50,6 +51,8 @@ _POS = 1 << 62
 MOST_PIECES = 64
 
 ARRIVAL_ORDER = ["arrival_us", "partition", "offset"]
+FOLDED = ["partition", "offset", "card", "arrival_us", "t", "slice"]
+RUN_BITS = 32
 
 
 class Transfer:
@@ -112,15 +115,24 @@ def _step(clock: int, t: int, step: int) -> int:
     return max(clock, min(t, clock + step))
 
 
-def _prepare(valid: DataFrame, policy: Policy) -> DataFrame:
-    slice_us = policy.gate_slice_seconds * 1_000_000
-    return valid.select(
-        "partition",
-        "offset",
-        "card",
-        F.unix_micros("arrival_ts").alias("arrival_us"),
-        F.unix_seconds("event_ts").alias("t"),
-    ).withColumn("slice", F.floor(F.col("arrival_us") / F.lit(slice_us)).cast("long"))
+def with_slices(rows: DataFrame, policy: Policy = DEFAULT_POLICY, run: Column | int = 0) -> DataFrame:
+    """Adds each row's arrival ``slice`` and the numbers that the fold reads.
+
+    ``run`` numbers stretches of rows that are folded one after the other, as
+    micro-batches are; slices of a later run are higher.
+    """
+    number = F.floor(F.col("arrival_us") / F.lit(policy.gate_slice_seconds * 1_000_000))
+    run = F.lit(run) if isinstance(run, int) else run
+    return (
+        rows.withColumn("arrival_us", F.unix_micros("arrival_ts"))
+        .withColumn("t", F.unix_seconds("event_ts"))
+        .withColumn("slice", (run.cast("long") * (1 << RUN_BITS) + number).cast("long"))
+    )
+
+
+def run_of(slice_number: Column) -> Column:
+    """The run that a slice belongs to."""
+    return F.shiftright(slice_number, RUN_BITS)
 
 
 def _sorted_by_slice(df: DataFrame) -> DataFrame:
@@ -176,7 +188,7 @@ def _summarise(policy: Policy, live: bool):
     return run
 
 
-_SUMMARY_SCHEMA = (
+SUMMARY_SCHEMA = (
     "card string, slice bigint, part bigint, n bigint, first_t bigint, first_arrival_us bigint, "
     "last_t bigint, starts array<bigint>, consts array<boolean>, vals array<bigint>"
 )
@@ -200,34 +212,32 @@ def _summary_frame(rows) -> pd.DataFrame:
     )
 
 
+def follow(
+    summaries: Iterable[tuple], clock: int | None, last_t: int | None, ttl: int | None
+) -> Iterator[tuple[int, int, int]]:
+    """Clock before and after each of a card's summaries (first_t,
+    first_arrival_us, last_t, starts, consts, vals), and its last event time."""
+    for first_t, first_arrival, last, starts, consts, vals in summaries:
+        fresh = clock is None or (ttl is not None and first_arrival > (last_t + ttl) * 1_000_000)
+        before = first_t if fresh else clock
+        clock, last_t = Transfer(list(starts), list(consts), list(vals))(before), last
+        yield before, clock, last_t
+
+
+FOLLOWED = ["first_t", "first_arrival_us", "last_t", "starts", "consts", "vals"]
+
+
 def _chain(ttl: int | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        card = None
-        clock = None
-        last_t = None
+        card, clock, last_t = None, None, None
         for pdf in batches:
-            res = np.empty(len(pdf), dtype=np.int64)
-            cards = pdf["card"].tolist()
-            first_t = pdf["first_t"].tolist()
-            first_arr = pdf["first_arrival_us"].tolist()
-            lasts = pdf["last_t"].tolist()
-            starts = pdf["starts"].tolist()
-            consts = pdf["consts"].tolist()
-            vals = pdf["vals"].tolist()
-            for i in range(len(cards)):
-                if cards[i] != card:
-                    card = cards[i]
-                    clock = None
-                fresh = clock is None or (
-                    ttl is not None and first_arr[i] > (last_t + ttl) * 1_000_000
-                )
-                c_in = first_t[i] if fresh else clock
-                res[i] = c_in
-                g = Transfer(list(starts[i]), list(consts[i]), list(vals[i]))
-                clock = g(c_in)
-                last_t = lasts[i]
-            first = pdf["part"] == 0
-            yield pdf.assign(clock_in=res).loc[first, ["card", "slice", "clock_in"]]
+            entering = np.empty(len(pdf), dtype=np.int64)
+            rows = zip(pdf["card"].tolist(), *(pdf[name].tolist() for name in FOLLOWED))
+            for i, (name, *summary) in enumerate(rows):
+                if name != card:
+                    card, clock, last_t = name, None, None
+                entering[i], clock, last_t = next(follow([summary], clock, last_t, ttl))
+            yield pdf.assign(clock_in=entering).loc[pdf["part"] == 0, ["card", "slice", "clock_in"]]
 
     return run
 
@@ -236,44 +246,27 @@ def _replay(policy: Policy, live: bool):
     step = policy.max_forward_step_seconds
     ttl = policy.card_ttl_seconds if live else None
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur = None
-        clock = 0
-        last_t = 0
-        for pdf in batches:
-            n = len(pdf)
-            clocks = np.empty(n, dtype=np.int64)
-            cards = pdf["card"].tolist()
-            slices = pdf["slice"].tolist()
-            ts = pdf["t"].tolist()
-            arr = pdf["arrival_us"].tolist()
-            cin = pdf["clock_in"].tolist()
-            for i in range(n):
-                key = (cards[i], slices[i])
-                t = ts[i]
-                if key != cur:
-                    cur = key
-                    clock = _step(cin[i], t, step)
-                elif ttl is not None and arr[i] > (last_t + ttl) * 1_000_000:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cur, clock, last_t = None, 0, 0
+        for batch in batches:
+            clocks = []
+            names = ("card", "slice", "t", "arrival_us", "clock_in")
+            for card, number, t, arrival, entering in zip(*(batch.column(n).to_pylist() for n in names)):
+                if (card, number) != cur:
+                    cur = (card, number)
+                    clock = _step(entering, t, step)
+                elif ttl is not None and arrival > (last_t + ttl) * 1_000_000:
                     clock = t
                 else:
                     clock = _step(clock, t, step)
                 last_t = t
-                clocks[i] = clock
-            yield pd.DataFrame(
-                {
-                    "partition": pdf["partition"],
-                    "offset": pdf["offset"],
-                    "card": pdf["card"],
-                    "clock": clocks,
-                    "t": pdf["t"],
-                }
-            )
+                clocks.append(clock)
+            yield batch.append_column("clock", pa.array(clocks, pa.int64()))
 
     return run
 
 
-def _seed_summaries(seed: DataFrame) -> DataFrame:
+def seed_summaries(seed: DataFrame) -> DataFrame:
     """Clocks from earlier rows, as summaries of a slice before all others."""
     one = lambda value: F.array(F.lit(value))
     return seed.select(
@@ -290,6 +283,29 @@ def _seed_summaries(seed: DataFrame) -> DataFrame:
     )
 
 
+def summarise(sliced: DataFrame, policy: Policy = DEFAULT_POLICY, live: bool = False) -> DataFrame:
+    """One small row per card and slice (more for very disordered ones): the
+    clock that it leaves for any clock that it finds."""
+    return _sorted_by_slice(sliced.select(*FOLDED)).mapInPandas(_summarise(policy, live), SUMMARY_SCHEMA)
+
+
+def replay(
+    sliced: DataFrame, entering: DataFrame, policy: Policy = DEFAULT_POLICY, live: bool = False
+) -> DataFrame:
+    """``sliced`` with clock_ts, lag_seconds and too_late, from the clock
+    entering each card's slice (card, slice, clock_in)."""
+    rows = sliced.join(entering, ["card", "slice"])
+    names = [n for n in sliced.columns if n not in ("arrival_us", "t", "slice")]
+    schema = rows.schema.add("clock", "long")
+    lag = F.col("clock") - F.col("t")
+    return _sorted_by_slice(rows).mapInArrow(_replay(policy, live), schema).select(
+        *names,
+        F.timestamp_seconds("clock").alias("clock_ts"),
+        lag.alias("lag_seconds"),
+        (lag > F.lit(policy.too_late_limit_seconds)).alias("too_late"),
+    )
+
+
 def card_clock(
     valid: DataFrame,
     policy: Policy = DEFAULT_POLICY,
@@ -305,12 +321,10 @@ def card_clock(
     card when a row arrives later than the previous row's event time plus
     ``policy.card_ttl_seconds``.
     """
-    rows = _prepare(valid, policy)
-    summaries = _sorted_by_slice(rows).mapInPandas(
-        _summarise(policy, live), _SUMMARY_SCHEMA
-    )
+    rows = with_slices(valid, policy).select(*FOLDED)
+    summaries = summarise(rows, policy, live)
     if seed is not None:
-        summaries = summaries.unionByName(_seed_summaries(seed))
+        summaries = summaries.unionByName(seed_summaries(seed))
     entering = (
         summaries.repartition("card")
         .sortWithinPartitions("card", "slice", "part")
@@ -319,18 +333,7 @@ def card_clock(
             "card string, slice bigint, clock_in bigint",
         )
     )
-    replayed = _sorted_by_slice(rows.join(entering, ["card", "slice"])).mapInPandas(
-        _replay(policy, live), "partition int, offset bigint, card string, clock bigint, t bigint"
-    )
-    lag = F.col("clock") - F.col("t")
-    return replayed.select(
-        "partition",
-        "offset",
-        "card",
-        F.timestamp_seconds("clock").alias("clock_ts"),
-        lag.alias("lag_seconds"),
-        (lag > F.lit(policy.too_late_limit_seconds)).alias("too_late"),
-    )
+    return replay(rows, entering, policy, live)
 
 
 def too_late_events(clocked: DataFrame, valid: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -9,6 +9,8 @@ merchants are exact sets (the rule thresholds are exact).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +48,83 @@ def card_window_stats(processed: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     )
 
 
+# A part of a card window: what some of its payments add up to. Parts of one
+# window merge in any order. Payments after the window's end are parts of their
+# own, because each of them fires.
+PART_COLUMNS = ["transaction_count", "amount_sum", "countries", "merchants"]
+TOTALS_SCHEMA = "transaction_count bigint, amount_sum bigint, countries array<string>, merchants array<string>"
+PART_SCHEMA = (
+    "card string, start_s bigint, late boolean, arrival_us bigint, partition int, offset bigint, " + TOTALS_SCHEMA
+)
+FIRING_COLUMNS = ["card", "start_s", "firing", "late", *STATS_COLUMNS]
+FIRING_SCHEMA = (
+    "card string, start_s bigint, firing bigint, late boolean, "
+    "transaction_count bigint, amount_sum bigint, countries array<string>, merchant_count bigint"
+)
+
+
+class Totals:
+    """Merged parts of one card window."""
+
+    def __init__(self, count: int = 0, amount: int = 0, countries: Iterable[str] = (), merchants: Iterable[str] = ()):
+        self.count, self.amount = int(count), int(amount)
+        self.countries, self.merchants = set(countries), set(merchants)
+
+    def add(self, count: int, amount: int, countries: Iterable[str], merchants: Iterable[str]) -> None:
+        self.count += int(count)
+        self.amount += int(amount)
+        self.countries.update(countries)
+        self.merchants.update(merchants)
+
+    def stored(self) -> tuple[int, int, list[str], list[str]]:
+        return self.count, self.amount, sorted(self.countries), sorted(self.merchants)
+
+    def result(self) -> tuple[int, int, list[str], int]:
+        """The window's statistics, in the order of ``STATS_COLUMNS``."""
+        return self.count, self.amount, sorted(self.countries), len(self.merchants)
+
+
+def parts(processed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The parts that payments add to their card windows: one per window for
+    those before its end, one for each late payment, none for dropped ones."""
+    rows = lateness(processed, policy).filter("timing <> 'dropped'").withColumn("late", F.col("timing") == "late")
+    if_late = lambda column, name: F.when(F.col("late"), column).alias(name)
+    return rows.groupBy(
+        "card",
+        F.unix_seconds("window_start").alias("start_s"),
+        "late",
+        if_late(F.unix_micros("arrival_ts"), "arrival_us"),
+        if_late(F.col("partition"), "partition"),
+        if_late(F.col("offset"), "offset"),
+    ).agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("amount").alias("amount_sum"),
+        F.collect_set("country").alias("countries"),
+        F.collect_set("merchant_id").alias("merchants"),
+    )
+
+
+def merge_parts(parts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Statistics of the card windows that ``parts`` add up to."""
+    union = lambda name: F.array_distinct(F.flatten(F.collect_set(name)))
+    start = F.timestamp_seconds("start_s")
+    return (
+        parts.groupBy("card", "start_s")
+        .agg(
+            F.sum("transaction_count").alias("transaction_count"),
+            F.sum("amount_sum").alias("amount_sum"),
+            F.sort_array(union("countries")).alias("countries"),
+            F.size(union("merchants")).cast("long").alias("merchant_count"),
+        )
+        .select(
+            "card",
+            start.alias("window_start"),
+            (start + F.make_interval(secs=F.lit(policy.window_seconds))).alias("window_end"),
+            *STATS_COLUMNS,
+        )
+    )
+
+
 def lateness(processed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Adds window bounds and ``timing``: 'on_time' before the window end,
     'late' within the allowed lateness after it, 'dropped' afterwards."""

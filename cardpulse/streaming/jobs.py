@@ -84,6 +84,8 @@ def monitor_restart_recovery(spark: SparkSession, tables: str, stops: int = 3) -
     bounds = log.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     run = monitor.StreamRun(new_run_dir(spark, "restart"))
+    if lo is None:
+        return monitor.final_alerts(spark, run)
     source = run.path("source")
     step = (hi - lo) / (stops + 1)
     for i in range(stops + 1):

@@ -1,28 +1,27 @@
 """The monitoring job on Structured Streaming (live mode).
 
-Two checkpointed queries, linked by a folder that the exactly-once file sink
-writes:
+Five checkpointed queries, each reading what the one before wrote:
 
-1. *validate*: every record of the source, without state or watermark, so no
+1. *validated*: every record of the source, without state or watermark, so no
    record is ever too old to be read.
-2. *judge*: each micro-batch of validated records runs through the same
-   operators as a batch run, continuing from the state the batch before left:
-   card clocks, remembered event ids and the end of the arrival time covered.
-
-A card's payments must be judged in arrival order, but partitions progress
-unevenly and files come in any order. A drained run therefore validates all
-that is there before it judges; a continuous run holds rows back until every
-partition has passed their arrival time. Rows of a hot card spread over arrival
-slices as in batch mode.
-
-Every output of the second query is stored per micro-batch and replaced when
-the batch runs again, so a stop between writing and recording progress neither
-loses nor doubles anything.
+2. *ordered*: releases records in arrival order. A card's payments must be
+   judged in that order, but partitions progress unevenly and files come in any
+   order; so a record waits until every partition has passed its arrival time.
+3. *gated*: the lateness gate, from the card clocks in the state store.
+4. *kept*: removal of retried payments, by the event ids in the state store.
+5. *fired*: results of card windows, from the open windows in the state store.
+
+Queries 3 to 5 send one small summary per card, id or window and arrival slice
+through the state and replay the rows themselves in parallel, so a hot card
+spreads over many tasks. Every table is written once per micro-batch, so a stop
+between writing and recording progress neither loses nor doubles anything.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +33,7 @@ from cardpulse.plans import outputs
 from cardpulse.policy import DEFAULT_POLICY, Policy
 from cardpulse.session import configure
 from cardpulse.sources.tables import ALERT_TOPIC, PROCESSED_TOPIC, RECORD_ID, REJECTED_TOPIC
+from cardpulse.streaming import state
 from cardpulse.streaming.tables import BatchTable, VersionedTable
 
 POSITION = ["partition", "offset"]
@@ -46,6 +46,32 @@ COUNTERS = [
     "unique_events",
     "window_dropped",
 ]
+PAYMENT = (
+    "event_id string, card string, customer_id string, merchant_id string, amount bigint, country string, "
+    "channel string, status string, event_ts timestamp"
+)
+SLICES = ", covered_us bigint"
+# Tables of a run, as they are stored.
+STORED = {
+    "judged": "topic string, partition int, offset bigint, arrival_ts timestamp, reason_code string, "
+    f"violations string, {PAYMENT}, raw string",
+    "card_slices": gate.SUMMARY_SCHEMA + SLICES,
+    "gate": f"partition int, offset bigint, arrival_ts timestamp, {PAYMENT}, source bigint, "
+    "clock_ts timestamp, lag_seconds bigint, too_late boolean",
+    "id_slices": dedup.SUMMARY_SCHEMA + SLICES,
+    "processed": f"partition int, offset bigint, arrival_ts timestamp, {PAYMENT}, raw string",
+    "window_parts": windows.PART_SCHEMA + SLICES,
+    "firings": windows.FIRING_SCHEMA,
+    "alert_changelog": "alert_id string, key string, window_start string, window_end string, alert_type string, "
+    "transaction_count bigint, amount_sum bigint, countries array<string>, merchant_count bigint, firing bigint",
+    "counters": "minute timestamp, " + ", ".join(f"{name} bigint" for name in COUNTERS),
+    PROCESSED_TOPIC: outputs.RECORD_SCHEMA,
+    REJECTED_TOPIC: outputs.RECORD_SCHEMA,
+    ALERT_TOPIC: outputs.RECORD_SCHEMA,
+}
+# Number of the batch that holds what a backfill left.
+BEFORE_ALL = -1
+FRONTS = "partition int, front timestamp, moved double, covered timestamp"
 
 
 @dataclass(frozen=True)
@@ -54,9 +80,13 @@ class StreamRun:
 
     out: str
     policy: Policy = DEFAULT_POLICY
-    # How long a continuous run waits for a partition that has fallen behind
-    # or silent. Its rows still count afterwards, but out of order.
-    patience_seconds: int = 900
+    # Partitions that must have delivered records before any is judged.
+    # Partitions not listed here count from their first record on.
+    partitions: tuple[int, ...] = ()
+    # A continuous run stops waiting for a partition that has delivered nothing
+    # for so long by the clock on the wall. Its records still count later, but
+    # out of order.
+    idle_seconds: int = 900
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -100,129 +130,158 @@ def gate_seed(snapshot: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     )
 
 
-class Judge:
-    """The second query's work on one micro-batch of validated records."""
-
-    def __init__(self, spark: SparkSession, run: StreamRun, drain: bool, seed: DataFrame | None):
-        self.run, self.policy, self.drain, self.seed = run, run.policy, drain, seed
-        versioned = lambda name: VersionedTable(spark, run.path(f"state/{name}"))
-        stored = lambda name: BatchTable(spark, run.path(name))
-        self.held, self.fronts, self.clocks, self.ids = map(
-            versioned, ("held", "fronts", "clocks", "event_ids")
-        )
-        self.judged, self.gated, self.processed, self.changelog, self.counted = map(
-            stored, ("judged", "gate", "processed", "alert_changelog", "counters")
-        )
-        self.topics = {t: stored(t) for t in (PROCESSED_TOPIC, REJECTED_TOPIC, ALERT_TOPIC)}
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        held, fronts = self.held.previous(batch_id), self.fronts.previous(batch_id)
+class LiveJob:
+    """The work of the queries after validation on their micro-batches."""
+
+    def __init__(self, spark: SparkSession, run: StreamRun, drain: bool = False):
+        self.spark, self.run, self.policy, self.drain = spark, run, run.policy, drain
+        self.held, self.fronts = (VersionedTable(spark, run.path(f"state/{n}")) for n in ("held", "fronts"))
+
+    def _table(self, name: str, part: str = "") -> BatchTable:
+        """A stored table; ``part`` tells writers of the same table apart."""
+        return BatchTable(self.spark, self.run.path(name) + (part and f"/part={part}"))
+
+    def stream(self, name: str) -> DataFrame:
+        """A stored table as a stream, also while it is still empty."""
+        return self.spark.readStream.schema(f"{STORED[name]}, batch int").parquet(self._table(name).create())
+
+    # --- releasing records in arrival order
+
+    def _progress(self, batch: DataFrame, batch_id: int) -> tuple:
+        """The arrival time up to which all records are known, before this batch
+        and with it, and whether the batch has records from before."""
+        seen = batch.groupBy("partition").agg(F.min("arrival_ts").alias("low"), F.max("arrival_ts").alias("high"))
+        seen = {r["partition"]: r for r in seen.collect()}  # one row per partition
+        last = self.fronts.previous(batch_id)
+        now, before = time.time(), None
+        fronts = {p: (None, now) for p in self.run.partitions}
+        for r in last.collect() if last is not None else ():
+            fronts[r["partition"]], before = (r["front"], r["moved"]), r["covered"]
+        for p, r in seen.items():
+            front = fronts.get(p, (None, now))[0]
+            fronts[p] = (max(front or r["high"], r["high"]), now)
+        written = self.fronts.version(batch_id)
+        if written is not None:  # the batch runs again
+            covered = written.first()["covered"]
+        else:
+            reached = [f for f, _ in fronts.values() if f is not None]
+            awaited = [f for f, moved in fronts.values() if now - moved <= self.run.idle_seconds]
+            covered = before
+            if reached and (self.drain or not awaited):
+                covered = max(reached) + timedelta(microseconds=1)
+            elif awaited and None not in awaited:
+                covered = max(before or min(awaited), min(awaited))
+            rows = [(p, *front, covered) for p, front in fronts.items()]
+            if rows:
+                self.fronts.write(batch_id, self.spark.createDataFrame(rows, FRONTS))
+        behind = before is not None and any(r["low"] < before for r in seen.values())
+        return before, covered, behind
+
+    def order(self, batch: DataFrame, batch_id: int) -> None:
+        """Hold records back until every partition has passed their arrival
+        time; then store them, each once, and summarise the cards' slices."""
+        batch = batch.filter("partition is not null")  # without marks of a stream's end
+        before, covered, behind = self._progress(batch, batch_id)
+        held = self.held.previous(batch_id)
         pending = batch if held is None else batch.unionByName(held)
-        reached = batch.groupBy("partition").agg(F.max("arrival_ts").alias("front"))
-        before = None
-        if fronts is not None:
-            before = fronts.agg(F.max("covered")).first()[0]
-            reached = reached.unionByName(fronts.select("partition", "front"))
-        reached = reached.groupBy("partition").agg(F.max("front").alias("front"))
-        low, high = reached.agg(F.min("front"), F.max("front")).first()
-        if high is None:
-            return
-        patient = F.lit(high) - F.make_interval(secs=F.lit(self.run.patience_seconds))
-        until = F.lit(high) if self.drain else F.greatest(F.lit(low), patient)
-        due = F.col("arrival_ts") <= until
-        covered = F.greatest(until, F.lit(before)) if before else until
+        due = F.lit(False) if covered is None else F.col("arrival_ts") < F.lit(covered)
         self.held.write(batch_id, pending.filter(~due))
-        ready = self.judged.write(
-            batch_id, self.judged.unseen(batch_id, pending.filter(due), RECORD_ID, "arrival_ts")
-        )
-        gated = self._gate(batch_id, ready, covered)
-        kept = self._dedup(batch_id, gated.filter("not too_late"), covered)
-        alerts = self._windows(batch_id, kept, before, covered)
-        self._publish(batch_id, ready, gated, kept, alerts)
-        self.fronts.write(batch_id, reached.withColumn("covered", covered))
-
-    def _gate(self, batch_id: int, ready: DataFrame, covered: F.Column) -> DataFrame:
-        valid = ready.filter("reason_code is null").drop("reason_code", "violations")
-        state = self.clocks.previous(batch_id)
-        state = self.seed if state is None else state
-        clocked = gate.card_clock(valid, self.policy, live=True, seed=state).drop("card")
-        gated = self.gated.write(batch_id, valid.join(clocked, POSITION))
-        last = F.max_by(F.struct("clock_ts", "event_ts"), F.struct("arrival_ts", *POSITION))
-        now = gated.groupBy("card").agg(last.alias("last")).select(
-            "card",
-            F.unix_seconds("last.clock_ts").alias("clock"),
-            F.unix_seconds("last.event_ts").alias("last_t"),
-        )
-        if state is not None:
-            now = now.unionByName(state.join(now, "card", "left_anti"))
-        alive = F.timestamp_seconds(F.col("last_t") + self.policy.card_ttl_seconds) >= covered
-        self.clocks.write(batch_id, now.filter(alive))
-        return gated
-
-    def _dedup(self, batch_id: int, accepted: DataFrame, covered: F.Column) -> DataFrame:
-        state = self.ids.previous(batch_id)
-        positions = dedup.within_horizon(accepted, self.policy, seed=state).select(*POSITION)
-        payments = accepted.drop("clock_ts", "lag_seconds", "too_late")
-        kept = self.processed.write(batch_id, payments.join(positions, POSITION, "left_semi"))
-        until = (F.unix_seconds("event_ts") + self.policy.dedup_horizon_seconds) * 1_000_000
-        now = kept.groupBy("event_id").agg(
-            F.max_by(until, F.struct("arrival_ts", *POSITION)).alias("limit_us")
-        )
-        if state is not None:
-            now = now.unionByName(state.join(now, "event_id", "left_anti"))
-        self.ids.write(batch_id, now.filter(F.timestamp_micros("limit_us") >= covered))
-        return kept
-
-    def _windows(self, batch_id: int, kept: DataFrame, before, covered: F.Column) -> DataFrame:
-        """Alerts of windows that ended since the last batch or got a row
-        after their end, each with its full totals so far."""
-        keys = ["card", "window_start"]
-        everything = self.processed.rows().filter(F.col("arrival_ts") <= covered)
-        timed = windows.lateness(everything, self.policy).filter("timing <> 'dropped'")
-        ended = timed.filter(F.col("window_end") <= covered)
-        fresh = ended if before is None else ended.filter(F.col("window_end") > F.lit(before))
-        touched = windows.with_window(kept, self.policy).select(*keys)
-        changed = fresh.select(*keys).unionByName(touched).distinct()
-        counted = ended.join(changed, keys, "left_semi").drop("window_start", "window_end", "timing")
-        alerts = rules.fan_out(windows.card_window_stats(counted, self.policy), self.policy)
-        return self.changelog.write(batch_id, alerts.withColumn("firing", F.lit(batch_id).cast("long")))
-
-    def _publish(
-        self, batch_id: int, ready: DataFrame, gated: DataFrame, kept: DataFrame, alerts: DataFrame
-    ) -> None:
-        """Keyed records for the three output topics, and the batch's counters."""
-        dead = outputs.with_detail(rejected(ready, gated), ready)
-        self.topics[PROCESSED_TOPIC].write(batch_id, outputs.processed_records(kept))
-        self.topics[REJECTED_TOPIC].write(batch_id, outputs.rejected_records(dead, policy=self.policy))
-        self.topics[ALERT_TOPIC].write(batch_id, outputs.alert_records(alerts))
-        read = ready.agg(
-            F.count("*").alias("input_records"),
-            F.count_if(F.col("reason_code").isNull()).alias("valid_events"),
-            F.count_if(F.col("reason_code").isNotNull()).alias("invalid_events"),
-        )
-        late = gated.agg(
-            F.count_if("too_late").alias("dropped_too_late"), F.count_if(~F.col("too_late")).alias("accepted")
-        )
-        used = windows.lateness(kept, self.policy).agg(
-            F.count("*").alias("unique_events"),
-            F.count_if(F.col("timing") == "dropped").alias("window_dropped"),
-        )
-        counts = read.crossJoin(F.broadcast(late)).crossJoin(F.broadcast(used))  # one row each
-        self.counted.write(
-            batch_id,
-            counts.withColumn("duplicates_dropped", F.col("accepted") - F.col("unique_events")).select(*COUNTERS),
+        if covered is None:
+            return
+        judged = self._table("judged")
+        ready = pending.filter(due).dropDuplicates(RECORD_ID)
+        if behind:
+            ready = judged.unseen(batch_id, ready, RECORD_ID, "arrival_ts")
+        ready = judged.write(batch_id, ready)
+        sliced = gate.with_slices(ready.filter("reason_code is null"), self.policy, batch_id)
+        self._summary("card_slices", batch_id, gate.summarise(sliced, self.policy, live=True), covered)
+        invalid = F.col("reason_code").isNotNull()
+        dead = outputs.with_detail(rejected(ready.filter(invalid), None), ready.filter(invalid))
+        self._publish(REJECTED_TOPIC, batch_id, outputs.rejected_records(dead, policy=self.policy), "invalid")
+        self._count(ready, batch_id, "read", input_records=F.lit(True), valid_events=~invalid, invalid_events=invalid)
+
+    def _summary(self, name: str, batch_id: int, rows: DataFrame, covered) -> None:
+        covered = F.lit(covered) if isinstance(covered, int) else F.unix_micros(F.lit(covered))
+        self._table(name).write(batch_id, rows.withColumn("covered_us", covered))
+
+    def _publish(self, topic: str, batch_id: int, records: DataFrame, part: str = "") -> None:
+        self._table(topic, part).write(batch_id, records)
+
+    def _count(self, rows: DataFrame, batch_id: int, part: str, **counted: F.Column) -> None:
+        """Store counters of a batch per arrival minute."""
+        each = [F.count_if(counted.get(name, F.lit(False))).alias(name) for name in COUNTERS]
+        counts = rows.groupBy(F.date_trunc("minute", "arrival_ts").alias("minute")).agg(*each)
+        self._table("counters", part).write(batch_id, counts)
+
+    # --- judging them from the state
+
+    def _found(self, name: str, entering: DataFrame, batch_id: int) -> tuple[DataFrame, list[int], int]:
+        """What slices found in the state, stored; the batches that they come
+        from, and the arrival time covered."""
+        entering = self._table(name).write_state(batch_id, entering)
+        source = gate.run_of(F.col("slice"))
+        about = entering.filter(source >= 0).agg(F.collect_set(source).alias("runs"), F.max("covered_us").alias("us"))
+        runs, covered_us = about.first()
+        return entering, sorted(runs), covered_us
+
+    def gate(self, entering: DataFrame, batch_id: int) -> None:
+        """Judge payments from the clocks that their slices found."""
+        clocks, runs, covered_us = self._found("clocks_found", entering, batch_id)
+        if not runs:
+            return
+        read = self._table("judged").batches(runs)
+        payments = read.filter("reason_code is null").drop("topic", "reason_code", "violations", "raw")
+        sliced = gate.with_slices(payments.withColumnRenamed("batch", "source"), self.policy, F.col("source"))
+        judged = gate.replay(sliced, clocks.drop("covered_us"), self.policy, live=True)
+        judged = self._table("gate").write(batch_id, judged.withColumn("source", F.col("source").cast("long")))
+        late = F.col("too_late")
+        accepted = gate.with_slices(judged.filter(~late), self.policy, batch_id)
+        self._summary("id_slices", batch_id, dedup.summarise(accepted, self.policy), covered_us)
+        dead = rejected(None, judged.join(read.select(*POSITION, "raw"), POSITION))
+        dead = dead.withColumn("detail", F.lit(None).cast("string"))
+        self._publish(REJECTED_TOPIC, batch_id, outputs.rejected_records(dead, policy=self.policy), "late")
+        self._count(judged, batch_id, "gated", dropped_too_late=late, duplicates_dropped=~late)
+
+    def keep(self, entering: DataFrame, batch_id: int) -> None:
+        """Keep payments whose id was not known, and sum up their windows."""
+        limits, runs, covered_us = self._found("ids_found", entering, batch_id)
+        if not runs:
+            return
+        accepted = self._table("gate").batches(runs).filter("not too_late")
+        sliced = gate.with_slices(accepted, self.policy, F.col("batch"))
+        positions = dedup.replay(sliced, limits.drop("covered_us"), self.policy).select(*POSITION)
+        sources = [r["source"] for r in accepted.select("source").distinct().collect()]  # batch numbers
+        bodies = self._table("judged").batches(sources).select(*POSITION, "raw")
+        payments = accepted.drop("batch", "source", "clock_ts", "lag_seconds", "too_late")
+        kept = payments.join(positions, POSITION, "left_semi").join(bodies, POSITION)
+        kept = self._table("processed").write(batch_id, kept)
+        self._summary("window_parts", batch_id, windows.parts(kept, self.policy), covered_us)
+        self._publish(PROCESSED_TOPIC, batch_id, outputs.processed_records(kept))
+        timed = windows.lateness(kept, self.policy)
+        dropped = F.col("timing") == "dropped"
+        self._count(timed, batch_id, "kept", unique_events=F.lit(True), window_dropped=dropped)
+
+    def fire(self, firings: DataFrame, batch_id: int) -> None:
+        """Alerts of the windows that fired."""
+        firings = self._table("firings").write_state(batch_id, firings)
+        start = F.timestamp_seconds("start_s")
+        timed = firings.withColumn("window_start", start).withColumn(
+            "window_end", start + F.make_interval(secs=F.lit(self.policy.window_seconds))
         )
+        alerts = rules.fan_out(timed, self.policy, extra=["firing"])
+        self._publish(ALERT_TOPIC, batch_id, outputs.alert_records(self._table("alert_changelog").write(batch_id, alerts)))
 
 
-def rejected(records: DataFrame, gated: DataFrame) -> DataFrame:
-    """Invalid records and payments judged too late."""
-    invalid = records.filter("reason_code is not null").select(
-        *POSITION, "reason_code", F.lit(None).cast("long").alias("lag_seconds"), "raw"
-    )
-    late = gated.filter("too_late").select(
-        *POSITION, F.lit(formats.TOO_LATE).alias("reason_code"), "lag_seconds", "raw"
-    )
-    return invalid.unionByName(late)
+def rejected(invalid: DataFrame | None, gated: DataFrame | None) -> DataFrame:
+    """Invalid records and payments judged too late, both with ``raw``."""
+    found = []
+    if invalid is not None:
+        none = F.lit(None).cast("long").alias("lag_seconds")
+        found.append(invalid.filter("reason_code is not null").select(*POSITION, "reason_code", none, "raw"))
+    if gated is not None:
+        reason = F.lit(formats.TOO_LATE).alias("reason_code")
+        found.append(gated.filter("too_late").select(*POSITION, reason, "lag_seconds", "raw"))
+    return found[0] if len(found) == 1 else found[0].unionByName(found[1])
 
 
 def run_stream_job(
@@ -237,9 +296,9 @@ def run_stream_job(
     """Start or resume the job's queries; with ``judge`` off only validation.
 
     With ``drain`` each query processes everything available and stops, one
-    after the other; otherwise both run continuously and are returned. ``seed``
-    (see :func:`gate_seed`) starts the clocks from a backfill; it is read only
-    until the run has clocks of its own.
+    after the other, and no record waits for another partition; otherwise all
+    run continuously and are returned. ``seed`` (see :func:`gate_seed`) starts
+    the clocks of a new run from a backfill.
     """
     configure(spark)
 
@@ -254,44 +313,65 @@ def run_stream_job(
     validated = validated_stream(source)
     sink = validated.writeStream.format("parquet").outputMode("append").option("path", run.path("validated"))
     started = [start(sink, "validated")]
-    if judge:
-        records = spark.readStream.schema(validated.schema).parquet(run.path("validated"))
-        started.append(start(records.writeStream.foreachBatch(Judge(spark, run, drain, seed)), "judged"))
-    return started
+    if not judge:
+        return started
+    job = LiveJob(spark, run, drain)
+    if seed is not None:
+        job._summary("card_slices", BEFORE_ALL, gate.seed_summaries(seed), 1)
+    ends = BatchTable(spark, run.path("ends"))
+    ends.create()
+    if drain:  # an empty row, so that records held back come even if none are new
+        ends.write(time.time_ns(), spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in validated.schema]))
+    read = lambda path: spark.readStream.schema(validated.schema).parquet(path)
+    records = read(run.path("validated")).unionByName(read(f"{ends.path}/*"))
+    stages = [
+        ("ordered", lambda: records, job.order),
+        ("gated", lambda: state.card_clocks(job.stream("card_slices"), run.policy), job.gate),
+        ("kept", lambda: state.known_ids(job.stream("id_slices")), job.keep),
+        ("fired", lambda: state.window_firings(job.stream("window_parts"), run.policy), job.fire),
+    ]
+    return started + [start(stream().writeStream.foreachBatch(work), name) for name, stream, work in stages]
 
 
 def table(spark: SparkSession, run: StreamRun, name: str) -> DataFrame:
     """Everything a run has stored under ``name`` so far."""
-    return BatchTable(spark, run.path(name)).rows()
+    found = BatchTable(spark, run.path(name)).rows()
+    return spark.createDataFrame([], STORED[name]) if found is None else found.drop("part")
 
 
 def final_alerts(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Last emitted values of every alert, windows still open closed as the
     end of the stream closes them."""
-    processed = table(spark, run, "processed")
-    front = table(spark, run, "judged").agg(F.max("arrival_ts").alias("front"))
-    counted = windows.lateness(processed, run.policy).filter("timing <> 'dropped'")
-    still_open = counted.crossJoin(F.broadcast(front)).filter("window_end > front")  # one row
-    closing = rules.fan_out(
-        windows.card_window_stats(still_open.drop("window_start", "window_end", "timing"), run.policy),
-        run.policy,
-    ).withColumn("firing", F.lit(2**62))
+    keys = ["card", "start_s"]
+    fired = table(spark, run, "firings").select(*keys)
+    waiting = table(spark, run, "window_parts").join(fired, keys, "left_anti")
+    closing = rules.fan_out(windows.merge_parts(waiting, run.policy), run.policy)
     values = F.struct(*[c for c in rules.ALERT_COLUMNS if c != "alert_id"])
     return (
         table(spark, run, "alert_changelog")
-        .unionByName(closing)
+        .unionByName(closing.withColumn("firing", F.lit(0).cast("long")))
         .groupBy("alert_id")
         .agg(F.max_by(values, "firing").alias("v"))
         .select("alert_id", "v.*")
     )
 
 
+def _counts(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Counters per arrival minute. Accepted payments count as duplicates until
+    they are kept."""
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
+    sums = table(spark, run, "counters").groupBy("minute").agg(*map(total, COUNTERS))
+    return sums.withColumn("duplicates_dropped", F.col("duplicates_dropped") - F.col("unique_events"))
+
+
 def counters(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Run counters summed over every micro-batch."""
     total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
-    return table(spark, run, "counters").agg(*map(total, COUNTERS))
+    return _counts(spark, run).agg(*map(total, COUNTERS))
 
 
 def dead_letters(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Rejected output of the live run: invalid and too-late records."""
-    return rejected(table(spark, run, "judged"), table(spark, run, "gate"))
+    read = table(spark, run, "judged")
+    late = table(spark, run, "gate").filter("too_late")
+    return rejected(read, late.join(read.select(*POSITION, "raw"), POSITION))

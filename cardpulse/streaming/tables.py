@@ -1,13 +1,19 @@
-"""A table kept as versions, one per micro-batch, for idempotent upserts
-from ``foreachBatch``: batch N writes version N from the newest earlier
-version, so replaying a batch rewrites the same version with the same rows.
+"""Tables that ``foreachBatch`` writes micro-batch by micro-batch.
+
+A batch's rows appear at once, by renaming a finished folder, and only once:
+when the batch runs again, what it wrote before stays. So another stream can
+read a table's folder while it grows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardpulse.session import store
+
 
 def file_system(spark: SparkSession, path: str):
     """Hadoop path and the file system that holds it."""
@@ -16,21 +22,49 @@ def file_system(spark: SparkSession, path: str):
 
 
 class BatchTable:
-    """Rows appended batch by batch; a replayed batch replaces its own rows."""
+    """Rows appended batch by batch; a batch that runs again adds nothing."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def create(self) -> str:
+        """Make the folder, so that a stream can watch it."""
+        place, fs = file_system(self.spark, self.path)
+        fs.mkdirs(place)
+        return self.path
+
     def write(self, batch_id: int, df: DataFrame) -> DataFrame:
         """Store a batch's rows and return them as stored."""
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-        return self.spark.read.parquet(f"{self.path}/batch={batch_id}")
+        path = f"{self.path}/batch={batch_id}"
+        place, fs = file_system(self.spark, path)
+        if not self.has(batch_id):
+            unfinished = f"{self.path}/_{uuid.uuid4().hex}"
+            store(df, unfinished)
+            if not fs.rename(file_system(self.spark, unfinished)[0], place):
+                raise OSError(f"could not name {path}")
+        return self.spark.read.parquet(path)
+
+    def has(self, batch_id: int) -> bool:
+        place, fs = file_system(self.spark, f"{self.path}/batch={batch_id}")
+        return fs.exists(place)
+
+    def write_state(self, batch_id: int, df: DataFrame) -> DataFrame:
+        """``write`` for rows that a stateful operator gives. It has to run once
+        per batch, also when a batch that runs again needs no rows from it."""
+        if self.has(batch_id):
+            df.write.format("noop").mode("overwrite").save()
+        return self.write(batch_id, df)
+
+    def batches(self, numbers: list[int]) -> DataFrame:
+        """The rows of some batches, with their ``batch``."""
+        paths = [f"{self.path}/batch={n}" for n in numbers]
+        return self.spark.read.option("basePath", self.path).parquet(*paths)
 
     def rows(self, before: int | None = None) -> DataFrame | None:
         """All rows, or those of batches before one; None before the first."""
         root, fs = file_system(self.spark, self.path)
-        if not fs.exists(root):
+        if not fs.exists(root) or not any(s.getPath().getName()[0] not in "._" for s in fs.listStatus(root)):
             return None
         found = self.spark.read.parquet(self.path)
         found = found if before is None else found.filter(F.col("batch") < before)
@@ -50,6 +84,9 @@ class BatchTable:
 
 
 class VersionedTable:
+    """A table kept as versions, one per micro-batch: batch N writes version N
+    from the newest earlier one, so a batch that runs again writes the same."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -76,6 +113,10 @@ class VersionedTable:
         earlier = [v for v in self._versions() if v < batch_id]
         return self.spark.read.parquet(self._dir(earlier[-1])) if earlier else None
 
+    def version(self, batch_id: int) -> DataFrame | None:
+        """The version that a batch wrote, if it has run before."""
+        return self.spark.read.parquet(self._dir(batch_id)) if batch_id in self._versions() else None
+
     def write(self, batch_id: int, df: DataFrame) -> None:
         """Store a version; of those written here, only the one before is kept."""
         df.write.mode("overwrite").parquet(self._dir(batch_id))

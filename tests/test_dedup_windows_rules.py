@@ -114,7 +114,7 @@ def test_memory_transfer_matches_direct_fold():
         memory = dedup.Memory()
         for arr, lim in copies:
             memory.then_copy(arr, lim)
-        for entering in [dedup._NEG] + list(range(-50, 2100, 41)):
+        for entering in [dedup.FORGOTTEN] + list(range(-50, 2100, 41)):
             limit = entering
             for arr, lim in copies:
                 if arr > limit:

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cardpulse.operators import gate, rules, windows
+from cardpulse.operators import dedup, gate, rules, windows
 from cardpulse.plans import monitor as bounded
 from cardpulse.plans.monitor import BoundedRun
 from cardpulse.streaming import jobs, monitor
@@ -29,22 +29,54 @@ def log(spark, tables):
     return spark.read.parquet(f"{tables}/payment_log.parquet")
 
 
-@pytest.fixture(scope="module")
-def by_partition(spark, log, tmp_path_factory):
-    """The log as one file per group of partitions, each a micro-batch."""
-    source = str(tmp_path_factory.mktemp("live") / "source")
+def deliver(log, folder, later):
+    """Half of the log as one file per group of partitions, each a micro-batch."""
+    middle = log.agg(F.expr("percentile_approx(timestamp, 0.5)")).first()[0]
+    half = log.filter((F.col("timestamp") > middle) == later)
     for i in range(3):
-        log.filter(F.col("partition") % 3 == i).coalesce(1).write.mode("append").parquet(source)
-    run = monitor.StreamRun(str(tmp_path_factory.mktemp("live") / "run"))
-    monitor.run_stream_job(spark, log_stream(spark, source, files_per_trigger=1), run)
+        half.filter(F.col("partition") % 3 == i).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.fixture(scope="module")
+def live(spark, log, tmp_path_factory):
+    """A continuous run over partitions that are hours apart, then drained."""
+    folder = str(tmp_path_factory.mktemp("live"))
+    for later in (False, True):
+        deliver(log, f"{folder}/source", later)
+    known = sorted(r[0] for r in log.select("partition").distinct().collect())
+    run = monitor.StreamRun(f"{folder}/run", partitions=tuple(known))
+    source = lambda: log_stream(spark, f"{folder}/source", files_per_trigger=1)
+    queries = monitor.run_stream_job(spark, source(), run, drain=False, trigger_seconds=0)
+    for query in queries:
+        query.processAllAvailable()
+    for query in queries:
+        query.stop()
+    judged = monitor.table(spark, run, "gate").count()
+    assert 0 < judged < log.count()  # the end still waits for other partitions
+    monitor.run_stream_job(spark, source(), run)
     return run
 
 
-def test_split_by_partition_loses_nothing(spark, tables, log, by_partition):
+def test_gate_judges_in_arrival_order(spark, tables, live):
     wanted = bounded.gate_idle_expiry(spark, tables)
-    got = monitor.table(spark, by_partition, "gate").select(*wanted.columns)
-    assert same(got, wanted)
-    totals = monitor.counters(spark, by_partition).first()
+    assert same(monitor.table(spark, live, "gate").select(*wanted.columns), wanted)
+
+
+def test_dedup_and_firings_equal_the_batch_ones(spark, live):
+    accepted = monitor.table(spark, live, "gate").filter("not too_late")
+    wanted = dedup.within_horizon(accepted)
+    processed = monitor.table(spark, live, "processed")
+    assert same(processed.select(*wanted.columns), wanted)
+    fired = monitor.table(spark, live, "firings").withColumn("window_start", F.timestamp_seconds("start_s"))
+    wanted = windows.firings(processed)
+    assert fired.select(*wanted.columns).exceptAll(wanted).isEmpty()
+    front = monitor.table(spark, live, "judged").agg(F.max("arrival_ts")).first()[0]
+    still_open = wanted.exceptAll(fired.select(*wanted.columns))
+    assert still_open.filter((F.col("window_start") < front - F.expr("interval 62 seconds")) | F.col("late")).isEmpty()
+
+
+def test_counters_add_up(spark, log, live):
+    totals = monitor.counters(spark, live).first()
     assert totals["input_records"] == log.dropDuplicates(["topic", "partition", "offset"]).count()
     assert totals["input_records"] == totals["valid_events"] + totals["invalid_events"]
     assert totals["valid_events"] == (
@@ -52,39 +84,45 @@ def test_split_by_partition_loses_nothing(spark, tables, log, by_partition):
     )
 
 
-def test_alerts_cover_all_counted_payments(spark, by_partition):
-    kept = windows.lateness(monitor.table(spark, by_partition, "processed")).filter("timing <> 'dropped'")
+def test_alerts_cover_all_counted_payments(spark, live):
+    kept = windows.lateness(monitor.table(spark, live, "processed")).filter("timing <> 'dropped'")
     wanted = rules.fan_out(windows.card_window_stats(kept.drop("window_start", "window_end", "timing")))
-    got = monitor.final_alerts(spark, by_partition).select(*wanted.columns)
+    got = monitor.final_alerts(spark, live).select(*wanted.columns)
     assert not wanted.isEmpty() and same(got, wanted)
 
 
-def test_published_records_have_unique_keys(spark, by_partition):
+def test_published_records_have_unique_keys(spark, live):
     sizes = {
-        "transactions-processed": monitor.table(spark, by_partition, "processed").count(),
-        "transactions-rejected": monitor.dead_letters(spark, by_partition).count(),
+        "transactions-processed": monitor.table(spark, live, "processed").count(),
+        "transactions-rejected": monitor.dead_letters(spark, live).count(),
     }
     for topic, n in sizes.items():
-        keys = monitor.table(spark, by_partition, topic).select("key")
+        keys = monitor.table(spark, live, topic).select("key")
         assert n > 0 and keys.count() == n
         if topic == "transactions-rejected":
             assert keys.distinct().count() == n
 
 
-def test_restarts_and_repeated_batches_change_nothing(spark, log, by_partition, scratch_dir):
+def test_restarts_and_repeated_batches_change_nothing(spark, log, live, scratch_dir):
     source, run = f"{scratch_dir}/source", monitor.StreamRun(f"{scratch_dir}/run")
-    middle = log.agg(F.expr("percentile_approx(timestamp, 0.5)")).first()[0]
     for later in (False, True):
-        log.filter((F.col("timestamp") > middle) == later).write.mode("append").parquet(source)
+        deliver(log, source, later)
+        if later:  # outputs of the last batches were written, but not their progress
+            for query in ("ordered", "gated", "kept", "fired"):
+                commits = f"{run.checkpoint(query)}/commits"
+                last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+                os.remove(f"{commits}/{last}")
+                os.remove(f"{commits}/.{last}.crc")
         monitor.run_stream_job(spark, log_stream(spark, source), run)
-        # A batch whose outputs were written, but not its progress, runs again.
-        judged = monitor.table(spark, run, "judged").count()
-        records = spark.read.parquet(run.path("validated"))
-        batch = records.filter((F.col("arrival_ts") > middle) == later)
-        monitor.Judge(spark, run, True, None)(batch, int(later))
-        assert monitor.table(spark, run, "judged").count() == judged
-    assert same(monitor.final_alerts(spark, run), monitor.final_alerts(spark, by_partition))
-    assert same(monitor.counters(spark, run), monitor.counters(spark, by_partition))
+    assert same(monitor.final_alerts(spark, run), monitor.final_alerts(spark, live))
+    assert same(monitor.counters(spark, run), monitor.counters(spark, live))
+
+
+def test_empty_log(spark, log, scratch_dir):
+    log.limit(0).write.parquet(f"{scratch_dir}/payment_log.parquet")
+    for job in (jobs.stream_gate, jobs.stream_dedup, jobs.stream_dead_letters, jobs.monitor_restart_recovery):
+        assert job(spark, scratch_dir).isEmpty()
+    assert set(jobs.stream_counters(spark, scratch_dir).first()) == {0}
 
 
 def test_continues_from_backfill_clocks(spark, tables, log, scratch_dir):
