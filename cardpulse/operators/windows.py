@@ -84,10 +84,12 @@ class Totals:
         return self.count, self.amount, sorted(self.countries), len(self.merchants)
 
 
-def parts(processed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def parts(processed: DataFrame, policy: Policy = DEFAULT_POLICY, bounded: bool = False) -> DataFrame:
     """The parts that payments add to their card windows: one per window for
-    those before its end, one for each late payment, none for dropped ones."""
-    rows = lateness(processed, policy).filter("timing <> 'dropped'").withColumn("late", F.col("timing") == "late")
+    those before its end, one for each late payment, none for dropped ones.
+    With ``bounded`` no payment is late or dropped."""
+    rows = lateness(processed, policy).withColumn("late", F.col("timing") == "late")
+    rows = rows.withColumn("late", F.lit(False)) if bounded else rows.filter("timing <> 'dropped'")
     if_late = lambda column, name: F.when(F.col("late"), column).alias(name)
     return rows.groupBy(
         "card",

@@ -97,6 +97,14 @@ def _dead_with_detail(run: BoundedRun) -> DataFrame:
     return with_detail(run.dead_letters, run.verdicts)
 
 
+def topic_records(run: BoundedRun) -> dict[str, DataFrame]:
+    """Keyed records of a bounded run's processed and rejected payments."""
+    return {
+        T.PROCESSED_TOPIC: processed_records(run.with_raw(run.processed)),
+        T.REJECTED_TOPIC: rejected_records(_dead_with_detail(run), policy=run.policy),
+    }
+
+
 def run_bounded_job(spark: SparkSession, tables: str, out: str, policy: Policy = DEFAULT_POLICY) -> BoundedRun:
     """The whole bounded job: write processed, rejected and alert records and
     the run counters below ``out``.

@@ -4,18 +4,23 @@ from the job's sinks."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.operators import landing as landing_ops
 from cardpulse.operators import outputs, rules, validation
 from cardpulse.operators import topics as topic_ops
+from cardpulse.plans import outputs as outputs_plans
+from cardpulse.plans.monitor import BoundedRun, alerts
 from cardpulse.session import configure, new_run_dir
 from cardpulse.sources.tables import (
     ALERT_TOPIC,
     PAYMENT_TOPIC,
     RECORD_ID,
     listed_partitions,
+    payment_log,
     table_path,
     topic_partitions,
 )
@@ -99,6 +104,77 @@ def monitor_restart_recovery(spark: SparkSession, tables: str, stops: int = 3) -
     return monitor.final_alerts(spark, run)
 
 
+def handed_over(
+    spark: SparkSession, tables: str, handover: datetime | None = None
+) -> tuple[BoundedRun, monitor.StreamRun]:
+    """Backfill the log up to ``handover`` in bounded mode and drain the rest
+    through the live job, which continues from the state that the backfill
+    left. By default the handover is in the middle of the log's time."""
+    log = payment_log(spark, tables)
+    if handover is None:
+        low, high = log.agg(F.min("timestamp"), F.max("timestamp")).first()
+        handover = low + (high - low) // 2 if low else datetime(1970, 1, 1)
+    backfill = BoundedRun(log.filter(F.col("timestamp") < F.lit(handover)))
+    run = monitor.StreamRun(new_run_dir(spark, "handover"))
+    source = log_stream(spark, table_path(tables, "payment_log")).filter(F.col("timestamp") >= F.lit(handover))
+    monitor.run_stream_job(spark, source, run, seed=monitor.hand_over(backfill, handover))
+    return backfill, run
+
+
+def seeded_stream_gate(spark: SparkSession, tables: str, handover: datetime | None = None) -> DataFrame:
+    """Clock, lag and verdict of every valid record, judged in bounded mode
+    before the handover and by the live gate from then on."""
+    backfill, run = handed_over(spark, tables, handover)
+    judged = lambda rows, live: rows.select(
+        "partition", "offset", "card", F.lit(live).alias("live"), "clock_ts", "lag_seconds", "too_late"
+    )
+    return judged(backfill.clocked, False).unionByName(judged(monitor.table(spark, run, "gate"), True))
+
+
+def monitor_handover_run(spark: SparkSession, tables: str, handover: datetime | None = None) -> DataFrame:
+    """Alerts of a backfill that the live job continued. The processed and
+    rejected records of both parts are written to the run's topics."""
+    backfill, run = handed_over(spark, tables, handover)
+    for topic, records in outputs_plans.topic_records(backfill).items():
+        BatchTable(spark, f"{run.path(topic)}/part=backfill").write(monitor.BEFORE_ALL, records)
+    return monitor.final_alerts(spark, run)
+
+
+def live_output_publish(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the live job and read its three topics back: every processed and
+    rejected record, and the last record of every alert."""
+    run = drained_run(spark, tables)
+    monitor.close_windows(spark, run)
+    return monitor.read_topics(spark, run)
+
+
+def live_counter_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """Running totals of the live job's counters, minute by minute."""
+    return monitor.counter_readings(spark, drained_run(spark, tables))
+
+
+def live_alert_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Compare the live job's alerts with those of a bounded run over the whole
+    log: equal, different, live_missing or live_only."""
+    totals = ["transaction_count", "amount_sum", "countries", "merchant_count"]
+    side = lambda alerts, name: alerts.select("alert_id", F.struct(*totals).alias(name))
+    both = side(alerts(spark, tables), "bounded").join(side(stream_alerts(spark, tables), "live"), "alert_id", "full")
+    status = (
+        F.when(F.col("live").isNull(), "live_missing")
+        .when(F.col("bounded").isNull(), "live_only")
+        .when(F.col("live") == F.col("bounded"), "equal")
+        .otherwise("different")
+    )
+    return both.select(
+        "alert_id",
+        status.alias("status"),
+        F.col("bounded.transaction_count").alias("bounded_count"),
+        F.col("live.transaction_count").alias("live_count"),
+        F.col("bounded.amount_sum").alias("bounded_amount"),
+        F.col("live.amount_sum").alias("live_amount"),
+    )
+
+
 def _drain(query) -> None:
     query.awaitTermination()
 

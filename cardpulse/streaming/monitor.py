@@ -21,15 +21,16 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions import formats
 from cardpulse.functions.text import utf8_lossy_or_empty
 from cardpulse.operators import dedup, gate, rules, validation, windows
 from cardpulse.plans import outputs
+from cardpulse.plans.monitor import BoundedRun
 from cardpulse.policy import DEFAULT_POLICY, Policy
 from cardpulse.session import configure
 from cardpulse.sources.tables import ALERT_TOPIC, PROCESSED_TOPIC, RECORD_ID, REJECTED_TOPIC
@@ -120,6 +121,21 @@ def validated_stream(source: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Handover:
+    """What a bounded run leaves for a live run that continues it.
+
+    ``clocks`` has card, clock and last_t (epoch seconds), ``ids`` event_id and
+    limit_us (remembered until, in microseconds), ``windows`` the parts of
+    windows that can still grow. ``alerts`` are those of the other windows.
+    """
+
+    clocks: DataFrame
+    ids: DataFrame | None = None
+    windows: DataFrame | None = None
+    alerts: DataFrame | None = None
+
+
 def gate_seed(snapshot: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Card clocks to start from, taken from a bounded run's final clocks
     (card, clock_ts, expires_at), so a live run continues a backfill."""
@@ -130,6 +146,20 @@ def gate_seed(snapshot: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     )
 
 
+def hand_over(backfill: BoundedRun, at: datetime) -> Handover:
+    """The state that a backfill of all records before ``at`` leaves. Only what
+    records from then on can still find is kept."""
+    policy, at = backfill.policy, F.lit(at)
+    clocks = gate.clock_snapshot(backfill.clocked, backfill.valid, policy).filter(F.col("expires_at") >= at)
+    limit = F.unix_micros("event_ts") + policy.dedup_horizon_seconds * 1_000_000
+    ids = backfill.processed.select("event_id", limit.alias("limit_us")).filter(F.col("limit_us") >= F.unix_micros(at))
+    closed = F.col("window_end") + F.make_interval(secs=F.lit(policy.allowed_lateness_seconds)) <= at
+    timed = windows.with_window(backfill.processed, policy)
+    growing = windows.parts(timed.filter(~closed).drop("window_start", "window_end"), policy, bounded=True)
+    alerts = rules.fan_out(backfill.stats.filter(closed), policy)
+    return Handover(gate_seed(clocks, policy), ids, growing, alerts)
+
+
 class LiveJob:
     """The work of the queries after validation on their micro-batches."""
 
@@ -145,6 +175,19 @@ class LiveJob:
         """A stored table as a stream, also while it is still empty."""
         return self.spark.readStream.schema(f"{STORED[name]}, batch int").parquet(self._table(name).create())
 
+    def take_over(self, seed: Handover) -> None:
+        """Let the state begin with what a backfill left: its summaries are the
+        first that each stateful query reads."""
+        self._summary("card_slices", BEFORE_ALL, gate.seed_summaries(seed.clocks), 1)
+        if seed.ids is not None:
+            self._summary("id_slices", BEFORE_ALL, dedup.seed_summaries(seed.ids), 1)
+        if seed.windows is not None:
+            self._summary("window_parts", BEFORE_ALL, seed.windows, 1)
+        if seed.alerts is not None:
+            first = seed.alerts.withColumn("firing", F.lit(0).cast("long"))
+            alerts = self._table("alert_changelog").write(BEFORE_ALL, first)
+            self._publish(ALERT_TOPIC, BEFORE_ALL, outputs.alert_records(alerts))
+
     # --- releasing records in arrival order
 
     def _progress(self, batch: DataFrame, batch_id: int) -> tuple:
@@ -205,7 +248,7 @@ class LiveJob:
         self._table(name).write(batch_id, rows.withColumn("covered_us", covered))
 
     def _publish(self, topic: str, batch_id: int, records: DataFrame, part: str = "") -> None:
-        self._table(topic, part).write(batch_id, records)
+        self._table(topic, part or "live").write(batch_id, records)
 
     def _count(self, rows: DataFrame, batch_id: int, part: str, **counted: F.Column) -> None:
         """Store counters of a batch per arrival minute."""
@@ -291,14 +334,14 @@ def run_stream_job(
     judge: bool = True,
     drain: bool = True,
     trigger_seconds: int = 10,
-    seed: DataFrame | None = None,
+    seed: Handover | None = None,
 ):
     """Start or resume the job's queries; with ``judge`` off only validation.
 
     With ``drain`` each query processes everything available and stops, one
     after the other, and no record waits for another partition; otherwise all
-    run continuously and are returned. ``seed`` (see :func:`gate_seed`) starts
-    the clocks of a new run from a backfill.
+    run continuously and are returned. ``seed`` (see :func:`hand_over`) lets a new
+    run continue a backfill.
     """
     configure(spark)
 
@@ -317,7 +360,7 @@ def run_stream_job(
         return started
     job = LiveJob(spark, run, drain)
     if seed is not None:
-        job._summary("card_slices", BEFORE_ALL, gate.seed_summaries(seed), 1)
+        job.take_over(seed)
     ends = BatchTable(spark, run.path("ends"))
     ends.create()
     if drain:  # an empty row, so that records held back come even if none are new
@@ -339,13 +382,16 @@ def table(spark: SparkSession, run: StreamRun, name: str) -> DataFrame:
     return spark.createDataFrame([], STORED[name]) if found is None else found.drop("part")
 
 
+def _open_parts(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Parts of the windows that have not fired yet."""
+    keys = ["card", "start_s"]
+    return table(spark, run, "window_parts").join(table(spark, run, "firings").select(*keys), keys, "left_anti")
+
+
 def final_alerts(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Last emitted values of every alert, windows still open closed as the
     end of the stream closes them."""
-    keys = ["card", "start_s"]
-    fired = table(spark, run, "firings").select(*keys)
-    waiting = table(spark, run, "window_parts").join(fired, keys, "left_anti")
-    closing = rules.fan_out(windows.merge_parts(waiting, run.policy), run.policy)
+    closing = rules.fan_out(windows.merge_parts(_open_parts(spark, run), run.policy), run.policy)
     values = F.struct(*[c for c in rules.ALERT_COLUMNS if c != "alert_id"])
     return (
         table(spark, run, "alert_changelog")
@@ -375,3 +421,49 @@ def dead_letters(spark: SparkSession, run: StreamRun) -> DataFrame:
     read = table(spark, run, "judged")
     late = table(spark, run, "gate").filter("too_late")
     return rejected(read, late.join(read.select(*POSITION, "raw"), POSITION))
+
+
+def close_windows(spark: SparkSession, run: StreamRun) -> None:
+    """Publish the alerts of windows still open, when no more records come."""
+    closing = outputs.alert_records(rules.fan_out(windows.merge_parts(_open_parts(spark, run), run.policy), run.policy))
+    BatchTable(spark, f"{run.path(ALERT_TOPIC)}/part=closing").write(time.time_ns(), closing)
+
+
+def counter_readings(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The counters as they stood at the end of each arrival minute that holds
+    records. It can be read at any time; while the job runs, only minutes that
+    all its queries have passed are shown."""
+    passed = table(spark, run, "window_parts").agg(F.max("covered_us").alias("us"))
+    read = table(spark, run, "judged").agg(F.max(F.unix_micros("arrival_ts")).alias("last_us"))
+    limits = passed.crossJoin(F.broadcast(read))  # one row each
+    minute_end = F.unix_micros("minute") + 60_000_000
+    shown = (minute_end <= F.col("us")) | (F.col("last_us") < F.col("us"))
+    so_far = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row a minute
+    return (
+        _counts(spark, run)
+        .crossJoin(F.broadcast(limits))
+        .filter(shown)
+        .select("minute", *[F.sum(name).over(so_far).alias(name) for name in COUNTERS])
+    )
+
+
+def read_topics(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The published records of the three topics: topic, message_key (null for
+    rejected ones), body, reason_code and an alert's totals. An alert has one
+    row, its last: each of its records counts more payments than the one before."""
+    text = lambda name: F.col(name).cast("string")
+    nothing = {"transaction_count": "long", "amount_sum": "long", "countries": "array<string>", "merchant_count": "long"}
+    empty = [F.lit(None).cast(kind).alias(name) for name, kind in nothing.items()]
+    named = lambda topic, key, body, reason, *totals: (
+        F.lit(topic).alias("topic"), key.alias("message_key"), body.alias("body"), reason.alias("reason_code"), *totals
+    )
+    none = F.lit(None).cast("string")
+    processed = table(spark, run, PROCESSED_TOPIC).select(*named(PROCESSED_TOPIC, text("key"), text("value"), none, *empty))
+    refused = table(spark, run, REJECTED_TOPIC).select(F.from_json(text("value"), "raw string, reason string").alias("v"))
+    reason = F.substring_index("v.reason", ":", 1)
+    refused = refused.select(*named(REJECTED_TOPIC, none, F.col("v.raw"), reason, *empty))
+    schema = ", ".join(f"{name} {kind}" for name, kind in nothing.items())
+    alerts = table(spark, run, ALERT_TOPIC).select(text("key").alias("key"), F.from_json(text("value"), schema).alias("v"))
+    last = alerts.groupBy("key").agg(F.max_by("v", "v.transaction_count").alias("v"))
+    raised = last.select(*named(ALERT_TOPIC, F.col("key"), none, none, *[F.col(f"v.{name}") for name in nothing]))
+    return processed.unionByName(refused).unionByName(raised)

@@ -3,6 +3,7 @@ into files and micro-batches, and whatever interrupts it."""
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
@@ -131,7 +132,7 @@ def test_continues_from_backfill_clocks(spark, tables, log, scratch_dir):
     seed = monitor.gate_seed(gate.clock_snapshot(backfill.clocked, backfill.valid))
     log.filter(F.col("timestamp") > middle).write.parquet(f"{scratch_dir}/later")
     run = monitor.StreamRun(f"{scratch_dir}/run")
-    monitor.run_stream_job(spark, log_stream(spark, f"{scratch_dir}/later"), run, seed=seed)
+    monitor.run_stream_job(spark, log_stream(spark, f"{scratch_dir}/later"), run, seed=monitor.Handover(seed))
     state = {r["card"]: (r["clock"], r["last_t"]) for r in seed.collect()}
     rows = BoundedRun(log.filter(F.col("timestamp") > middle)).valid
     wanted = {}
@@ -145,6 +146,47 @@ def test_continues_from_backfill_clocks(spark, tables, log, scratch_dir):
     assert {(r["partition"], r["offset"]): r["lag_seconds"] for r in got} == wanted
 
 
+def test_handover_keeps_alerts_and_judgements(spark, tables, log, live):
+    """Between the limiting cases a live run continues the backfill; at them one
+    of both does everything."""
+    first, last = log.agg(F.min("timestamp"), F.max("timestamp")).first()
+    assert same(jobs.monitor_handover_run(spark, tables, first), monitor.final_alerts(spark, live))
+    after = last + datetime.timedelta(seconds=1)
+    assert same(jobs.monitor_handover_run(spark, tables, after), bounded.alerts(spark, tables))
+
+
+def test_handover_in_the_middle(spark, tables, log):
+    backfill, run = jobs.handed_over(spark, tables)
+    wanted = bounded.alerts(spark, tables).select("alert_id", "transaction_count")
+    got = monitor.final_alerts(spark, run).select("alert_id", "transaction_count")
+    assert not got.isEmpty() and got.select("alert_id").subtract(wanted.select("alert_id")).isEmpty()
+    ids = backfill.processed.select("event_id", "event_ts")
+    known = monitor.table(spark, run, "processed").join(ids.withColumnRenamed("event_ts", "first"), "event_id")
+    assert known.filter(F.unix_seconds("arrival_ts") <= F.unix_seconds("first") + 600).isEmpty()
+
+
+def test_topics_read_back(spark, live):
+    monitor.close_windows(spark, live)
+    rows = monitor.read_topics(spark, live)
+    wanted = monitor.final_alerts(spark, live).select(
+        F.col("alert_id").alias("message_key"), "transaction_count", "amount_sum", "countries", "merchant_count"
+    )
+    assert same(rows.filter("topic = 'fraud-alerts'").select(*wanted.columns), wanted)
+    reasons = monitor.dead_letters(spark, live).select("reason_code", F.col("raw").alias("body"))
+    assert same(rows.filter("topic = 'transactions-rejected'").select(*reasons.columns), reasons)
+    bodies = monitor.table(spark, live, "processed").select(F.col("event_id").alias("message_key"), F.col("raw").alias("body"))
+    assert same(rows.filter("topic = 'transactions-processed'").select(*bodies.columns), bodies)
+
+
+def test_counter_readings_rise_to_the_totals(spark, log, live):
+    rows = monitor.counter_readings(spark, live).orderBy("minute").collect()
+    minutes = log.select(F.date_trunc("minute", "timestamp").alias("minute")).distinct()
+    assert [r["minute"] for r in rows] == [r["minute"] for r in minutes.orderBy("minute").collect()]
+    for before, after in zip(rows, rows[1:]):
+        assert all(a <= b for a, b in zip(before[1:], after[1:]))
+    assert tuple(rows[-1])[1:] == tuple(monitor.counters(spark, live).first())
+
+
 def test_landed_files_in_any_order(spark, tables, scratch_dir):
     landed = spark.read.parquet(f"{tables}/payment_events.parquet")
     for part in (3, 0, 2, 1, 0):  # out of order, and one delivered twice
