@@ -32,6 +32,17 @@ def rule_conditions(policy: Policy = DEFAULT_POLICY) -> list[tuple[str, Column]]
     ]
 
 
+def met_by(count: int, amount: int, countries: int, merchants: int, policy: Policy) -> list[str]:
+    """``met_rules`` of one window's numbers outside of a query."""
+    met = {
+        formats.HIGH_FREQUENCY: count >= policy.min_count,
+        formats.HIGH_AMOUNT: amount > policy.amount_above,
+        formats.MULTI_COUNTRY: countries >= policy.min_countries,
+        formats.MULTI_MERCHANT: merchants >= policy.min_merchants,
+    }
+    return [name for name, holds in met.items() if holds]
+
+
 def rule_hits(stats: DataFrame, rule: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Card windows meeting one rule, with their statistics."""
     cond = dict(rule_conditions(policy))[rule]

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardpulse.operators.gate import RUN_BITS
 from cardpulse.policy import DEFAULT_POLICY, Policy
 
 STATS_COLUMNS = ["transaction_count", "amount_sum", "countries", "merchant_count"]
@@ -106,6 +107,51 @@ def parts(processed: DataFrame, policy: Policy = DEFAULT_POLICY, bounded: bool =
     )
 
 
+SECOND_SCHEMA = "card string, start_s bigint, slice bigint, " + TOTALS_SCHEMA
+
+
+def with_seconds(processed: DataFrame, policy: Policy, run: Column | int) -> DataFrame:
+    """Payments that count in their windows, with ``start_s`` and the arrival
+    second as ``slice``; seconds of a later run are higher."""
+    rows = lateness(processed, policy).filter("timing <> 'dropped'")
+    run = F.lit(run) if isinstance(run, int) else run
+    number = run.cast("long") * (1 << RUN_BITS) + F.unix_seconds("arrival_ts")
+    return rows.withColumn("start_s", F.unix_seconds("window_start")).withColumn("slice", number)
+
+
+def second_parts(counted: DataFrame) -> DataFrame:
+    """What each arrival second adds to a card window."""
+    return counted.groupBy("card", "start_s", "slice").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("amount").alias("amount_sum"),
+        F.collect_set("country").alias("countries"),
+        F.collect_set("merchant_id").alias("merchants"),
+    )
+
+
+def running_totals(counted: DataFrame, before: DataFrame) -> DataFrame:
+    """A window's statistics after each payment of some arrival seconds, from
+    ``before``: card, start_s, slice and the totals (``TOTALS_SCHEMA``) that
+    the second finds. Only these seconds are read payment by payment."""
+    names = TOTALS_SCHEMA.replace(",", "").split()[::2]
+    found = before.select(*[c for c in before.columns if c not in names], F.struct(*names).alias("before"))
+    rows = counted.join(found, ["card", "start_s", "slice"])
+    order = ["arrival_ts", "partition", "offset"]
+    second = Window.partitionBy("card", "start_s", "slice").orderBy(*order)
+    so_far = second.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_at = F.row_number().over(Window.partitionBy("card", "start_s", "slice", "merchant_id").orderBy(*order)) == 1
+    new = first_at & ~F.array_contains("before.merchants", F.col("merchant_id"))
+    return (
+        rows.withColumn("new", new.cast("int"))
+        .withColumn("transaction_count", F.col("before.transaction_count") + F.row_number().over(second))
+        .withColumn("amount_sum", F.col("before.amount_sum") + F.sum("amount").over(so_far))
+        .withColumn("seen", F.collect_set("country").over(so_far))
+        .withColumn("countries", F.sort_array(F.array_union("before.countries", "seen")))
+        .withColumn("merchant_count", F.size("before.merchants") + F.sum("new").over(so_far))
+        .drop("before", "new", "seen")
+    )
+
+
 def merge_parts(parts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Statistics of the card windows that ``parts`` add up to."""
     union = lambda name: F.array_distinct(F.flatten(F.collect_set(name)))

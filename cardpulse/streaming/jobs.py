@@ -29,9 +29,11 @@ from cardpulse.streaming.sources import landing_stream, log_stream, output_strea
 from cardpulse.streaming.tables import BatchTable, VersionedTable
 
 
-def drained_run(spark: SparkSession, tables: str, judge: bool = True) -> monitor.StreamRun:
+def drained_run(
+    spark: SparkSession, tables: str, judge: bool = True, instant: bool = False
+) -> monitor.StreamRun:
     """Drain the payment log through the live job, or its validation alone."""
-    run = monitor.StreamRun(new_run_dir(spark, "stream"))
+    run = monitor.StreamRun(new_run_dir(spark, "stream"), instant=instant)
     monitor.run_stream_job(spark, log_stream(spark, table_path(tables, "payment_log")), run, judge)
     return run
 
@@ -148,6 +150,12 @@ def live_output_publish(spark: SparkSession, tables: str) -> DataFrame:
     return monitor.read_topics(spark, run)
 
 
+def instant_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every alert of the live job on the payment that makes its rule true,
+    with the window's totals up to that payment."""
+    return monitor.table(spark, drained_run(spark, tables, instant=True), "instant_alerts")
+
+
 def live_counter_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Running totals of the live job's counters, minute by minute."""
     return monitor.counter_readings(spark, drained_run(spark, tables))

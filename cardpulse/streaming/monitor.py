@@ -11,6 +11,8 @@ Five checkpointed queries, each reading what the one before wrote:
 4. *kept*: removal of retried payments, by the event ids in the state store.
 5. *fired*: results of card windows, from the open windows in the state store.
 
+A sixth, *instant*, is optional: it raises each alert on its first payment.
+
 Queries 3 to 5 send one small summary per card, id or window and arrival slice
 through the state and replay the rows themselves in parallel, so a hot card
 spreads over many tasks. Every table is written once per micro-batch, so a stop
@@ -52,6 +54,9 @@ PAYMENT = (
     "channel string, status string, event_ts timestamp"
 )
 SLICES = ", covered_us bigint"
+INSTANT = [
+    *rules.ALERT_COLUMNS[:5], "event_id", "alerted_at", "before_window_end", *rules.ALERT_COLUMNS[5:]
+]
 # Tables of a run, as they are stored.
 STORED = {
     "judged": "topic string, partition int, offset bigint, arrival_ts timestamp, reason_code string, "
@@ -62,7 +67,11 @@ STORED = {
     "id_slices": dedup.SUMMARY_SCHEMA + SLICES,
     "processed": f"partition int, offset bigint, arrival_ts timestamp, {PAYMENT}, raw string",
     "window_parts": windows.PART_SCHEMA + SLICES,
+    "window_seconds": windows.SECOND_SCHEMA + SLICES,
     "firings": windows.FIRING_SCHEMA,
+    "instant_alerts": "alert_id string, key string, window_start string, window_end string, alert_type string, "
+    "event_id string, alerted_at timestamp, before_window_end boolean, "
+    "transaction_count bigint, amount_sum bigint, countries array<string>, merchant_count bigint",
     "alert_changelog": "alert_id string, key string, window_start string, window_end string, alert_type string, "
     "transaction_count bigint, amount_sum bigint, countries array<string>, merchant_count bigint, firing bigint",
     "counters": "minute timestamp, " + ", ".join(f"{name} bigint" for name in COUNTERS),
@@ -88,6 +97,8 @@ class StreamRun:
     # for so long by the clock on the wall. Its records still count later, but
     # out of order.
     idle_seconds: int = 900
+    # Also raise every alert once, on the payment that makes its rule true.
+    instant: bool = False
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -299,6 +310,9 @@ class LiveJob:
         kept = payments.join(positions, POSITION, "left_semi").join(bodies, POSITION)
         kept = self._table("processed").write(batch_id, kept)
         self._summary("window_parts", batch_id, windows.parts(kept, self.policy), covered_us)
+        if self.run.instant:
+            seconds = windows.second_parts(windows.with_seconds(kept, self.policy, batch_id))
+            self._summary("window_seconds", batch_id, seconds, covered_us)
         self._publish(PROCESSED_TOPIC, batch_id, outputs.processed_records(kept))
         timed = windows.lateness(kept, self.policy)
         dropped = F.col("timing") == "dropped"
@@ -315,6 +329,24 @@ class LiveJob:
         self._publish(ALERT_TOPIC, batch_id, outputs.alert_records(self._table("alert_changelog").write(batch_id, alerts)))
 
 
+    def raise_at_once(self, crossings: DataFrame, batch_id: int) -> None:
+        """Alerts on the payments that make their rules true: only the seconds
+        in which that happens are looked through."""
+        crossings, runs, _ = self._found("crossings", crossings, batch_id)
+        if not runs:
+            return
+        kept = self._table("processed").batches(runs)
+        counted = windows.with_seconds(kept, self.policy, F.col("batch"))
+        totals = windows.running_totals(counted, crossings.drop("covered_us"))
+        place = ["arrival_ts", "partition", "offset"]
+        alerts = rules.fan_out(totals, self.policy, ["event_id", *place, "alert_types"])
+        alerts = alerts.filter(F.array_contains("alert_types", F.col("alert_type")))
+        early = F.col("arrival_ts") < F.to_timestamp("window_end")
+        alerts = alerts.withColumn("alerted_at", F.col("arrival_ts")).withColumn("before_window_end", early)
+        first = alerts.groupBy("alert_id").agg(F.min_by(F.struct(*INSTANT), F.struct(*place)).alias("v"))
+        self._table("instant_alerts").write(batch_id, first.select("v.*"))
+
+
 def rejected(invalid: DataFrame | None, gated: DataFrame | None) -> DataFrame:
     """Invalid records and payments judged too late, both with ``raw``."""
     found = []
@@ -373,6 +405,9 @@ def run_stream_job(
         ("kept", lambda: state.known_ids(job.stream("id_slices")), job.keep),
         ("fired", lambda: state.window_firings(job.stream("window_parts"), run.policy), job.fire),
     ]
+    if run.instant:
+        crossings = lambda: state.rule_crossings(job.stream("window_seconds"), run.policy)
+        stages.append(("instant", crossings, job.raise_at_once))
     return started + [start(stream().writeStream.foreachBatch(work), name) for name, stream, work in stages]
 
 

@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cardpulse.operators import dedup, gate, windows
+from cardpulse.operators import dedup, gate, rules, windows
 from cardpulse.policy import Policy
 
 # Summaries may repeat the last ``covered_us``; the watermark stays below it.
 SLACK = "1 second"
 CLOCKS_IN = "card string, slice bigint, clock_in bigint, covered_us bigint"
+CROSSINGS = windows.SECOND_SCHEMA + ", alert_types array<string>, covered_us bigint"
 LIMITS_IN = "event_id string, slice bigint, limit_in bigint, covered_us bigint"
 
 
@@ -136,3 +137,32 @@ def window_firings(parts: DataFrame, policy: Policy) -> DataFrame:
             yield pd.DataFrame(found, columns=names)
 
     return _stateful(parts, ["card", "start_s"], run, windows.FIRING_SCHEMA, windows.TOTALS_SCHEMA + ", fired bigint")
+
+
+def rule_crossings(seconds: DataFrame, policy: Policy) -> DataFrame:
+    """The arrival seconds (:func:`windows.second_parts`) in which a card window
+    first meets a rule, with the totals that they find and the rules met."""
+
+    def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        card, start = key[0], int(key[1])
+        total = windows.Totals(*(state.get if state.exists else ()))
+        measured = lambda: rules.met_by(
+            total.count, total.amount, len(total.countries), len(total.merchants), policy
+        )
+        rows, found, met = pd.concat(list(frames)).sort_values("slice"), [], measured()
+        for number, covered, *part in zip(rows["slice"], rows["covered_us"], *(rows[n] for n in windows.PART_COLUMNS)):
+            before = total.stored()
+            total.add(*part)
+            known, met = met, measured()
+            if len(met) > len(known):
+                found.append((card, start, number, *before, [rule for rule in met if rule not in known], covered))
+        freed = start + policy.window_seconds + policy.allowed_lateness_seconds
+        _keep(state, total.stored(), freed * 1_000_000)
+        if found:
+            names = ["card", "start_s", "slice", *windows.PART_COLUMNS, "alert_types", "covered_us"]
+            yield pd.DataFrame(found, columns=names)
+
+    return _stateful(seconds, ["card", "start_s"], run, CROSSINGS, windows.TOTALS_SCHEMA)

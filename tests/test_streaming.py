@@ -45,7 +45,7 @@ def live(spark, log, tmp_path_factory):
     for later in (False, True):
         deliver(log, f"{folder}/source", later)
     known = sorted(r[0] for r in log.select("partition").distinct().collect())
-    run = monitor.StreamRun(f"{folder}/run", partitions=tuple(known))
+    run = monitor.StreamRun(f"{folder}/run", partitions=tuple(known), instant=True)
     source = lambda: log_stream(spark, f"{folder}/source", files_per_trigger=1)
     queries = monitor.run_stream_job(spark, source(), run, drain=False, trigger_seconds=0)
     for query in queries:
@@ -165,6 +165,27 @@ def test_handover_in_the_middle(spark, tables, log):
     assert known.filter(F.unix_seconds("arrival_ts") <= F.unix_seconds("first") + 600).isEmpty()
 
 
+def test_instant_alerts_come_with_the_first_payment_that_meets_a_rule(spark, live):
+    kept = windows.lateness(monitor.table(spark, live, "processed")).filter("timing <> 'dropped'").collect()
+    totals, wanted = {}, {}
+    for r in sorted(kept, key=lambda r: (r["arrival_ts"], r["partition"], r["offset"])):
+        rows = totals.setdefault((r["card"], r["window_start"]), [])
+        rows.append(r)
+        count, amount = len(rows), sum(x["amount"] for x in rows)
+        countries, merchants = ({x[name] for x in rows} for name in ("country", "merchant_id"))
+        hits = {"HIGH_FREQUENCY": count >= 6, "HIGH_AMOUNT": amount > 5_000_000}
+        hits |= {"MULTI_COUNTRY": len(countries) >= 2, "MULTI_MERCHANT": len(merchants) >= 4}
+        for rule in [name for name, hit in hits.items() if hit]:
+            start, end = (r[n].strftime("%Y-%m-%dT%H:%M:%SZ") for n in ("window_start", "window_end"))
+            found = (r["event_id"], r["arrival_ts"], r["arrival_ts"] < r["window_end"])
+            found += (count, amount, sorted(countries), len(merchants))
+            wanted.setdefault((f"{r['card']}|{start}|{end}|{rule}", r["card"], start, end, rule), found)
+    got = monitor.table(spark, live, "instant_alerts").collect()
+    assert {tuple(r)[:5]: tuple(r)[5:] for r in got} == wanted and len(got) == len(wanted) > 100
+    ids = monitor.final_alerts(spark, live).select("alert_id").collect()
+    assert {r["alert_id"] for r in got} == {r["alert_id"] for r in ids}
+
+
 def test_topics_read_back(spark, live):
     monitor.close_windows(spark, live)
     rows = monitor.read_topics(spark, live)
