@@ -22,6 +22,8 @@ between writing and recording progress neither loses nor doubles anything.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -79,6 +81,7 @@ STORED = {
     REJECTED_TOPIC: outputs.RECORD_SCHEMA,
     ALERT_TOPIC: outputs.RECORD_SCHEMA,
 }
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # Number of the batch that holds what a backfill left.
 BEFORE_ALL = -1
 FRONTS = "partition int, front timestamp, moved double, covered timestamp"
@@ -97,6 +100,9 @@ class StreamRun:
     # for so long by the clock on the wall. Its records still count later, but
     # out of order.
     idle_seconds: int = 900
+    # Buckets of cards, ids and windows in the state store. A run keeps the
+    # number it began with; at least as many as shuffle partitions are of use.
+    buckets: int = 256
     # Also raise every alert once, on the payment that makes its rule true.
     instant: bool = False
 
@@ -399,16 +405,28 @@ def run_stream_job(
         ends.write(time.time_ns(), spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in validated.schema]))
     read = lambda path: spark.readStream.schema(validated.schema).parquet(path)
     records = read(run.path("validated")).unionByName(read(f"{ends.path}/*"))
+    remembered = lambda kind, name: kind(job.stream(name), run.policy, run.buckets)
     stages = [
-        ("ordered", lambda: records, job.order),
-        ("gated", lambda: state.card_clocks(job.stream("card_slices"), run.policy), job.gate),
-        ("kept", lambda: state.known_ids(job.stream("id_slices")), job.keep),
-        ("fired", lambda: state.window_firings(job.stream("window_parts"), run.policy), job.fire),
+        ("ordered", records, job.order),
+        ("gated", remembered(state.card_clocks, "card_slices"), job.gate),
+        ("kept", remembered(state.known_ids, "id_slices"), job.keep),
+        ("fired", remembered(state.window_firings, "window_parts"), job.fire),
     ]
     if run.instant:
-        crossings = lambda: state.rule_crossings(job.stream("window_seconds"), run.policy)
-        stages.append(("instant", crossings, job.raise_at_once))
-    return started + [start(stream().writeStream.foreachBatch(work), name) for name, stream, work in stages]
+        stages.append(("instant", remembered(state.rule_crossings, "window_seconds"), job.raise_at_once))
+    with rocksdb(spark):
+        return started + [start(stream.writeStream.foreachBatch(work), name) for name, stream, work in stages]
+
+
+@contextmanager
+def rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Start queries with the state store that keeps entries outside the heap."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
 
 
 def table(spark: SparkSession, run: StreamRun, name: str) -> DataFrame:
