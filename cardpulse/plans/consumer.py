@@ -13,6 +13,7 @@ from cardpulse.operators import outputs
 from cardpulse.plans.outputs import write_table
 from cardpulse.session import new_run_dir
 from cardpulse.sources import tables as T
+from cardpulse.streaming.tables import KeyedTable
 
 
 def decoded(spark: SparkSession, tables: str) -> DataFrame:
@@ -104,18 +105,10 @@ def alert_consumer_run(spark: SparkSession, tables: str) -> DataFrame:
     return run_consumer_job(spark, tables, new_run_dir(spark, "consumer"))
 
 
-def upsert_latest(spark: SparkSession, table: str | None, batch: DataFrame, target: str) -> str:
-    """Merge one batch of decoded alert records into the latest-alert table.
-
-    ``table`` is the folder of the current table version (None when empty);
-    the merged table is written to ``target`` and its folder returned. A
-    record replaces the stored one only if it is later in record order, so
-    applying a batch twice changes nothing.
-    """
-    incoming = outputs.latest_with_order(batch)
-    merged = incoming if table is None else spark.read.parquet(table).unionByName(incoming)
-    write_table(outputs.keep_latest(merged), target)
-    return target
+def latest_alert_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of latest alerts: a record replaces the stored one of its id
+    only if it is later in record order, so a batch can be applied again."""
+    return KeyedTable(spark, path, "alert_id", outputs.keep_latest)
 
 
 def alert_table_upsert(spark: SparkSession, tables: str, batch_seconds: int = 3600) -> DataFrame:
@@ -129,9 +122,8 @@ def alert_table_upsert(spark: SparkSession, tables: str, batch_seconds: int = 36
     write_table(alerts, staged)
     alerts = spark.read.parquet(staged)
     batch_ids = [r[0] for r in alerts.select("_batch").distinct().orderBy("_batch").collect()]
-    table = None
+    table = latest_alert_table(spark, f"{out}/table")
     for i, b in enumerate(batch_ids):
-        table = upsert_latest(spark, table, alerts.filter(F.col("_batch") == b), f"{out}/table/v{i:06d}")
-    if table is None:
-        return outputs.latest(alerts)
-    return outputs.strip_order(spark.read.parquet(table))
+        table.upsert(i, outputs.latest_with_order(alerts.filter(F.col("_batch") == b)))
+    rows = table.rows()
+    return outputs.latest(alerts) if rows is None else outputs.strip_order(rows)

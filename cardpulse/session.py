@@ -104,8 +104,9 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def store(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet and free the shuffle files of that job at once.
+def store(df: DataFrame, path: str, folders_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as Parquet, in folders by some columns if any are given, and
+    free the shuffle files of that job at once.
 
     The stored table replaces them. Spark would otherwise keep them until the
     JVM driver collects garbage, so that a chain of jobs holds the shuffles of
@@ -115,7 +116,7 @@ def store(df: DataFrame, path: str) -> None:
     before = spark.conf.get(FREE_SHUFFLES, None)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.partitionBy(*folders_by).parquet(path)
     finally:
         if before is None:
             spark.conf.unset(FREE_SHUFFLES)

@@ -13,6 +13,7 @@ from cardpulse.operators import landing as landing_ops
 from cardpulse.operators import outputs, rules, validation
 from cardpulse.operators import topics as topic_ops
 from cardpulse.plans import outputs as outputs_plans
+from cardpulse.plans.consumer import latest_alert_table
 from cardpulse.plans.monitor import BoundedRun, alerts
 from cardpulse.session import configure, new_run_dir
 from cardpulse.sources.tables import (
@@ -286,17 +287,14 @@ def stream_latest_alerts(spark: SparkSession, tables: str) -> DataFrame:
     stream: every micro-batch upserts its alert records by alert id and sets
     undecodable records aside."""
     run = monitor.StreamRun(new_run_dir(spark, "latest-alerts"))
-    table = VersionedTable(spark, run.path("latest"))
+    table = latest_alert_table(spark, run.path("latest"))
     quarantine = run.path("quarantine")
     source = output_stream(spark, table_path(tables, "output_log")).filter(F.col("topic") == ALERT_TOPIC)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         decoded = outputs.decode(batch.dropDuplicates(RECORD_ID))
         outputs.malformed(decoded).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        incoming = outputs.latest_with_order(outputs.alert_records(decoded))
-        previous = table.previous(batch_id)
-        merged = incoming if previous is None else previous.unionByName(incoming)
-        table.write(batch_id, outputs.keep_latest(merged))
+        table.upsert(batch_id, outputs.latest_with_order(outputs.alert_records(decoded)))
 
     query = (
         source.writeStream.foreachBatch(upsert)
@@ -305,7 +303,7 @@ def stream_latest_alerts(spark: SparkSession, tables: str) -> DataFrame:
         .start()
     )
     _drain(query)
-    current = table.current()
+    current = table.rows()
     if current is None:
         return spark.createDataFrame([], outputs.LATEST_SCHEMA)
     return outputs.strip_order(current)

@@ -8,6 +8,7 @@ read a table's folder while it grows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,13 @@ def file_system(spark: SparkSession, path: str):
 
 
 class BatchTable:
-    """Rows appended batch by batch; a batch that runs again adds nothing."""
+    """Rows appended batch by batch; a batch that runs again adds nothing.
+    Within a batch, rows may lie in folders by the columns ``parts``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parts: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.parts = parts
 
     def create(self) -> str:
         """Make the folder, so that a stream can watch it."""
@@ -40,7 +43,7 @@ class BatchTable:
         place, fs = file_system(self.spark, path)
         if not self.has(batch_id):
             unfinished = f"{self.path}/_{uuid.uuid4().hex}"
-            store(df, unfinished)
+            store(df, unfinished, self.parts)
             if not fs.rename(file_system(self.spark, unfinished)[0], place):
                 raise OSError(f"could not name {path}")
         return self.spark.read.parquet(path)
@@ -83,6 +86,68 @@ class BatchTable:
         return once.join(earlier.filter(F.col(time) >= F.lit(first)).select(*keys), keys, "left_anti")
 
 
+class KeyedTable:
+    """One row per key, in hash buckets: a batch rewrites only the buckets that
+    its keys fall into.
+
+    ``merge`` reduces rows with equal keys to one; it must give the same result
+    when rows are merged again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        merge: Callable[[DataFrame], DataFrame],
+        buckets: int = 64,
+    ):
+        self.stored = BatchTable(spark, path, ("bucket",))
+        self.key, self.merge, self.buckets = key, merge, buckets
+        self._written: set[str] = set()
+
+    def _versions(self, before: float = float("inf")) -> dict[int, list[str]]:
+        """Every bucket's folders by batches before one, oldest first."""
+        pattern, fs = file_system(self.stored.spark, f"{self.stored.path}/batch=*/bucket=*")
+        found: dict[int, list[tuple[int, str]]] = {}
+        for status in fs.globStatus(pattern) or ():
+            place = status.getPath()
+            batch, bucket = (int(p.getName().split("=")[1]) for p in (place.getParent(), place))
+            if batch < before:
+                found.setdefault(bucket, []).append((batch, place.toString()))
+        return {bucket: [path for _, path in sorted(paths)] for bucket, paths in found.items()}
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self.stored.spark.read.parquet(*paths)
+
+    def upsert(self, batch_id: int, rows: DataFrame) -> list[int]:
+        """Merge a batch's rows into the table; returns the buckets rewritten."""
+        number = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        touched = sorted(r[0] for r in rows.select(number).distinct().collect())  # at most all buckets
+        versions = self._versions(batch_id)
+        old = [versions[bucket][-1] for bucket in touched if bucket in versions]
+        merged = self.merge(self._read(old).unionByName(rows) if old else rows)
+        self.stored.write(batch_id, merged.withColumn("bucket", number))
+        self._written |= {f"batch={batch_id}/bucket={bucket}" for bucket in touched}
+        self._free(versions)
+        return touched
+
+    def _free(self, versions: dict[int, list[str]]) -> None:
+        """Delete what this process wrote and a finished batch has replaced."""
+        for paths in versions.values():
+            for path in paths[:-1]:
+                name = "/".join(path.split("/")[-2:])
+                if name in self._written:
+                    place, fs = file_system(self.stored.spark, path)
+                    fs.delete(place, True)
+                    self._written.discard(name)
+
+    def rows(self) -> DataFrame | None:
+        """The table as it stands; None before its first row."""
+        newest = [paths[-1] for paths in self._versions().values()]
+        return self._read(newest) if newest else None
+
+
 class VersionedTable:
     """A table kept as versions, one per micro-batch: batch N writes version N
     from the newest earlier one, so a batch that runs again writes the same."""

@@ -5,10 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from helpers import BASE
 
 from cardpulse.operators import outputs, topics
+from cardpulse.plans import consumer
+from cardpulse.streaming import jobs
 
 OUT_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
@@ -126,3 +129,32 @@ def test_revision_stats_match_direct_check(spark):
             grew &= all(a <= b for a, b in zip(vals, vals[1:]))
         truth[aid] = (len(seq), grew)
     assert got == truth
+
+
+def test_upsert_rewrites_only_the_buckets_of_its_alerts(spark, scratch_dir):
+    table = consumer.latest_alert_table(spark, f"{scratch_dir}/latest")
+
+    def batch(rows):
+        fields = "alert_id string, transaction_count long, _order struct<at: long>"
+        return spark.createDataFrame([(i, n, (at,)) for i, n, at in rows], fields)
+
+    state = lambda: {r["alert_id"]: r["transaction_count"] for r in table.rows().collect()}
+    assert table.rows() is None
+    assert len(table.upsert(0, batch([(f"a{i}", i, 0) for i in range(500)]))) == 64
+    assert len(table.upsert(1, batch([("a1", 100, 2), ("new", 7, 2)]))) <= 2
+    wanted = {f"a{i}": i for i in range(500)} | {"a1": 100, "new": 7}
+    assert state() == wanted
+    # A late record, and a batch that runs again, change nothing.
+    table.upsert(2, batch([("a1", 50, 1)]))
+    table.upsert(2, batch([("a1", 50, 1)]))
+    assert state() == wanted
+    folders = {p for p in os.listdir(f"{scratch_dir}/latest") if p.startswith("batch=")}
+    assert folders == {"batch=0", "batch=1", "batch=2"}
+
+
+def test_stream_and_batch_upserts_give_the_latest_alerts(spark, tables_root):
+    tables = os.path.join(tables_root, "sf0.001")
+    wanted = consumer.latest_alerts(spark, tables)
+    for job in (consumer.alert_table_upsert, jobs.stream_latest_alerts):
+        got = job(spark, tables).select(*wanted.columns)
+        assert got.exceptAll(wanted).isEmpty() and wanted.exceptAll(got).isEmpty()
