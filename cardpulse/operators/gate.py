@@ -306,13 +306,13 @@ def replay(
     )
 
 
-def card_clock(
+def judge(
     valid: DataFrame,
     policy: Policy = DEFAULT_POLICY,
     live: bool = False,
     seed: DataFrame | None = None,
 ) -> DataFrame:
-    """Clock, lag and verdict of every valid row (one row per input row).
+    """``valid`` with clock, lag and verdict of every row.
 
     ``seed`` (card, clock, last_t in epoch seconds) holds the clocks that
     earlier rows left and the event time of each card's last one.
@@ -321,7 +321,7 @@ def card_clock(
     card when a row arrives later than the previous row's event time plus
     ``policy.card_ttl_seconds``.
     """
-    rows = with_slices(valid, policy).select(*FOLDED)
+    rows = with_slices(valid, policy)
     summaries = summarise(rows, policy, live)
     if seed is not None:
         summaries = summaries.unionByName(seed_summaries(seed))
@@ -336,10 +336,24 @@ def card_clock(
     return replay(rows, entering, policy, live)
 
 
-def too_late_events(clocked: DataFrame, valid: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+VERDICT_COLUMNS = ["partition", "offset", "card", "clock_ts", "lag_seconds", "too_late"]
+
+
+def card_clock(
+    valid: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    live: bool = False,
+    seed: DataFrame | None = None,
+) -> DataFrame:
+    """Clock, lag and verdict of every valid row, without its other columns;
+    see :func:`judge`."""
+    needed = valid.select("partition", "offset", "card", "arrival_ts", "event_ts")
+    return judge(needed, policy, live, seed).select(*VERDICT_COLUMNS)
+
+
+def too_late_events(judged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Rows rejected by the gate, with the exact reason text."""
-    late = clocked.filter("too_late").select("partition", "offset", "card", "lag_seconds")
-    return late.join(valid.select("partition", "offset", "event_id"), ["partition", "offset"]).select(
+    return judged.filter("too_late").select(
         "partition",
         "offset",
         "card",
@@ -351,22 +365,19 @@ def too_late_events(clocked: DataFrame, valid: DataFrame, policy: Policy = DEFAU
     )
 
 
-def clock_snapshot(clocked: DataFrame, valid: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def clock_snapshot(judged: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Final gate state per card: clock and expiry after its last-arrived row.
 
     Seeds a live stream that continues from a bounded backfill. A plain
     aggregate with map-side partial results, so a hot card costs nothing
     extra.
     """
-    rows = clocked.join(
-        valid.select("partition", "offset", "arrival_ts", "event_ts"), ["partition", "offset"]
-    )
     last = F.max_by(
         F.struct("clock_ts", "event_ts"),
         F.struct("arrival_ts", "partition", "offset"),
     )
     return (
-        rows.groupBy(F.col("card"))
+        judged.groupBy("card")
         .agg(
             last.alias("last"),
             F.count(F.lit(1)).alias("valid_rows"),

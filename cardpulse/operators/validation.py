@@ -158,8 +158,8 @@ TYPED_COLUMNS = [c for c in VALID_COLUMNS if c != "raw"]
 
 
 def typed_verdicts(classified: DataFrame) -> DataFrame:
-    """Position, arrival time, verdict and (for valid records) the typed
-    payment fields; no body. One row per classified record."""
+    """Position, arrival time and verdict of every classified record, with the
+    typed payment fields of valid records and the body text of invalid ones."""
     body = F.col("body")
     ok = F.col("reason_code").isNull()
 
@@ -182,6 +182,7 @@ def typed_verdicts(classified: DataFrame) -> DataFrame:
         s("channel").alias("channel"),
         s("status").alias("status"),
         "event_ts",
+        F.when(~ok, utf8_lossy_or_empty(F.col("value"))).alias("raw"),
     )
 
 

@@ -43,7 +43,7 @@ class LandingRun(BoundedRun):
             F.lit(0).alias("partition"), F.col("arrival_seq").alias("offset"), F.to_json(F.struct(*cols)).alias("raw")
         )
 
-    def with_raw(self, df: DataFrame, lossy: bool = False) -> DataFrame:
+    def with_raw(self, df: DataFrame, few: bool = False) -> DataFrame:
         return df.join(self.bodies, ["partition", "offset"])
 
     @cached_property

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardpulse.functions import formats
-from cardpulse.functions.text import utf8_lossy, utf8_lossy_or_empty
+from cardpulse.functions.text import utf8_lossy
 from cardpulse.operators import dedup, gate, rules, validation, windows
 from cardpulse.policy import DEFAULT_POLICY, Policy
 from cardpulse.session import materialize
@@ -28,6 +28,9 @@ from cardpulse.sources import tables as T
 
 POSITION = ["partition", "offset"]
 
+# Positions that may be sent to every executor: 2 million take about 50 MB.
+MOST_SENT = 2_000_000
+
 PROCESSED_COLUMNS = [
     "event_id",
     "partition",
@@ -60,20 +63,26 @@ class BoundedRun:
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        """Every distinct record's verdict and typed fields, without the body.
+        """Every distinct record's verdict and typed fields; the few invalid
+        ones keep their body text.
 
         Parsing and checking bodies is the costliest step per record, so it
         runs once; every later stage reads this narrow table, and the body
-        text is joined back by position only where an output carries it.
+        text of valid records is joined back by position only where an output
+        carries it.
         """
         checked = validation.typed_verdicts(validation.classify(T.spread(self.records)))
         return materialize(checked.dropDuplicates(T.RECORD_ID), "verdicts")
 
-    def with_raw(self, df: DataFrame, lossy: bool = False) -> DataFrame:
-        """``df`` (keyed by position) with the record's body text as ``raw``."""
-        text = utf8_lossy_or_empty(F.col("value")) if lossy else F.col("value").cast("string")
-        bodies = self.records.select(*POSITION, text.alias("raw")).dropDuplicates(POSITION)
-        return df.join(bodies, POSITION)
+    def with_raw(self, df: DataFrame, few: bool = False) -> DataFrame:
+        """``df`` (keyed by position) with the record's body text as ``raw``.
+        ``few`` says that its positions were counted and fit a broadcast."""
+        text = F.col("value").cast("string")
+        bodies = self.records.select(*POSITION, text.alias("raw"))
+        if few:
+            # Few rows go to the scan, so that no body of another record moves.
+            bodies = bodies.join(F.broadcast(df.select(*POSITION)), POSITION, "left_semi")
+        return df.join(bodies.dropDuplicates(POSITION), POSITION)
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -82,23 +91,26 @@ class BoundedRun:
 
     @cached_property
     def invalid(self) -> DataFrame:
-        rejected = self.verdicts.filter(F.col("reason_code").isNotNull()).select(*POSITION, "reason_code")
-        return self.with_raw(rejected, lossy=True).select(*POSITION, "raw", "reason_code")
+        return self.verdicts.filter(F.col("reason_code").isNotNull()).select(*POSITION, "raw", "reason_code")
+
+    @cached_property
+    def judged(self) -> DataFrame:
+        """Valid payments with the gate's verdict, computed once: most later
+        stages start from them."""
+        return materialize(gate.judge(self.valid, self.policy), "gate")
 
     @cached_property
     def clocked(self) -> DataFrame:
-        # Narrow (position, card, clock, verdict) and used by most later
-        # stages, so it is computed once.
-        return materialize(gate.card_clock(self.valid, self.policy), "gate")
+        """Position, card, clock and verdict of every valid payment."""
+        return self.judged.select(*gate.VERDICT_COLUMNS)
 
     @cached_property
     def too_late(self) -> DataFrame:
-        return gate.too_late_events(self.clocked, self.valid, self.policy)
+        return gate.too_late_events(self.judged, self.policy)
 
     @cached_property
     def accepted(self) -> DataFrame:
-        on_time = self.clocked.filter(~F.col("too_late")).select(*POSITION)
-        return self.valid.join(on_time, POSITION, "left_semi")
+        return self.judged.filter(~F.col("too_late")).drop("clock_ts", "lag_seconds", "too_late")
 
     @cached_property
     def firsts(self) -> DataFrame:
@@ -123,7 +135,8 @@ class BoundedRun:
         invalid = self.invalid.select(
             *POSITION, "reason_code", F.lit(None).cast("long").alias("lag_seconds"), "raw"
         )
-        late = self.with_raw(self.too_late.select(*POSITION, "lag_seconds")).select(
+        late = self.too_late.select(*POSITION, "lag_seconds")
+        late = self.with_raw(late, few=late.count() <= MOST_SENT).select(
             *POSITION,
             F.lit(formats.TOO_LATE).alias("reason_code"),
             "lag_seconds",
@@ -226,7 +239,7 @@ def too_late_events(spark: SparkSession, tables: str) -> DataFrame:
 def card_clock_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Final gate state per card, to seed a live stream after a backfill."""
     run = bounded_run(spark, tables)
-    return gate.clock_snapshot(run.clocked, run.valid, run.policy)
+    return gate.clock_snapshot(run.judged, run.policy)
 
 
 def dedup_first_arrival(spark: SparkSession, tables: str) -> DataFrame:

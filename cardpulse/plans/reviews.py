@@ -105,8 +105,7 @@ def late_payment_recovery(spark: SparkSession, tables: str) -> DataFrame:
     """Alerts that the lateness limit hid or understated: payments rejected as
     too late join their windows, one per event id that was never processed."""
     run = bounded_run(spark, tables)
-    late = run.valid.join(run.clocked.filter("too_late").select("partition", "offset"), ["partition", "offset"], "left_semi")
-    lost = late.join(run.firsts.select("event_id"), "event_id", "left_anti")
+    lost = run.judged.filter("too_late").join(run.firsts.select("event_id"), "event_id", "left_anti")
     row = F.struct("card", "event_ts", "arrival_ts", "amount", "country", "merchant_id")
     first = lost.groupBy("event_id").agg(F.min_by(row, F.struct("arrival_ts", "partition", "offset")).alias("row"))
     return recovered_alerts(run.processed, first.select("row.*"), run.policy)

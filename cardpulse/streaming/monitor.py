@@ -167,7 +167,7 @@ def hand_over(backfill: BoundedRun, at: datetime) -> Handover:
     """The state that a backfill of all records before ``at`` leaves. Only what
     records from then on can still find is kept."""
     policy, at = backfill.policy, F.lit(at)
-    clocks = gate.clock_snapshot(backfill.clocked, backfill.valid, policy).filter(F.col("expires_at") >= at)
+    clocks = gate.clock_snapshot(backfill.judged, policy).filter(F.col("expires_at") >= at)
     limit = F.unix_micros("event_ts") + policy.dedup_horizon_seconds * 1_000_000
     ids = backfill.processed.select("event_id", limit.alias("limit_us")).filter(F.col("limit_us") >= F.unix_micros(at))
     closed = F.col("window_end") + F.make_interval(secs=F.lit(policy.allowed_lateness_seconds)) <= at

@@ -129,7 +129,7 @@ def test_empty_log(spark, log, scratch_dir):
 def test_continues_from_backfill_clocks(spark, tables, log, scratch_dir):
     middle = log.agg(F.expr("percentile_approx(timestamp, 0.5)")).first()[0]
     backfill = BoundedRun(log.filter(F.col("timestamp") <= middle))
-    seed = monitor.gate_seed(gate.clock_snapshot(backfill.clocked, backfill.valid))
+    seed = monitor.gate_seed(gate.clock_snapshot(backfill.judged))
     log.filter(F.col("timestamp") > middle).write.parquet(f"{scratch_dir}/later")
     run = monitor.StreamRun(f"{scratch_dir}/run")
     monitor.run_stream_job(spark, log_stream(spark, f"{scratch_dir}/later"), run, seed=monitor.Handover(seed))
