@@ -281,12 +281,10 @@ def _one_of_each_set(
     drawn = materialize(_sketches(texts, words_each, percent).drop("bands"), "unnamed-sketches")
     chosen = drawn.join(free, ["set_a", "set_b", "n"]).groupBy("set_a", "set_b", "n").agg(F.min("id").alias("own"))
     wordless = drawn.filter("n = 0").select(F.col("id").alias("own"))
-    same = text == F.col("own")
-    one = unnamed.join(chosen.select("own"), same, "left_semi").dropDuplicates([text_column])
-    return (
-        one.unionByName(unnamed.join(wordless, same, "left_semi"))
-        .unionByName(unnamed.filter(text.isNull()))
-    )
+    whole = unnamed.select(F.struct(*unnamed.columns).alias("row"))
+    among = lambda texts: whole.join(texts.select("own"), F.col("row")[text_column] == F.col("own"), "left_semi").select("row.*")
+    one = among(chosen).dropDuplicates([text_column])
+    return one.unionByName(among(wordless)).unionByName(unnamed.filter(text.isNull()))
 
 
 def keep_one_each(
@@ -319,10 +317,11 @@ def keep_one_each(
         .filter("rows > 1 or not kept"),
         "repeated-documents",
     )
-    named = docs.filter(F.col(id_column).isNotNull())
-    rows = named.join(_sent_if_small(marked, "judged"), F.col(id_column) == F.col("judged"), "left")
-    once = rows.filter("judged is null").select(*[named[c] for c in docs.columns])
-    repeated = rows.filter("kept").select(*[named[c] for c in docs.columns])
+    # As one column, so that no name of the documents meets one of the verdicts.
+    named = docs.filter(F.col(id_column).isNotNull()).select(F.struct(*docs.columns).alias("row"))
+    rows = named.join(_sent_if_small(marked, "judged"), F.col("row")[id_column] == F.col("judged"), "left")
+    once = rows.filter("judged is null").select("row.*")
+    repeated = rows.filter("kept").select("row.*")
     found = once.unionByName(repeated.dropDuplicates([id_column, text_column]))
     without = judged.filter("judged is null")
     if without.isEmpty():
