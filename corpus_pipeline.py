@@ -20,7 +20,10 @@ def good_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the quality network takes for bad text."""
     configure(spark)
     net = quality.train(docs, spark.read.parquet(table_path(tables, "labels")))
-    return quality.score(docs, net).filter("score >= 0.5").select(*docs.columns)
+    # A column of the documents named like the network's score keeps its values.
+    own = "own " + max(docs.columns, key=len)
+    scored = quality.score(docs.withColumnRenamed("score", own), net).filter("score >= 0.5")
+    return scored.drop("score").withColumnRenamed(own, "score").select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
