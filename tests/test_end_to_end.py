@@ -17,10 +17,14 @@ def _fmt(seconds: int) -> str:
     return dt.datetime.fromtimestamp(seconds, dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
 
-def _python_run(tables: str):
+def _python_run(tables: str, seconds: int | None = None):
+    """Alerts and counters of the whole log, or of its first ``seconds``."""
     import pyarrow.parquet as pq
 
     log = pq.read_table(f"{tables}/payment_log.parquet").to_pylist()
+    if seconds is not None:
+        end = min(r["timestamp"] for r in log) + dt.timedelta(seconds=seconds)
+        log = [r for r in log if r["timestamp"] < end]
     seen = {}
     for r in log:
         seen[(r["topic"], r["partition"], r["offset"])] = r
@@ -101,6 +105,31 @@ def test_alerts_match_plain_reading(spark, case):
     assert got == expected
 
 
+def test_time_slice_reads_only_its_records(spark, case):
+    tables, (whole, _) = case
+    expected, _ = _python_run(tables, seconds=4 * 3600)
+    got = {
+        (r["alert_id"], r["transaction_count"], r["amount_sum"], tuple(r["countries"]), r["merchant_count"])
+        for r in outputs.bounded_time_slice(spark, tables, read_seconds=4 * 3600).collect()
+    }
+    assert got == expected and 0 < len(got) < len(whole)
+
+
+def test_totals_per_rule_and_windows_with_several_rules(spark, case):
+    tables, (alerts, _) = case
+    cards, windows = {}, {}
+    for alert_id, count, amount, *_ in alerts:
+        card, start, _, rule = alert_id.split("|")
+        cards.setdefault(rule, []).append(card)
+        windows.setdefault((card, start, count, amount), []).append(rule)
+    got = {r["alert_type"]: (r["alerts"], r["cards"]) for r in monitor.alert_type_totals(spark, tables).collect()}
+    assert got == {rule: (len(found), len(set(found))) for rule, found in cards.items()}
+    got = monitor.multi_rule_windows(spark, tables).collect()
+    found = {(r["card"], r["window_start"], r["transaction_count"], r["amount_sum"]): r["alert_types"] for r in got}
+    assert found == {w: sorted(rules) for w, rules in windows.items() if len(rules) > 1}
+    assert all(r["rules"] == len(r["alert_types"]) for r in got)
+
+
 def test_counters_match_plain_reading(spark, case):
     tables, (_, expected) = case
     row = monitor.run_counters(spark, tables).collect()[0].asDict()
