@@ -81,6 +81,7 @@ STORED = {
     REJECTED_TOPIC: outputs.RECORD_SCHEMA,
     ALERT_TOPIC: outputs.RECORD_SCHEMA,
 }
+PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # Number of the batch that holds what a backfill left.
 BEFORE_ALL = -1
@@ -414,19 +415,24 @@ def run_stream_job(
     ]
     if run.instant:
         stages.append(("instant", remembered(state.rule_crossings, "window_seconds"), job.raise_at_once))
-    with rocksdb(spark):
+    with state_settings(spark):
         return started + [start(stream.writeStream.foreachBatch(work), name) for name, stream, work in stages]
 
 
 @contextmanager
-def rocksdb(spark: SparkSession) -> Iterator[None]:
-    """Start queries with the state store that keeps entries outside the heap."""
-    before = spark.conf.get(STATE_STORE, None)
+def state_settings(spark: SparkSession) -> Iterator[None]:
+    """Start queries with the state store that keeps entries outside the heap,
+    and with no more parts of it than cores: each costs a Python process per
+    batch. A query that has begun keeps its number."""
+    parts = min(int(spark.conf.get(PARTITIONS)), max(2, spark.sparkContext.defaultParallelism))
+    before = {key: spark.conf.get(key, None) for key in (STATE_STORE, PARTITIONS)}
     spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set(PARTITIONS, parts)
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def table(spark: SparkSession, run: StreamRun, name: str) -> DataFrame:
