@@ -19,70 +19,84 @@ from cardpulse.llm.sketches import text_slices
 
 STEP = 16
 FILTERS = 32
-LAGS = 31
-# The fitting sample: documents per label, and the longest text taken into it.
+# Documents per label in the fitting sample; their whole texts are learned from.
 SAMPLE_PER_LABEL = 1500
-SAMPLE_CHARS = 100_000
-_EACH = np.uint64(0x0101010101010101)
+STEPS = 1000
+# Bytes of text whose chunks are in memory at a time.
+PART = 1 << 19
 
 
 @dataclass
 class Network:
-    """Weights: two halves of each filter, its weight for repetition, biases."""
+    """Weights: each filter over a chunk's bits and over its echoes, biases,
+    and the logistic layer."""
 
     halves: np.ndarray  # (2, 8 * STEP, FILTERS)
-    repeats: np.ndarray
+    echoes: np.ndarray  # (2 * STEP - 1, FILTERS)
     bias: np.ndarray
     out: np.ndarray
     base: float
 
 
-@dataclass
-class Blocks:
-    """Documents as blocks of ``STEP`` bytes, each document begun afresh."""
-
-    bits: np.ndarray  # (blocks, 8 * STEP)
-    repeated: np.ndarray
-    first: np.ndarray
-
-    def take(self, documents: np.ndarray) -> "Blocks":
-        ends = np.append(self.first, len(self.bits))
-        sizes = ends[documents + 1] - ends[documents]
-        rows = np.concatenate([np.arange(ends[d], ends[d + 1]) for d in documents])
-        return Blocks(self.bits[rows], self.repeated[rows], np.cumsum(sizes) - sizes)
+def _parts(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into parts of up to ``PART`` bytes: document, start and end of
+    each. A part shares a block with the next, so every chunk is in one part."""
+    size = np.diff(bounds)
+    count = np.maximum(1, -(-(size - STEP) // PART))
+    doc = np.repeat(np.arange(len(size)), count)
+    start = bounds[doc] + PART * (np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count))
+    return doc, start, np.minimum(start + PART + STEP, bounds[doc + 1])
 
 
-def blocks(data: np.ndarray, bounds: np.ndarray) -> Blocks:
-    """Cut texts into blocks; the last of each is filled up with zero bytes.
+def _echoes(chunks: np.ndarray) -> np.ndarray:
+    """For each distance, how many of a chunk's bytes return after it.
 
-    ``repeated`` is the largest share of a chunk's bytes that return at one
-    distance of up to ``LAGS`` bytes, which finds words said over and over.
+    ``chunks`` has a column per chunk. Bits alone tell a filter which bytes
+    there are, not that they are said over and over.
     """
-    size = np.diff(bounds)
-    count = np.maximum(2, -(-size // STEP))
+    found = np.empty((2 * STEP - 1, chunks.shape[1]), np.float32)
+    solid = chunks != 0
+    for lag in range(1, 2 * STEP):
+        same = (chunks[lag:] == chunks[:-lag]) & solid[lag:]
+        found[lag - 1] = same.sum(axis=0, dtype=np.uint8)
+    return found.T / STEP
+
+
+def _answers(net: Network, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's answer to the chunk that begins at each block of some
+    parts, and the first block of each part. Bytes past an end count as zero."""
+    count = np.maximum(2, -(-(end - start) // STEP))
     first = np.cumsum(count) - count
-    padded = np.zeros(int(count.sum()) * STEP, np.uint8)
-    padded[np.arange(len(data)) + np.repeat(first * STEP - bounds[:-1], size)] = data
-    most = np.zeros(len(padded) // STEP, np.uint8)
-    same = np.zeros(len(padded), bool)
-    for lag in range(1, LAGS + 1):
-        same[lag:] = (padded[lag:] == padded[:-lag]) & (padded[lag:] != 0)
-        per_word = (same.view(np.uint64) * _EACH) >> np.uint64(56)
-        per_block = (per_word[::2] + per_word[1::2]).astype(np.uint8)
-        per_block[:-1] += per_block[1:]
-        np.maximum(most, per_block, out=most)
-    bits = np.unpackbits(padded.reshape(-1, STEP), axis=1)
-    return Blocks(bits, most.astype(np.float32) / (2 * STEP), first)
-
-
-def _answers(net: Network, part: Blocks) -> np.ndarray:
-    """Each filter's answer to the chunk that begins at each block."""
-    bits = part.bits.astype(np.float32)
-    answers = bits @ net.halves[0] + part.repeated[:, None] * net.repeats + net.bias
+    padded = np.zeros((int(count.sum()), STEP), np.uint8)
+    flat = padded.reshape(-1)
+    for at, a, b in zip((first * STEP).tolist(), start.tolist(), end.tolist()):
+        flat[at : at + b - a] = data[a:b]
+    bits = np.unpackbits(padded, axis=1).astype(np.float32)
+    answers = bits @ net.halves[0] + net.bias
     answers[:-1] += (bits @ net.halves[1])[1:]
-    # The last block of a document has no other to form a chunk with.
-    answers[np.append(part.first[1:], len(bits)) - 1] = -np.inf
-    return answers
+    turned = np.ascontiguousarray(padded.T)
+    answers[:-1] += _echoes(np.concatenate([turned[:, :-1], turned[:, 1:]])) @ net.echoes
+    # The last block of a part has no other to form a chunk with.
+    answers[np.append(first[1:], len(bits)) - 1] = -np.inf
+    return answers, first
+
+
+def strongest(net: Network, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's strongest answer in each text, and the byte where its chunk begins."""
+    best = np.full((len(bounds) - 1, FILTERS), -np.inf, np.float32)
+    where = np.zeros(best.shape, np.int64)
+    doc, start, end = _parts(bounds)
+    group = np.cumsum(end - start + 2 * STEP) // PART
+    for rows in np.split(np.arange(len(doc)), np.flatnonzero(np.diff(group)) + 1):
+        answers, first = _answers(net, data, start[rows], end[rows])
+        stops = [*first[1:].tolist(), len(answers)]
+        for row, a, b in zip(rows.tolist(), first.tolist(), stops):
+            top = answers[a:b].argmax(axis=0)
+            value = answers[a + top, np.arange(FILTERS)]
+            better = value > best[doc[row]]
+            best[doc[row], better] = value[better]
+            where[doc[row], better] = start[row] + STEP * top[better]
+    return best, where
 
 
 def _probability(net: Network, pooled: np.ndarray) -> np.ndarray:
@@ -92,41 +106,48 @@ def _probability(net: Network, pooled: np.ndarray) -> np.ndarray:
 
 def scores(net: Network, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Probability of good quality of each text."""
-    part = blocks(data, bounds)
-    return _probability(net, np.maximum.reduceat(_answers(net, part), part.first))
+    return _probability(net, strongest(net, data, bounds)[0])
 
 
-def fit(part: Blocks, good: np.ndarray, steps: int = 720, batch: int = 50, rate: float = 0.01) -> Network:
-    """Train on labelled documents (``good`` is 0 or 1) by Adam steps on the
-    log loss. Only the chunk that gave a filter's strongest answer learns."""
+def _chunks(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The chunks that begin at some bytes of each text, which ends at ``end``."""
+    place = begin[..., None] + np.arange(2 * STEP)
+    inside = place < end[:, None, None]
+    return np.where(inside, data[np.where(inside, place, 0)], 0).astype(np.uint8)
+
+
+def fit(
+    data: np.ndarray, bounds: np.ndarray, good: np.ndarray, steps: int = STEPS, batch: int = 50, rate: float = 0.01
+) -> Network:
+    """Train on labelled texts (``good`` is 0 or 1) by Adam steps on the log
+    loss. Only the chunk that gave a filter's strongest answer learns."""
     draw = np.random.default_rng(1)
     net = Network(
         draw.normal(0, 0.05, (2, 8 * STEP, FILTERS)).astype(np.float32),
-        draw.normal(0, 1, FILTERS).astype(np.float32),
+        np.zeros((2 * STEP - 1, FILTERS), np.float32),
         np.zeros(FILTERS, np.float32),
         draw.normal(0, 0.3, FILTERS),
         0.0,
     )
-    names = ["halves", "repeats", "bias", "out", "base"]
+    names = ["halves", "echoes", "bias", "out", "base"]
     mean = {n: np.zeros_like(getattr(net, n)) for n in names}
     spread = {n: np.zeros_like(getattr(net, n)) for n in names}
-    step, filters = 0, np.arange(FILTERS)
+    step = 0
     while step < steps:
         order = draw.permutation(len(good))
         for a in range(0, len(good), batch):
             chosen = order[a : a + batch]
-            docs = part.take(chosen)
-            answers = _answers(net, docs)
-            ends = np.append(docs.first, len(answers))
-            top = np.stack([s + answers[s:e].argmax(axis=0) for s, e in zip(ends, ends[1:])])
-            pooled = answers[top, filters]
+            part = np.concatenate([data[bounds[d] : bounds[d + 1]] for d in chosen] + [np.zeros(1, np.uint8)])
+            ends = np.cumsum(np.append(0, bounds[chosen + 1] - bounds[chosen]))
+            pooled, begin = strongest(net, part, ends)
             error = (_probability(net, pooled) - good[chosen]) / len(chosen)
             back = (error[:, None] * net.out * (pooled > 0)).astype(np.float32)
+            chunks = _chunks(part, begin, ends[1:])
+            bits = np.unpackbits(chunks.reshape(*begin.shape, 2, STEP), axis=-1).astype(np.float32)
+            echoes = _echoes(chunks.reshape(-1, 2 * STEP).T).reshape(*begin.shape, -1)
             slope = {
-                "halves": np.stack(
-                    [np.einsum("df,dfb->bf", back, docs.bits[top + k].astype(np.float32)) for k in (0, 1)]
-                ),
-                "repeats": (back * docs.repeated[top]).sum(axis=0),
+                "halves": np.einsum("df,dfkb->kbf", back, bits),
+                "echoes": np.einsum("df,dfl->lf", back, echoes),
                 "bias": back.sum(axis=0),
                 "out": error @ np.maximum(pooled, 0),
                 "base": error.sum(),
@@ -144,8 +165,8 @@ def fit(part: Blocks, good: np.ndarray, steps: int = 720, batch: int = 50, rate:
 def constant(probability: float) -> Network:
     """A network that gives every text the same score."""
     odds = np.log(max(probability, 1e-9) / max(1 - probability, 1e-9))
-    none = np.zeros(FILTERS, np.float32)
-    return Network(np.zeros((2, 8 * STEP, FILTERS), np.float32), none, none, none.astype(float), odds)
+    halves, echoes = np.zeros((2, 8 * STEP, FILTERS), np.float32), np.zeros((2 * STEP - 1, FILTERS), np.float32)
+    return Network(halves, echoes, np.zeros(FILTERS, np.float32), np.zeros(FILTERS), odds)
 
 
 def held_out(id_column: Column) -> Column:
@@ -160,11 +181,13 @@ def train(
     text_column: str = "text",
     label_column: str = "quality",
     per_label: int = SAMPLE_PER_LABEL,
+    steps: int = STEPS,
 ) -> Network:
     """Fit the network on at most ``per_label`` documents of each label.
 
     The sample is drawn by a hash of the id among labelled documents that are
-    not held out, whatever the size of the corpus. Labels other than 0 and 1
+    not held out, whatever the size of the corpus, and learned from as whole
+    texts, 50 in each of ``steps``; null texts teach nothing. Labels other than 0 and 1
     are ignored; if one of the two is missing, all texts score alike.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("good")).filter(
@@ -176,7 +199,7 @@ def train(
     )
     rows = (
         docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-        .filter(F.length("text") <= SAMPLE_CHARS)
+        .filter(F.col("text").isNotNull())
         .join(F.broadcast(chosen), "id")  # at most twice per_label ids
         .orderBy("id", "good", F.xxhash64("text"))
         .limit(2 * per_label)
@@ -185,16 +208,9 @@ def train(
     good = rows.column("good").to_numpy().astype(float)
     if not 0 < good.sum() < len(good):
         return constant(good.mean() if len(good) else 0.5)
-    texts = [blocks(data, bounds) for _, _, data, bounds in text_slices(rows.column("text").combine_chunks())]
-    starts = np.cumsum([0] + [len(t.bits) for t in texts])
-    return fit(
-        Blocks(
-            np.concatenate([t.bits for t in texts]),
-            np.concatenate([t.repeated for t in texts]),
-            np.concatenate([t.first + s for t, s in zip(texts, starts)]),
-        ),
-        good,
-    )
+    texts = [r.as_py().encode() for r in rows.column("text")]
+    bounds = np.cumsum([0] + [len(t) for t in texts])
+    return fit(np.frombuffer(b"".join(texts), np.uint8), bounds, good, steps)
 
 
 def score(

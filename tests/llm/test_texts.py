@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -89,6 +90,47 @@ def test_quality_on_held_out_documents(spark, odd_docs):
     assert odd.filter("score between 0 and 1").count() == odd_docs.count()
 
 
+def plain_answers(net, text):
+    """Every filter's strongest answer, chunk by chunk."""
+    found = []
+    for a in range(0, max(len(text) - 16, 1), 16):
+        chunk = np.frombuffer(text[a : a + 32].ljust(32, b"\0"), np.uint8)
+        bits = np.unpackbits(chunk)
+        again = [sum(x == y != 0 for x, y in zip(chunk, chunk[lag:])) / 16 for lag in range(1, 32)]
+        found.append(bits @ np.concatenate(net.halves) + again @ net.echoes + net.bias)
+    return np.max(found, axis=0)
+
+
+def test_filters_cover_whole_texts(monkeypatch):
+    rng = np.random.default_rng(3)
+    shapes = [(2, 128, quality.FILTERS), (31, quality.FILTERS), quality.FILTERS, quality.FILTERS]
+    net = quality.Network(*(rng.normal(size=shape) for shape in shapes), 0.1)
+    texts = [b"", b"x", b"word " * 90, *(rng.bytes(n) for n in (15, 16, 17, 32, 33, 48, 64, 80, 81, 1000))]
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0] + [len(t) for t in texts])
+    for part in (32, 64, 1 << 19):  # texts longer than a part are read in several
+        monkeypatch.setattr(quality, "PART", part)
+        best, _ = quality.strongest(net, data, bounds)
+        assert np.allclose(best, [plain_answers(net, t) for t in texts], atol=1e-3)
+
+
+def test_long_texts_take_little_memory():
+    net = quality.constant(0.5)
+    text = np.frombuffer(b"the same long line of words " * 1_000_000, np.uint8)
+    tracemalloc.start()
+    quality.scores(net, text, np.array([0, len(text)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000_000
+
+
+def test_long_labelled_texts_are_learned_from(spark):
+    lines = {1: "calm river and green harbour lamp ", 0: "@@## 9$9$ !!%% "}
+    rows = [(i, lines[i % 2] * 8000, i % 2) for i in range(6)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    net = quality.train(frame, frame.drop("text"), steps=50)
+    assert all((r["score"] >= 0.5) == r["quality"] for r in quality.score(frame, net).collect())
+
+
 def test_quality_without_labels(spark, odd_docs):
     none = spark.createDataFrame([], "doc_id long, quality int")
     scores = {r["score"] for r in quality.score(odd_docs, quality.train(odd_docs, none)).collect()}
