@@ -19,20 +19,21 @@ from cardpulse.llm.sketches import text_slices
 
 STEP = 16
 FILTERS = 32
+LAGS = 20
 # Documents per label in the fitting sample; their whole texts are learned from.
 SAMPLE_PER_LABEL = 1500
-STEPS = 1000
+STEPS = 720
 # Bytes of text whose chunks are in memory at a time.
-PART = 1 << 19
+PART = 1 << 16
 
 
 @dataclass
 class Network:
-    """Weights: each filter over a chunk's bits and over its echoes, biases,
-    and the logistic layer."""
+    """Weights: each filter's for a chunk's bits and for repetition in it,
+    biases, and the logistic layer."""
 
     halves: np.ndarray  # (2, 8 * STEP, FILTERS)
-    echoes: np.ndarray  # (2 * STEP - 1, FILTERS)
+    repeats: np.ndarray
     bias: np.ndarray
     out: np.ndarray
     base: float
@@ -48,18 +49,16 @@ def _parts(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc, start, np.minimum(start + PART + STEP, bounds[doc + 1])
 
 
-def _echoes(chunks: np.ndarray) -> np.ndarray:
-    """For each distance, how many of a chunk's bytes return after it.
-
-    ``chunks`` has a column per chunk. Bits alone tell a filter which bytes
-    there are, not that they are said over and over.
-    """
-    found = np.empty((2 * STEP - 1, chunks.shape[1]), np.float32)
+def _repeated(chunks: np.ndarray) -> np.ndarray:
+    """The largest share of a chunk's bytes that return at one distance of up
+    to ``LAGS`` bytes, which finds words said over and over. ``chunks`` has a
+    column per chunk, and nothing outside a chunk counts."""
+    most = np.zeros(chunks.shape[1], np.float32)
     solid = chunks != 0
-    for lag in range(1, 2 * STEP):
+    for lag in range(1, LAGS + 1):
         same = (chunks[lag:] == chunks[:-lag]) & solid[lag:]
-        found[lag - 1] = same.sum(axis=0, dtype=np.uint8)
-    return found.T / STEP
+        np.maximum(most, same.sum(axis=0, dtype=np.uint8) * np.float32(1 / len(same)), out=most)
+    return most
 
 
 def _answers(net: Network, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +74,7 @@ def _answers(net: Network, data: np.ndarray, start: np.ndarray, end: np.ndarray)
     answers = bits @ net.halves[0] + net.bias
     answers[:-1] += (bits @ net.halves[1])[1:]
     turned = np.ascontiguousarray(padded.T)
-    answers[:-1] += _echoes(np.concatenate([turned[:, :-1], turned[:, 1:]])) @ net.echoes
+    answers[:-1] += _repeated(np.concatenate([turned[:, :-1], turned[:, 1:]]))[:, None] * net.repeats
     # The last block of a part has no other to form a chunk with.
     answers[np.append(first[1:], len(bits)) - 1] = -np.inf
     return answers, first
@@ -124,12 +123,12 @@ def fit(
     draw = np.random.default_rng(1)
     net = Network(
         draw.normal(0, 0.05, (2, 8 * STEP, FILTERS)).astype(np.float32),
-        np.zeros((2 * STEP - 1, FILTERS), np.float32),
+        draw.normal(0, 1, FILTERS).astype(np.float32),
         np.zeros(FILTERS, np.float32),
         draw.normal(0, 0.3, FILTERS),
         0.0,
     )
-    names = ["halves", "echoes", "bias", "out", "base"]
+    names = ["halves", "repeats", "bias", "out", "base"]
     mean = {n: np.zeros_like(getattr(net, n)) for n in names}
     spread = {n: np.zeros_like(getattr(net, n)) for n in names}
     step = 0
@@ -144,10 +143,10 @@ def fit(
             back = (error[:, None] * net.out * (pooled > 0)).astype(np.float32)
             chunks = _chunks(part, begin, ends[1:])
             bits = np.unpackbits(chunks.reshape(*begin.shape, 2, STEP), axis=-1).astype(np.float32)
-            echoes = _echoes(chunks.reshape(-1, 2 * STEP).T).reshape(*begin.shape, -1)
+            repeated = _repeated(chunks.reshape(-1, 2 * STEP).T).reshape(begin.shape)
             slope = {
                 "halves": np.einsum("df,dfkb->kbf", back, bits),
-                "echoes": np.einsum("df,dfl->lf", back, echoes),
+                "repeats": (back * repeated).sum(axis=0),
                 "bias": back.sum(axis=0),
                 "out": error @ np.maximum(pooled, 0),
                 "base": error.sum(),
@@ -165,8 +164,8 @@ def fit(
 def constant(probability: float) -> Network:
     """A network that gives every text the same score."""
     odds = np.log(max(probability, 1e-9) / max(1 - probability, 1e-9))
-    halves, echoes = np.zeros((2, 8 * STEP, FILTERS), np.float32), np.zeros((2 * STEP - 1, FILTERS), np.float32)
-    return Network(halves, echoes, np.zeros(FILTERS, np.float32), np.zeros(FILTERS), odds)
+    none = np.zeros(FILTERS, np.float32)
+    return Network(np.zeros((2, 8 * STEP, FILTERS), np.float32), none, none, none.astype(float), odds)
 
 
 def held_out(id_column: Column) -> Column:

@@ -96,14 +96,14 @@ def plain_answers(net, text):
     for a in range(0, max(len(text) - 16, 1), 16):
         chunk = np.frombuffer(text[a : a + 32].ljust(32, b"\0"), np.uint8)
         bits = np.unpackbits(chunk)
-        again = [sum(x == y != 0 for x, y in zip(chunk, chunk[lag:])) / 16 for lag in range(1, 32)]
-        found.append(bits @ np.concatenate(net.halves) + again @ net.echoes + net.bias)
+        again = max(np.mean((chunk[lag:] == chunk[:-lag]) & (chunk[lag:] != 0)) for lag in range(1, 21))
+        found.append(bits @ np.concatenate(net.halves) + again * net.repeats + net.bias)
     return np.max(found, axis=0)
 
 
 def test_filters_cover_whole_texts(monkeypatch):
     rng = np.random.default_rng(3)
-    shapes = [(2, 128, quality.FILTERS), (31, quality.FILTERS), quality.FILTERS, quality.FILTERS]
+    shapes = [(2, 128, quality.FILTERS), quality.FILTERS, quality.FILTERS, quality.FILTERS]
     net = quality.Network(*(rng.normal(size=shape) for shape in shapes), 0.1)
     texts = [b"", b"x", b"word " * 90, *(rng.bytes(n) for n in (15, 16, 17, 32, 33, 48, 64, 80, 81, 1000))]
     data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0] + [len(t) for t in texts])
