@@ -17,7 +17,7 @@ from cardpulse.functions import formats
 from cardpulse.operators import rules, windows
 from cardpulse.plans.monitor import BoundedRun, bounded_run
 from cardpulse.policy import DEFAULT_POLICY, Policy
-from cardpulse.session import new_run_dir
+from cardpulse.session import COMPRESSION, new_run_dir
 from cardpulse.sources import tables as T
 
 RECORD_SCHEMA = "key binary, value binary"
@@ -25,7 +25,7 @@ RECORD_SCHEMA = "key binary, value binary"
 
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet to ``path``, replacing an earlier run's files."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
 
 
 def processed_records(processed: DataFrame) -> DataFrame:

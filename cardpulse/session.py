@@ -26,6 +26,9 @@ DEFAULT_TUNING = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Stored tables repeat the same texts and long ids; this halves what is written.
+COMPRESSION = "zstd"
+
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SHIPPED: set[str] = set()
@@ -116,7 +119,7 @@ def store(df: DataFrame, path: str, folders_by: tuple[str, ...] = ()) -> None:
     before = spark.conf.get(FREE_SHUFFLES, None)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        df.write.partitionBy(*folders_by).parquet(path)
+        df.write.partitionBy(*folders_by).parquet(path, compression=COMPRESSION)
     finally:
         if before is None:
             spark.conf.unset(FREE_SHUFFLES)

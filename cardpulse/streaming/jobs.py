@@ -15,7 +15,7 @@ from cardpulse.operators import topics as topic_ops
 from cardpulse.plans import outputs as outputs_plans
 from cardpulse.plans.consumer import latest_alert_table
 from cardpulse.plans.monitor import BoundedRun, alerts
-from cardpulse.session import configure, new_run_dir
+from cardpulse.session import COMPRESSION, configure, new_run_dir
 from cardpulse.sources.tables import (
     ALERT_TOPIC,
     PAYMENT_TOPIC,
@@ -102,7 +102,7 @@ def monitor_restart_recovery(spark: SparkSession, tables: str, stops: int = 3) -
         cond = (F.col("timestamp") >= F.lit(start)) & (
             (F.col("timestamp") <= F.lit(end)) if i == stops else (F.col("timestamp") < F.lit(end))
         )
-        log.filter(cond).write.mode("append").parquet(source)
+        log.filter(cond).write.mode("append").parquet(source, compression=COMPRESSION)
         monitor.run_stream_job(spark, log_stream(spark, source), run)
     return monitor.final_alerts(spark, run)
 

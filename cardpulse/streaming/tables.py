@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.session import store
+from cardpulse.session import COMPRESSION, store
 
 
 def file_system(spark: SparkSession, path: str):
@@ -184,7 +184,7 @@ class VersionedTable:
 
     def write(self, batch_id: int, df: DataFrame) -> None:
         """Store a version; of those written here, only the one before is kept."""
-        df.write.mode("overwrite").parquet(self._dir(batch_id))
+        df.write.mode("overwrite").parquet(self._dir(batch_id), compression=COMPRESSION)
         self._written = [v for v in self._written if v != batch_id] + [batch_id]
         while len(self._written) > 2:
             place, fs = file_system(self.spark, self._dir(self._written.pop(0)))
