@@ -4,7 +4,7 @@ Spark's JSON parser stops after the first value and ignores what follows, so
 the body is parsed twice more, wrapped once as ``[body]`` and once as
 ``{"x": body}``. Text after the object cannot survive both wrappers: a
 trailing ``]`` breaks the object wrapper and anything else breaks the array
-wrapper. The body itself is then parsed once into a VARIANT for the
+wrapper. So a body without any ``]`` needs only the array wrapper. The body itself is then parsed once into a VARIANT for the
 contract checks. Everything stays inside Catalyst expressions.
 """
 

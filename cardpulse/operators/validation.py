@@ -65,7 +65,7 @@ def classify(records: DataFrame) -> DataFrame:
         & F.startswith(F.schema_of_variant(F.col("_first")), F.lit("OBJECT"))
     )
     is_object = F.coalesce(
-        F.when(looks_object, parse_in_object(text).isNotNull()), F.lit(False)
+        F.when(looks_object, ~F.contains(text, F.lit("]")) | parse_in_object(text).isNotNull()), F.lit(False)
     )
     stage2 = stage1.select(
         "*",

@@ -28,9 +28,6 @@ from cardpulse.sources import tables as T
 
 POSITION = ["partition", "offset"]
 
-# Positions that may be sent to every executor: 2 million take about 50 MB.
-MOST_SENT = 2_000_000
-
 PROCESSED_COLUMNS = [
     "event_id",
     "partition",
@@ -71,8 +68,8 @@ class BoundedRun:
         text of valid records is joined back by position only where an output
         carries it.
         """
-        checked = validation.typed_verdicts(validation.classify(T.spread(self.records)))
-        return materialize(checked.dropDuplicates(T.RECORD_ID), "verdicts")
+        records = T.without_copies(T.spread(self.records))
+        return materialize(validation.typed_verdicts(validation.classify(records)), "verdicts")
 
     def with_raw(self, df: DataFrame, few: bool = False) -> DataFrame:
         """``df`` (keyed by position) with the record's body text as ``raw``.
@@ -136,7 +133,7 @@ class BoundedRun:
             *POSITION, "reason_code", F.lit(None).cast("long").alias("lag_seconds"), "raw"
         )
         late = self.too_late.select(*POSITION, "lag_seconds")
-        late = self.with_raw(late, few=late.count() <= MOST_SENT).select(
+        late = self.with_raw(late, few=late.count() <= T.MOST_SENT).select(
             *POSITION,
             F.lit(formats.TOO_LATE).alias("reason_code"),
             "lag_seconds",

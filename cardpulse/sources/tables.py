@@ -7,10 +7,13 @@ fails loudly instead of silently changing types.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.session import configure
+from cardpulse.session import configure, materialize
 
 PAYMENT_TOPIC = "card-transactions"
 PROCESSED_TOPIC = "transactions-processed"
@@ -39,6 +42,9 @@ PARTITIONS_SCHEMA = (
 
 RECORD_ID = ["topic", "partition", "offset"]
 
+# Positions that may be sent to every executor: 2 million take about 50 MB.
+MOST_SENT = 2_000_000
+
 
 def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
@@ -79,6 +85,22 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(RECORD_ID)
 
 
+def without_copies(log: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
+    """``distinct_records`` for rows with bodies: copies are found by their
+    identities alone, and only the copied records are shuffled whole, unless
+    they are too many to name to every executor."""
+    counts = log.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("rows"))
+    copied = materialize(counts.filter("rows > 1").drop("rows"), "copied")
+    found = copied.count()
+    if found > most_sent:
+        return distinct_records(log)
+    if not found:
+        return log
+    same = reduce(and_, [log[c].eqNullSafe(copied[c]) for c in RECORD_ID])
+    copied = F.broadcast(copied)
+    return log.join(copied, same, "left_anti").unionByName(distinct_records(log.join(copied, same, "left_semi")))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread over at least the cluster's default parallelism.
 

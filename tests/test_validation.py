@@ -10,6 +10,8 @@ import pytest
 from helpers import log_frame, payment, record, without
 
 from cardpulse.operators import validation
+from cardpulse.session import materialize
+from cardpulse.sources import tables
 
 # Bodies below are made up for the tests, several deliberately malformed.
 CASES = [
@@ -179,3 +181,21 @@ def test_agrees_with_direct_reading_on_odd_table(spark, tables_root):
     values = {(r["partition"], r["offset"]): r["value"] for r in log.select("partition", "offset", "value").collect()}
     mismatches = [k for k, v in values.items() if _reference_reason(None if v is None else bytes(v)) != got[k]]
     assert mismatches == []
+
+
+@pytest.mark.parametrize("most_sent", [0, 10])
+def test_copied_records_count_once(spark, most_sent):
+    rows = [record(payment(event_id=f"e-{i}"), i, i) for i in range(4)]
+    log = log_frame(spark, rows + rows[1:3] + rows[2:3])
+    once = tables.without_copies(log, most_sent)
+    assert sorted(tuple(r) for r in once.select("offset", "value").collect()) == [(r[4], r[1]) for r in rows]
+
+
+def test_only_copied_bodies_are_shuffled(spark):
+    rows = [record(payment(event_id=f"e-{i}"), i, i) for i in range(4)]
+    plan = tables.without_copies(log_frame(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_stored_stages_are_compressed_well(spark):
+    assert all(".zstd." in name for name in materialize(spark.range(3)).inputFiles())
