@@ -26,6 +26,9 @@ runs in three passes:
 
 Passes 1 and 3 shuffle by (card, slice) and stream through sorted
 partitions with flat memory; pass 2 touches one row per slice.
+
+Most cards have few payments, which would give nearly as many slices as rows.
+Such a quiet card is one slice, so a bounded run needs only pass 3 for it.
 """
 
 from __future__ import annotations
@@ -41,6 +44,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions import formats
 from cardpulse.policy import DEFAULT_POLICY, Policy
+from cardpulse.session import materialize
 
 # Bounds of the integer clock domain (epoch seconds).
 _NEG = -(1 << 62)
@@ -115,6 +119,28 @@ def _step(clock: int, t: int, step: int) -> int:
     return max(clock, min(t, clock + step))
 
 
+def busy_cards(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Hashes (``busy``) of the cards with more rows than one slice should hold.
+    A quiet card that shares a hash is cut into slices too, which does no harm."""
+    counts = rows.groupBy(F.xxhash64("card").alias("busy")).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.filter(F.col("rows") > policy.quiet_card_rows).select("busy")
+
+
+def whole_if_quiet(sliced: DataFrame, busy: DataFrame, run: Column | int = 0) -> DataFrame:
+    """``sliced`` with one slice per run for every card that is not ``busy``
+    (hashes, and their ``run`` where there are several)."""
+    named = busy.withColumn("_found", F.lit(True)).withColumnRenamed("busy", "_card")
+    same = F.xxhash64("card") == F.col("_card")
+    if "run" in busy.columns:
+        named = named.withColumnRenamed("run", "_run")
+        same = same & (run == F.col("_run"))
+    first = F.shiftleft(run_of(F.col("slice")), RUN_BITS)
+    return sliced.join(named, same, "left").select(
+        *[c for c in sliced.columns if c != "slice"],
+        F.when(F.col("_found"), F.col("slice")).otherwise(first).alias("slice"),
+    )
+
+
 def with_slices(rows: DataFrame, policy: Policy = DEFAULT_POLICY, run: Column | int = 0) -> DataFrame:
     """Adds each row's arrival ``slice`` and the numbers that the fold reads.
 
@@ -247,21 +273,24 @@ def _replay(policy: Policy, live: bool):
     ttl = policy.card_ttl_seconds if live else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cur, clock, last_t = None, 0, 0
+        cur, clock, last_t, entering = None, 0, 0, {}
         for batch in batches:
-            clocks = []
+            clocks, payments = [], batch.column("clock_in").is_null()
             names = ("card", "slice", "t", "arrival_us", "clock_in")
-            for card, number, t, arrival, entering in zip(*(batch.column(n).to_pylist() for n in names)):
+            for card, number, t, arrival, clock_in in zip(*(batch.column(n).to_pylist() for n in names)):
+                if clock_in is not None:
+                    entering = {(card, number): clock_in}
+                    continue
                 if (card, number) != cur:
                     cur = (card, number)
-                    clock = _step(entering, t, step)
+                    clock = _step(entering.get(cur, t), t, step)
                 elif ttl is not None and arrival > (last_t + ttl) * 1_000_000:
                     clock = t
                 else:
                     clock = _step(clock, t, step)
                 last_t = t
                 clocks.append(clock)
-            yield batch.append_column("clock", pa.array(clocks, pa.int64()))
+            yield batch.filter(payments).append_column("clock", pa.array(clocks, pa.int64()))
 
     return run
 
@@ -293,8 +322,14 @@ def replay(
     sliced: DataFrame, entering: DataFrame, policy: Policy = DEFAULT_POLICY, live: bool = False
 ) -> DataFrame:
     """``sliced`` with clock_ts, lag_seconds and too_late, from the clock
-    entering each card's slice (card, slice, clock_in)."""
-    rows = sliced.join(entering, ["card", "slice"])
+    entering each card's slice (card, slice, clock_in). A slice without one
+    begins with a fresh clock.
+
+    The clocks travel as rows that sort before their slice's payments. A join
+    would not do: Spark may cut its partitions anew, and with them the slices.
+    """
+    none = F.lit(None).cast("long").alias("clock_in")
+    rows = sliced.select("*", none).unionByName(entering.select("card", "slice", "clock_in"), True)
     names = [n for n in sliced.columns if n not in ("arrival_us", "t", "slice")]
     schema = rows.schema.add("clock", "long")
     lag = F.col("clock") - F.col("t")
@@ -322,9 +357,13 @@ def judge(
     ``policy.card_ttl_seconds``.
     """
     rows = with_slices(valid, policy)
-    summaries = summarise(rows, policy, live)
-    if seed is not None:
-        summaries = summaries.unionByName(seed_summaries(seed))
+    if seed is None:
+        busy = materialize(busy_cards(valid, policy), "busy-cards")
+        rows = whole_if_quiet(rows, busy)
+        sliced = rows.join(busy, F.xxhash64("card") == busy["busy"], "left_semi")
+        summaries = summarise(sliced, policy, live)
+    else:
+        summaries = summarise(rows, policy, live).unionByName(seed_summaries(seed))
     entering = (
         summaries.repartition("card")
         .sortWithinPartitions("card", "slice", "part")

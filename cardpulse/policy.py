@@ -29,6 +29,8 @@ class Policy:
     # slices of one card are processed in parallel, so a hot card never
     # lands in a single task.
     gate_slice_seconds: int = 60
+    # A card with no more payments than this is folded whole, in one slice.
+    quiet_card_rows: int = 20_000
 
     @property
     def too_late_limit_seconds(self) -> int:

@@ -7,6 +7,7 @@ import random
 
 import pytest
 from helpers import events_frame
+from pyspark.sql import functions as F
 
 from cardpulse.operators import gate
 from cardpulse.policy import Policy
@@ -71,9 +72,10 @@ def _sequential(events, step, ttl):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("live", [False, True])
-def test_split_fold_equals_sequential_fold(spark, seed, live):
+@pytest.mark.parametrize("quiet_rows", [0, 100])
+def test_split_fold_equals_sequential_fold(spark, seed, live, quiet_rows):
     # Invented traffic: one hot card, late, retried and far-future rows; tiny
-    # slices force every card's stream across many slices.
+    # slices force every card's stream across many slices, or only the hot one's.
     rnd = random.Random(seed)
     events = []
     arrival = 0.0
@@ -84,7 +86,7 @@ def test_split_fold_equals_sequential_fold(spark, seed, live):
         if rnd.random() < 0.02:
             t += 100000
         events.append((card, t, arrival))
-    policy = Policy(gate_slice_seconds=7, card_ttl_seconds=150)
+    policy = Policy(gate_slice_seconds=7, card_ttl_seconds=150, quiet_card_rows=quiet_rows)
     expected = _sequential(events, policy.max_forward_step_seconds, policy.card_ttl_seconds if live else None)
     assert lags(spark, events, policy, live=live) == expected
 
@@ -93,11 +95,20 @@ def test_split_fold_equals_sequential_fold(spark, seed, live):
 def test_backlog_sent_newest_first(spark, live):
     # Invented traffic: within each slice one card's event times fall from row to row.
     events = [("A", 9000 - i if i % 700 else 9000 + i, 9000 + i / 100) for i in range(3000)]
-    policy = Policy(card_ttl_seconds=600)
+    policy = Policy(card_ttl_seconds=600, quiet_card_rows=0)
     expected = _sequential(events, policy.max_forward_step_seconds, policy.card_ttl_seconds if live else None)
     assert lags(spark, events, policy, live=live) == expected
 
 
+def test_quiet_cards_are_one_slice(spark):
+    # Invented traffic: a payment every ten minutes, and a busy card.
+    events = [("quiet", 600 * i, 600 * i) for i in range(5)] + [("busy", 600 * i, 600 * i) for i in range(9)]
+    policy, rows = Policy(quiet_card_rows=5), events_frame(spark, events)
+    sliced = gate.whole_if_quiet(gate.with_slices(rows, policy, 3), gate.busy_cards(rows, policy))
+    found = {r["card"]: r["slices"] for r in sliced.groupBy("card").agg(F.collect_set("slice").alias("slices")).collect()}
+    assert found["quiet"] == [3 << gate.RUN_BITS] and len(found["busy"]) == 9
+
+
 def test_transfer_function_composes_exactly():
     rnd = random.Random(7)
     for _ in range(200):
