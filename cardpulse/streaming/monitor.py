@@ -36,8 +36,8 @@ from cardpulse.operators import dedup, gate, rules, validation, windows
 from cardpulse.plans import outputs
 from cardpulse.plans.monitor import BoundedRun
 from cardpulse.policy import DEFAULT_POLICY, Policy
-from cardpulse.session import configure
-from cardpulse.sources.tables import ALERT_TOPIC, PROCESSED_TOPIC, RECORD_ID, REJECTED_TOPIC
+from cardpulse.session import COMPRESSION, configure
+from cardpulse.sources.tables import ALERT_TOPIC, PROCESSED_TOPIC, RECORD_ID, REJECTED_TOPIC, without_copies
 from cardpulse.streaming import state
 from cardpulse.streaming.tables import BatchTable, VersionedTable
 
@@ -250,11 +250,13 @@ class LiveJob:
         if covered is None:
             return
         judged = self._table("judged")
-        ready = pending.filter(due).dropDuplicates(RECORD_ID)
+        ready = without_copies(pending.filter(due))
         if behind:
             ready = judged.unseen(batch_id, ready, RECORD_ID, "arrival_ts")
         ready = judged.write(batch_id, ready)
-        sliced = gate.with_slices(ready.filter("reason_code is null"), self.policy, batch_id)
+        valid = ready.filter("reason_code is null")
+        busy = self._table("busy_cards").write(batch_id, gate.busy_cards(valid, self.policy))
+        sliced = gate.whole_if_quiet(gate.with_slices(valid, self.policy, batch_id), busy)
         self._summary("card_slices", batch_id, gate.summarise(sliced, self.policy, live=True), covered)
         invalid = F.col("reason_code").isNotNull()
         dead = outputs.with_detail(rejected(ready.filter(invalid), None), ready.filter(invalid))
@@ -293,6 +295,8 @@ class LiveJob:
         read = self._table("judged").batches(runs)
         payments = read.filter("reason_code is null").drop("topic", "reason_code", "violations", "raw")
         sliced = gate.with_slices(payments.withColumnRenamed("batch", "source"), self.policy, F.col("source"))
+        busy = self._table("busy_cards").batches(runs).withColumnRenamed("batch", "run")
+        sliced = gate.whole_if_quiet(sliced, busy, F.col("source"))
         judged = gate.replay(sliced, clocks.drop("covered_us"), self.policy, live=True)
         judged = self._table("gate").write(batch_id, judged.withColumn("source", F.col("source").cast("long")))
         late = F.col("too_late")
@@ -312,9 +316,8 @@ class LiveJob:
         sliced = gate.with_slices(accepted, self.policy, F.col("batch"))
         positions = dedup.replay(sliced, limits.drop("covered_us"), self.policy).select(*POSITION)
         sources = [r["source"] for r in accepted.select("source").distinct().collect()]  # batch numbers
-        bodies = self._table("judged").batches(sources).select(*POSITION, "raw")
-        payments = accepted.drop("batch", "source", "clock_ts", "lag_seconds", "too_late")
-        kept = payments.join(positions, POSITION, "left_semi").join(bodies, POSITION)
+        payments = self._table("judged").batches(sources).filter("reason_code is null")
+        kept = payments.drop("topic", "reason_code", "violations", "batch").join(positions, POSITION, "left_semi")
         kept = self._table("processed").write(batch_id, kept)
         self._summary("window_parts", batch_id, windows.parts(kept, self.policy), covered_us)
         if self.run.instant:
@@ -393,7 +396,7 @@ def run_stream_job(
         return query
 
     validated = validated_stream(source)
-    sink = validated.writeStream.format("parquet").outputMode("append").option("path", run.path("validated"))
+    sink = validated.writeStream.format("parquet").option("compression", COMPRESSION).outputMode("append").option("path", run.path("validated"))
     started = [start(sink, "validated")]
     if not judge:
         return started

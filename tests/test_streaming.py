@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardpulse.operators import dedup, gate, rules, windows
 from cardpulse.plans import monitor as bounded
 from cardpulse.plans.monitor import BoundedRun
+from cardpulse.policy import Policy
 from cardpulse.streaming import jobs, monitor
 from cardpulse.streaming.sources import landing_stream, log_stream
 
@@ -45,7 +46,8 @@ def live(spark, log, tmp_path_factory):
     for later in (False, True):
         deliver(log, f"{folder}/source", later)
     known = sorted(r[0] for r in log.select("partition").distinct().collect())
-    run = monitor.StreamRun(f"{folder}/run", partitions=tuple(known), instant=True)
+    policy = Policy(quiet_card_rows=5)  # so that some cards are cut into slices
+    run = monitor.StreamRun(f"{folder}/run", policy, partitions=tuple(known), instant=True)
     source = lambda: log_stream(spark, f"{folder}/source", files_per_trigger=1)
     queries = monitor.run_stream_job(spark, source(), run, drain=False, trigger_seconds=0)
     for query in queries:
