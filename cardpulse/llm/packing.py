@@ -30,6 +30,8 @@ SEPARATOR = 0
 LATIN = "ɏ"
 # Pieces of one length that are ranked in one group.
 RANKED_TOGETHER = 20_000
+# Pieces whose ids a task holds as lists at once: 2048 ids each take 4 MB.
+PLACED_TOGETHER = 500
 
 
 @lru_cache(maxsize=1)
@@ -225,6 +227,24 @@ def _ranked(pieces: DataFrame, rows: int) -> DataFrame:
     )
 
 
+def _placed(batches: Iterator[pa.RecordBatch], places: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
+    """Ranked pieces with their sequence_id and offset, and their ids, if any, as
+    lists again, few pieces at a time."""
+    start, offset, sequence, of_length = places
+    for whole in batches:
+        for a in range(0, whole.num_rows, PLACED_TOGETHER):
+            batch = whole.slice(a, PLACED_TOGETHER)
+            length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
+            at = of_length[length] + rank
+            place = np.searchsorted(start, at, "right") - 1
+            columns = {name: batch.column(name) for name in batch.schema.names if name != "rank"}
+            if "ids" in columns:
+                columns["ids"] = _restored(columns["ids"], length)
+            columns["sequence_id"] = pa.array(sequence[place] + at - start[place])
+            columns["offset"] = pa.array(offset[place])
+            yield pa.RecordBatch.from_pydict(columns)
+
+
 def pack(
     docs: DataFrame,
     tokenizer_dir: str,
@@ -261,17 +281,7 @@ def pack(
     places = spark.sparkContext.broadcast((start, offset, sequence, of_length))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, offset, sequence, of_length = places.value
-        for batch in batches:
-            length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
-            at = of_length[length] + rank
-            place = np.searchsorted(start, at, "right") - 1
-            columns = {name: batch.column(name) for name in batch.schema.names if name != "rank"}
-            if keep_ids:
-                columns["ids"] = _restored(columns["ids"], length)
-            columns["sequence_id"] = pa.array(sequence[place] + at - start[place])
-            columns["offset"] = pa.array(offset[place])
-            yield pa.RecordBatch.from_pydict(columns)
+        return _placed(batches, places.value)
 
     ranked = _ranked(pieces, int(counts.sum())).select(*pieces.columns, F.col("rank").cast("long"))
     kinds = {f.name: f.dataType.simpleString() for f in pieces.schema}

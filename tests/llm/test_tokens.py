@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardpulse.llm import byte_bpe, packing, sentence_pieces, token_counts
@@ -100,6 +101,18 @@ def test_packing_places_every_token_once(mixed_docs, tokenizers_dir):
     assert max(sequences.values()) <= 256 and len(sequences) <= total / 256 * 1.02 + 1
 
 
+def test_ids_become_lists_few_pieces_at_a_time():
+    size, n = 2048, 3000
+    raw = np.arange(size, dtype="<u4").tobytes()
+    columns = {"length": np.full(n, size), "rank": np.arange(n), "ids": [packing._squeezed(raw)] * n}
+    of_length = np.zeros(size + 2, int)
+    places = (np.array([0]), np.array([0]), np.array([0]), of_length)
+    parts = list(packing._placed(iter([pa.RecordBatch.from_pydict(columns)]), places))
+    assert max(part.nbytes for part in parts) < 5_000_000
+    assert [i for part in parts for i in part["sequence_id"].to_pylist()] == list(range(n))
+    assert all(part["ids"][-1].as_py() == list(range(size)) for part in parts)
+
+
 def test_plans_use_every_piece():
     rng = np.random.default_rng(2)
     for counts in (np.zeros(65, int), rng.integers(0, 50, 65), rng.integers(0, 2, 65)):
