@@ -65,6 +65,22 @@ def test_gate_judges_in_arrival_order(spark, tables, live):
     assert same(monitor.table(spark, live, "gate").select(*wanted.columns), wanted)
 
 
+def test_gate_moves_only_what_it_reads(spark, live):
+    assert not {"customer_id", "merchant_id", "country", "raw"} & set(monitor.table(spark, live, "gate").columns)
+
+
+def test_bodies_stay_where_they_are_when_few_payments_are_late(spark, live):
+    judged, read = (monitor.table(spark, live, name) for name in ("gate", "judged"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large log
+    try:
+        sent, moved = (monitor.late_bodies(judged, read, most) for most in (1_000_000, 0))
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (sent, moved)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning" not in plans[0] and "hashpartitioning" in plans[1]
+    assert not sent.isEmpty() and same(sent, moved)
+
+
 def test_dedup_and_firings_equal_the_batch_ones(spark, live):
     accepted = monitor.table(spark, live, "gate").filter("not too_late")
     wanted = dedup.within_horizon(accepted)
