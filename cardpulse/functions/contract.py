@@ -11,6 +11,9 @@ double-precision numbers.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -130,9 +133,12 @@ def _sort_key(name: str, check: str) -> tuple:
 
 def violations() -> Column:
     """Array of struct(field, check) of every violation, in reporting order,
-    over the columns of :func:`field_columns`. Empty for a valid body."""
+    over the columns of :func:`field_columns`. Empty for a valid body.
+
+    Nearly all bodies are valid, so the list is built only where a check fails.
+    """
     checks = sorted(field_checks(), key=lambda x: _sort_key(x[0], x[1]))
-    return F.array_compact(
+    found = F.array_compact(
         F.array(
             *[
                 F.when(bad, F.struct(F.lit(f).alias("field"), F.lit(c).alias("check")))
@@ -140,6 +146,8 @@ def violations() -> Column:
             ]
         )
     )
+    any_bad = reduce(or_, [bad for _, _, bad in checks])
+    return F.when(any_bad, found).otherwise(F.array().cast("array<struct<field:string,check:string>>"))
 
 
 def first_violations_text(viol: Column, limit: int = 3) -> Column:

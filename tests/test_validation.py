@@ -9,6 +9,7 @@ import re
 import pytest
 from helpers import log_frame, payment, record, without
 
+from cardpulse.functions import contract
 from cardpulse.operators import validation
 from cardpulse.session import materialize
 from cardpulse.sources import tables
@@ -80,6 +81,10 @@ def test_reason(classified, i):
         assert row["violations"] == violations
 
 
+def test_violations_are_listed_only_where_a_check_fails():
+    assert str(contract.violations()).startswith("Column<'CASE WHEN")
+
+
 def test_null_body_is_json_invalid(classified):
     assert classified[len(CASES)]["reason_code"] == "json_invalido"
 
