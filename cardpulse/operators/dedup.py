@@ -3,8 +3,8 @@
 Bounded mode keeps the first arrival of every id forever. The first arrival
 is found with a plain aggregate (minimum arrival position per id), which
 combines map-side, so an id retried millions of times still costs one row
-per map task; the kept rows are then picked with an equi-join on the unique
-record position.
+per map task; the kept ones among rows of retried ids are then picked with an
+equi-join on the unique record position.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.operators.gate import with_slices
 from cardpulse.policy import DEFAULT_POLICY, Policy
+from cardpulse.sources.tables import split_by
 
 POSITION = ["partition", "offset"]
 
@@ -43,8 +44,11 @@ def first_arrivals(accepted: DataFrame) -> DataFrame:
 
 
 def keep_first(accepted: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The accepted rows that are the first arrival of their id."""
-    return accepted.join(firsts.select(*POSITION), POSITION, "left_semi")
+    """The accepted rows that are the first arrival of their id. Only rows whose
+    id came again, and the few that :func:`split_by` adds, are shuffled."""
+    placed = accepted.filter("partition is not null and offset is not null")
+    single, repeated = split_by(placed, firsts.filter("dropped > 0"), ["event_id"])
+    return single.unionByName(repeated.join(firsts.select(*POSITION), POSITION, "left_semi"))
 
 
 def duplicate_ids(accepted: DataFrame) -> DataFrame:
@@ -68,7 +72,7 @@ def duplicate_ids(accepted: DataFrame) -> DataFrame:
 FORGOTTEN = -(1 << 62)
 # A summary with more runs is closed and another one begun, so work stays linear.
 MOST_RUNS = 64
-_SUMMARY = ["event_id", "slice", "part", "starts", "passes", "limits"]
+_SUMMARY = ["event_id", "slice", "part", "copies", "starts", "passes", "limits"]
 
 
 class Memory:
@@ -119,7 +123,7 @@ class Memory:
 
 FOLDED = ["partition", "offset", "event_id", "arrival_us", "t", "slice"]
 SUMMARY_SCHEMA = (
-    "event_id string, slice bigint, part bigint, starts array<bigint>, passes array<boolean>, limits array<bigint>"
+    "event_id string, slice bigint, part bigint, copies bigint, starts array<bigint>, passes array<boolean>, limits array<bigint>"
 )
 
 
@@ -131,22 +135,23 @@ def _by_slice(rows: DataFrame) -> DataFrame:
 
 def _summarise(horizon: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out, cur, part, memory = [], None, 0, None
+        out, cur, part, copies, memory = [], None, 0, 0, None
         for pdf in batches:
             for eid, sl, arr, t in zip(
                 pdf["event_id"].tolist(), pdf["slice"].tolist(), pdf["arrival_us"].tolist(), pdf["t"].tolist()
             ):
                 if (eid, sl) != cur or len(memory.starts) > MOST_RUNS:
                     if cur is not None:
-                        out.append((*cur, part, memory.starts, memory.passes, memory.limits))
+                        out.append((*cur, part, copies, memory.starts, memory.passes, memory.limits))
                     part = part + 1 if (eid, sl) == cur else 0
-                    cur, memory = (eid, sl), Memory()
+                    cur, copies, memory = (eid, sl), 0, Memory()
                 memory.then_copy(arr, (t + horizon) * 1_000_000)
+                copies += 1
                 if len(out) >= 4096:
                     yield pd.DataFrame(out, columns=_SUMMARY)
                     out = []
         if cur is not None:
-            out.append((*cur, part, memory.starts, memory.passes, memory.limits))
+            out.append((*cur, part, copies, memory.starts, memory.passes, memory.limits))
         if out:
             yield pd.DataFrame(out, columns=_SUMMARY)
 
@@ -175,7 +180,7 @@ def _chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf.assign(limit_in=entering).loc[pdf["part"] == 0, ["event_id", "slice", "limit_in"]]
 
 
-def _replay(horizon: int):
+def _replay(horizon: int, refused: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cur, limit = None, FORGOTTEN
         for pdf in batches:
@@ -194,7 +199,7 @@ def _replay(horizon: int):
                 if arr > limit:
                     keep[i] = True
                     limit = (t + horizon) * 1_000_000
-            yield pdf[keep][["partition", "offset", "event_id"]]
+            yield pdf[keep != refused][["partition", "offset", "event_id"]]
 
     return run
 
@@ -207,11 +212,13 @@ def summarise(sliced: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     )
 
 
-def replay(sliced: DataFrame, entering: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Positions and ids of the rows kept, from the memory entering each id's
-    slice (event_id, slice, limit_in)."""
+def replay(
+    sliced: DataFrame, entering: DataFrame, policy: Policy = DEFAULT_POLICY, refused: bool = False
+) -> DataFrame:
+    """Positions and ids of the rows kept, or of the others if ``refused``, from
+    the memory entering each id's slice (event_id, slice, limit_in)."""
     return _by_slice(sliced.select(*FOLDED).join(entering, ["event_id", "slice"])).mapInPandas(
-        _replay(policy.dedup_horizon_seconds), "partition int, offset bigint, event_id string"
+        _replay(policy.dedup_horizon_seconds, refused), "partition int, offset bigint, event_id string"
     )
 
 
@@ -222,6 +229,7 @@ def seed_summaries(seed: DataFrame) -> DataFrame:
         "event_id",
         F.lit(FORGOTTEN).alias("slice"),
         F.lit(0).cast("long").alias("part"),
+        F.lit(0).cast("long").alias("copies"),
         F.array(F.lit(FORGOTTEN)).alias("starts"),
         F.array(F.lit(False)).alias("passes"),
         F.array("limit_us").alias("limits"),

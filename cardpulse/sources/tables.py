@@ -101,6 +101,28 @@ def without_copies(log: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
     return log.join(copied, same, "left_anti").unionByName(distinct_records(log.join(copied, same, "left_semi")))
 
 
+# Bits that mark keys in ``split_by``: 32 MB, however many keys there are.
+MARKS = 1 << 28
+
+
+def split_by(rows: DataFrame, named: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose ``keys`` are surely not among those of
+    ``named``, and the others, among them a few that are not either.
+
+    Each named key sets one bit of a bitmap that goes to every executor, so no
+    row moves. An exact join then has to shuffle the second part alone.
+    """
+    mark = F.pmod(F.xxhash64(*keys), F.lit(MARKS)) + 1  # the bitmap functions count from 1
+    bits = named.select(F.bitmap_bucket_number(mark).alias("_page"), F.bitmap_bit_position(mark).alias("_bit"))
+    pages = bits.repartition("_page").groupBy("_page").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    pages = F.broadcast(materialize(pages, "marks"))
+    bit = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1
+    same = (F.bitmap_bucket_number(mark) == F.col("_page")) & marked
+    return rows.join(pages, same, "left_anti"), rows.join(pages, same, "left_semi")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread over at least the cluster's default parallelism.
 

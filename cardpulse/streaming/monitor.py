@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -36,8 +36,8 @@ from cardpulse.operators import dedup, gate, rules, validation, windows
 from cardpulse.plans import outputs
 from cardpulse.plans.monitor import BoundedRun
 from cardpulse.policy import DEFAULT_POLICY, Policy
-from cardpulse.session import COMPRESSION, configure
-from cardpulse.sources.tables import ALERT_TOPIC, MOST_SENT, PROCESSED_TOPIC, RECORD_ID, REJECTED_TOPIC, without_copies
+from cardpulse.session import COMPRESSION, configure, materialize
+from cardpulse.sources.tables import ALERT_TOPIC, MOST_SENT, PROCESSED_TOPIC, RECORD_ID, REJECTED_TOPIC, split_by, without_copies
 from cardpulse.streaming import state
 from cardpulse.streaming.tables import BatchTable, VersionedTable
 
@@ -313,12 +313,19 @@ class LiveJob:
         limits, runs, covered_us = self._found("ids_found", entering, batch_id)
         if not runs:
             return
-        accepted = self._table("gate").batches(runs).filter("not too_late")
-        sliced = gate.with_slices(accepted, self.policy, F.col("batch"))
-        positions = dedup.replay(sliced, limits.drop("covered_us"), self.policy).select(*POSITION)
+        judged = self._table("gate").batches(runs)
+        accepted = judged.filter("not too_late")
+        # Only payments whose id was known or came again can be retries.
+        limits = limits.filter("event_id is not null").drop("covered_us")
+        _, repeated = split_by(accepted, limits, ["event_id"])
+        sliced = gate.with_slices(repeated, self.policy, F.col("batch"))
+        retries = dedup.replay(sliced, limits, self.policy, refused=True).select(*POSITION)
+        refused = materialize(retries.unionByName(judged.filter("too_late").select(*POSITION)), "refused")
         sources = [r["source"] for r in accepted.select("source").distinct().collect()]  # batch numbers
-        payments = self._table("judged").batches(sources).filter("reason_code is null")
-        kept = payments.drop("topic", "reason_code", "violations", "batch").join(positions, POSITION, "left_semi")
+        payments = self._table("judged").batches(sources).filter("reason_code is null and offset is not null")
+        payments = payments.drop("topic", "reason_code", "violations", "batch")
+        kept, unsure = split_by(payments, refused, POSITION)
+        kept = kept.unionByName(unsure.join(refused, POSITION, "left_anti"))
         kept = self._table("processed").write(batch_id, kept)
         self._summary("window_parts", batch_id, windows.parts(kept, self.policy), covered_us)
         if self.run.instant:
@@ -360,10 +367,13 @@ class LiveJob:
 
 def late_bodies(judged: DataFrame, read: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
     """The payments judged too late with their ``raw``. Their positions go to the
-    scan unless they are too many, so that no other payment's body moves."""
+    scan, or marks of them if they are too many, so that hardly any other
+    payment's body moves."""
     late = judged.filter("too_late").select(*POSITION, "lag_seconds", "too_late")
     if late.count() <= most_sent:
         late = F.broadcast(late)
+    else:
+        _, read = split_by(read, late, POSITION)
     return late.join(read.select(*POSITION, "raw"), POSITION)
 
 
@@ -397,10 +407,13 @@ def run_stream_job(
     """
     configure(spark)
 
-    def start(stream, name: str):
+    def start(stream, name: str, stateful: bool = False):
         stream = stream.option("checkpointLocation", run.checkpoint(name))
         once = {"availableNow": True} if drain else {"processingTime": f"{trigger_seconds} seconds"}
-        query = stream.trigger(**once).start()
+        # A query takes the settings along when it starts; what a batch reads
+        # from stored tables is shuffled as the session says.
+        with state_settings(spark) if stateful else nullcontext():
+            query = stream.trigger(**once).start()
         if drain:
             query.awaitTermination()
         return query
@@ -428,8 +441,9 @@ def run_stream_job(
     ]
     if run.instant:
         stages.append(("instant", remembered(state.rule_crossings, "window_seconds"), job.raise_at_once))
-    with state_settings(spark):
-        return started + [start(stream.writeStream.foreachBatch(work), name) for name, stream, work in stages]
+    return started + [
+        start(stream.writeStream.foreachBatch(work), name, stateful=name != "ordered") for name, stream, work in stages
+    ]
 
 
 @contextmanager

@@ -53,6 +53,10 @@ class Bucket(StatefulProcessor):
         """The entry after its rows, and the results that they give."""
         raise NotImplementedError
 
+    def heard(self, lines: list[dict], covered_us: int) -> list[tuple]:
+        """Results that a bucket gives for a batch whatever its entries are."""
+        return []
+
     def until(self, name: tuple, value: tuple) -> int:
         """Arrival time in microseconds from which on the entry changes nothing."""
         raise NotImplementedError
@@ -78,7 +82,7 @@ class Bucket(StatefulProcessor):
         covered_us = int(frame["covered_us"].max())
         frame = frame.sort_values([*names, *self.order])
         lines = [dict(zip(frame.columns, line)) for line in zip(*(frame[c].tolist() for c in frame.columns))]
-        known, found, kept = self.entries.exists(), [], False
+        known, found, kept = self.entries.exists(), self.heard(lines, covered_us), False
         for name, group in groupby(lines, lambda line: tuple(line[n] for n in names)):
             before = self.entries.getValue(name) if known else None
             value, results = self.change(name, before, list(group), covered_us)
@@ -138,11 +142,15 @@ class KnownIds(Bucket):
     key, value = "event_id string", "limit_us bigint"
     order, result = ["slice", "part"], LIMITS_IN
 
+    def heard(self, lines, covered_us):
+        runs = {line["slice"] >> gate.RUN_BITS: line["slice"] for line in lines}
+        return [(None, number, dedup.FORGOTTEN, covered_us) for number in runs.values()]
+
     def change(self, name, value, rows, covered_us):
         limit = value[0] if value else dedup.FORGOTTEN
         found = []
         for r, (before, limit) in zip(rows, dedup.follow([(r["starts"], r["passes"], r["limits"]) for r in rows], limit)):
-            if r["part"] == 0:
+            if r["part"] == 0 and (before != dedup.FORGOTTEN or r["copies"] > 1):
                 found.append((*name, r["slice"], int(before), covered_us))
         return (int(limit),), found
 
@@ -227,7 +235,8 @@ def card_clocks(summaries: DataFrame, policy: Policy, buckets: int) -> DataFrame
 
 def known_ids(summaries: DataFrame, policy: Policy, buckets: int) -> DataFrame:
     """How far an event id is remembered when each of its slices begins. It is
-    forgotten when that time has passed."""
+    forgotten when that time has passed. Slices with a single payment of an
+    unknown id, nearly all, are left out; a row without an id names their run."""
     return _remembered(summaries, KnownIds(policy), buckets)
 
 

@@ -8,6 +8,7 @@ from helpers import BASE, events_frame
 
 from cardpulse.operators import dedup, rules, windows
 from cardpulse.policy import Policy
+from cardpulse.sources.tables import split_by
 
 
 def test_first_arrival_wins_across_cards(spark):
@@ -18,6 +19,19 @@ def test_first_arrival_wins_across_cards(spark):
     assert sorted(r["offset"] for r in kept.collect()) == [0, 2]
 
 
+def test_first_arrivals_shuffle_only_rows_of_retried_ids(spark):
+    events = events_frame(spark, [("A", 0, i, f"e{i % 990}") for i in range(1000)])
+    single, repeated = split_by(events, dedup.first_arrivals(events).filter("dropped > 0"), ["event_id"])
+    assert single.count() + repeated.count() == 1000 and 20 <= repeated.count() < 30
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large log
+    try:
+        assert "hashpartitioning" not in single._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    kept = dedup.keep_first(events, dedup.first_arrivals(events))
+    assert sorted(r["offset"] for r in kept.collect()) == list(range(990))
+
+
 def test_horizon_forgets_ids(spark):
     events = events_frame(spark, [("A", 0, 0, "e1"), ("A", 0, 600, "e1"), ("A", 0, 601, "e1")])
     kept = dedup.within_horizon(events, Policy(dedup_horizon_seconds=600))

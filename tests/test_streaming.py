@@ -15,6 +15,7 @@ from cardpulse.plans.monitor import BoundedRun
 from cardpulse.policy import Policy
 from cardpulse.streaming import jobs, monitor
 from cardpulse.streaming.sources import landing_stream, log_stream
+from cardpulse.streaming.tables import BatchTable
 
 
 def same(a, b) -> bool:
@@ -94,6 +95,13 @@ def test_dedup_and_firings_equal_the_batch_ones(spark, live):
     assert still_open.filter((F.col("window_start") < front - F.expr("interval 62 seconds")) | F.col("late")).isEmpty()
 
 
+def test_only_ids_that_came_again_leave_the_state(spark, live):
+    found = BatchTable(spark, live.path("ids_found")).rows().filter("event_id is not null")
+    accepted = monitor.table(spark, live, "gate").filter("not too_late")
+    again = accepted.groupBy("event_id").count().filter("count > 1")
+    assert not found.isEmpty() and found.join(again, "event_id", "left_anti").isEmpty()
+
+
 def test_counters_add_up(spark, log, live):
     totals = monitor.counters(spark, live).first()
     assert totals["input_records"] == log.dropDuplicates(["topic", "partition", "offset"]).count()
