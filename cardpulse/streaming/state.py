@@ -16,7 +16,7 @@ too late for the watermark.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from typing import Any
 
@@ -30,6 +30,9 @@ from cardpulse.policy import Policy
 
 # Summaries may repeat the last ``covered_us``; the watermark stays below it.
 SLACK = "1 second"
+# Entries of a bucket that a batch looks up one by one. Each look-up is a call to
+# the JVM, so for more of them the bucket is read through, many entries a call.
+MOST_LOOKED_UP = 500
 # How often a bucket looks for entries to fire or free.
 SWEEP_MS = 60_000
 CLOCKS_IN = "card string, slice bigint, clock_in bigint, covered_us bigint"
@@ -69,6 +72,14 @@ class Bucket(StatefulProcessor):
         self.handle = handle
         self.entries = handle.getMapState("entries", self.key, self.value)
 
+    def _stored(self, names: set[tuple]) -> Callable[[tuple], tuple | None]:
+        """Finds the entries of ``names`` as they stood before the batch."""
+        if not self.entries.exists():
+            return lambda name: None
+        if len(names) <= MOST_LOOKED_UP:
+            return self.entries.getValue
+        return {name: value for name, value in self.entries.iterator() if name in names}.get
+
     def _frame(self, found: list[tuple]) -> Iterator[pd.DataFrame]:
         if found:
             yield pd.DataFrame(found, columns=columns(self.result))
@@ -82,9 +93,10 @@ class Bucket(StatefulProcessor):
         covered_us = int(frame["covered_us"].max())
         frame = frame.sort_values([*names, *self.order])
         lines = [dict(zip(frame.columns, line)) for line in zip(*(frame[c].tolist() for c in frame.columns))]
-        known, found, kept = self.entries.exists(), self.heard(lines, covered_us), False
-        for name, group in groupby(lines, lambda line: tuple(line[n] for n in names)):
-            before = self.entries.getValue(name) if known else None
+        named = lambda line: tuple(line[n] for n in names)
+        stored, found, kept = self._stored(set(map(named, lines))), self.heard(lines, covered_us), False
+        for name, group in groupby(lines, named):
+            before = stored(name)
             value, results = self.change(name, before, list(group), covered_us)
             found += results
             if self.until(name, value) >= covered_us:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from cardpulse.operators import dedup, gate, rules, windows
 from cardpulse.plans import monitor as bounded
 from cardpulse.plans.monitor import BoundedRun
-from cardpulse.policy import Policy
-from cardpulse.streaming import jobs, monitor
+from cardpulse.policy import DEFAULT_POLICY, Policy
+from cardpulse.streaming import jobs, monitor, state
 from cardpulse.streaming.sources import landing_stream, log_stream
 from cardpulse.streaming.tables import BatchTable
 
@@ -102,6 +102,30 @@ def test_only_ids_that_came_again_leave_the_state(spark, live):
     assert not found.isEmpty() and found.join(again, "event_id", "left_anti").isEmpty()
 
 
+def test_a_large_batch_reads_a_bucket_once():
+    class Entries:
+        looked_up = 0
+        held = {(f"id-{i}",): (i,) for i in range(2_000)}
+
+        def exists(self):
+            return True
+
+        def getValue(self, name):
+            self.looked_up += 1
+            return self.held.get(name)
+
+        def iterator(self):
+            return iter(self.held.items())
+
+    bucket = state.KnownIds(DEFAULT_POLICY)
+    bucket.entries = Entries()
+    for number in (10, 1_000):
+        names = {(f"id-{i}",) for i in range(1_500, 1_500 + number)}
+        stored = bucket._stored(names)
+        assert {name: stored(name) for name in names} == {name: Entries.held.get(name) for name in names}
+    assert bucket.entries.looked_up == 10
+
+
 def test_counters_add_up(spark, log, live):
     totals = monitor.counters(spark, live).first()
     assert totals["input_records"] == log.dropDuplicates(["topic", "partition", "offset"]).count()
