@@ -17,6 +17,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,9 @@ class Vocabulary:
         for byte, i in self.bytes.items():
             self.surface[i] = bytes([byte])
         self.surface[model.unk_id()] = UNKNOWN.encode()
+        # What tokens decode to, then what they do as the first of a text.
+        first = [x[ok and p[0] == SPACE :] for x, p, ok in zip(self.surface, self.pieces, self.plain)]
+        self.joined = pa.array(self.surface + first, pa.large_binary())
         self.matches = ahocorasick.Automaton()
         for i, piece in enumerate(self.pieces):
             if self.plain[i]:
@@ -98,6 +102,22 @@ class Vocabulary:
         led = first is not None and self.plain[first] and self.pieces[first][0] == SPACE
         return found[led:].decode("utf-8", "one_mark_per_byte")
 
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        """:meth:`decode` of every list; null is empty. Arrow joins the tokens of
+        all lists at once unless one begins or ends up unlike an encoded text."""
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        ids = lists.flatten().to_numpy().astype(np.int64)
+        first = ends[:-1][sizes > 0]
+        if all(map(self.surface.__getitem__, np.unique(ids[first]).tolist())):
+            ids[first] += len(self.surface)
+            tokens = pa.LargeListArray.from_arrays(pa.array(ends), self.joined.take(pa.array(ids)))
+            try:
+                return pc.binary_join(tokens, pa.scalar(b"", pa.large_binary())).cast(pa.large_string()).cast(pa.string())
+            except pa.ArrowInvalid:  # bytes that are no text
+                pass
+        return pa.array([self.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
+
 
 def _one_mark(error: UnicodeError) -> tuple[str, int]:
     return "�", error.start + 1
@@ -160,10 +180,7 @@ def decode(coded: DataFrame, tokenizer_dir: str, ids_column: str = "ids") -> Dat
         for batch in batches:
             for a in range(0, batch.num_rows, 500):
                 part = batch.slice(a, 500)
-                ids = part.column(ids_column)
-                texts = [known.decode(found.values.to_pylist() if found.is_valid else []) for found in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(texts, pa.string())], names=[*names, "decoded"]
-                )
+                texts = known.decode_all(part.column(ids_column))
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*names, "decoded"])
 
     return rows.mapInArrow(run, schema)

@@ -82,6 +82,18 @@ def test_sentence_pieces_of_spaces_and_any_ids(tokenizers_dir):
         assert own.decode(ids) == known.decode(ids)
 
 
+def test_sentence_pieces_decode_many_lists_at_once(tokenizers_dir, monkeypatch):
+    own = sentence_pieces.vocabulary(os.path.join(tokenizers_dir, sentence_pieces.MODEL))
+    lists = [own.encode(text) for text in (" a word", "two  words", "  é\U0001f600", " ")] + [[], None]
+    odd = [[0], [1, 500], [260, 200], [5, 6]]  # no text, or an unusual first token
+    wanted = [own.decode(ids or []) for ids in lists + odd]
+    kind = pa.list_(pa.int32())
+    assert own.decode_all(pa.array(lists + odd, kind)).to_pylist() == wanted
+    assert own.decode_all(pa.array(lists + odd, kind).slice(1, 3)).to_pylist() == wanted[1:4]
+    monkeypatch.setattr(own, "decode", None)  # texts need no decoding one by one
+    assert own.decode_all(pa.array(lists, kind)).to_pylist() == wanted[: len(lists)]
+
+
 def test_packing_places_every_token_once(mixed_docs, tokenizers_dir):
     known = library(tokenizers_dir, packing.VOCABULARY)
     wanted = []
