@@ -19,7 +19,7 @@ def test_first_arrival_wins_across_cards(spark):
     assert sorted(r["offset"] for r in kept.collect()) == [0, 2]
 
 
-def test_first_arrivals_shuffle_only_rows_of_retried_ids(spark):
+def test_rows_of_retried_ids_are_found_without_a_shuffle(spark):
     events = events_frame(spark, [("A", 0, i, f"e{i % 990}") for i in range(1000)])
     single, repeated = split_by(events, dedup.first_arrivals(events).filter("dropped > 0"), ["event_id"])
     assert single.count() + repeated.count() == 1000 and 20 <= repeated.count() < 30
