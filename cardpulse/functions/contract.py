@@ -74,17 +74,23 @@ def text_col(name: str) -> str:
 NUMBER_COL = "_d_amount"
 
 
-def field_columns(body: Column) -> list[Column]:
+def field_columns(body: Column, shape: Column) -> list[Column]:
     """Per-field extraction, done once: the JSON type name of every contract
     field (null when absent), its string value, and the amount as a double.
-    Checks then run over these plain columns."""
+    Checks then run over these plain columns.
+
+    ``shape`` is the body's own type name. It tells the types of a body with
+    just the contract's fields, which need not be cut out one by one then.
+    """
+    usual = {name: "BIGINT" if name in INTEGER_FIELDS else "STRING" for name in sorted(REQUIRED_FIELDS)}
+    plain = shape == "OBJECT<" + ", ".join(f"{name}: {kind}" for name, kind in usual.items()) + ">"
     cols = []
     for name in REQUIRED_FIELDS:
-        v = field(body, name)
-        cols.append(json_type(v).alias(type_col(name)))
+        kind = F.when(plain, F.lit(usual[name])).otherwise(json_type(field(body, name)))
+        cols.append(kind.alias(type_col(name)))
         if name in STRING_FIELDS:
-            cols.append(F.try_variant_get(v, "$", "string").alias(text_col(name)))
-    cols.append(F.try_variant_get(field(body, "amount"), "$", "double").alias(NUMBER_COL))
+            cols.append(F.try_variant_get(body, f"$.{name}", "string").alias(text_col(name)))
+    cols.append(F.try_variant_get(body, "$.amount", "double").alias(NUMBER_COL))
     return cols
 
 

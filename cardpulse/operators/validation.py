@@ -56,13 +56,13 @@ def classify(records: DataFrame) -> DataFrame:
         "*",
         F.variant_get(F.col("_wrapped"), "$[0]", "variant").alias("_first"),
         F.variant_get(F.col("_wrapped"), "$[1]", "variant").alias("_second"),
-    )
+    ).select("*", F.schema_of_variant(F.col("_first")).alias("_shape"))
     looks_object = (
         F.col("value").isNotNull()
         & F.is_valid_utf8(text)
         & F.col("_first").isNotNull()
         & F.col("_second").isNull()
-        & F.startswith(F.schema_of_variant(F.col("_first")), F.lit("OBJECT"))
+        & F.startswith(F.col("_shape"), F.lit("OBJECT"))
     )
     is_object = F.coalesce(
         F.when(looks_object, ~F.contains(text, F.lit("]")) | parse_in_object(text).isNotNull()), F.lit(False)
@@ -74,7 +74,7 @@ def classify(records: DataFrame) -> DataFrame:
         "*",
         F.when(F.col("is_object"), F.col("_first")).alias("body"),
     )
-    fields = stage2.select("*", *contract.field_columns(F.col("body")))
+    fields = stage2.select("*", *contract.field_columns(F.col("body"), F.col("_shape")))
     viol = F.when(F.col("is_object"), contract.violations())
     stage3 = fields.select("*", viol.alias("viol")).select(
         "*",
@@ -94,7 +94,7 @@ def classify(records: DataFrame) -> DataFrame:
         F.when(F.size("viol") > 0, contract.first_violations_text(F.col("viol"))).alias(
             "violations"
         ),
-    ).drop("_wrapped", "_first", "_second", *EXTRACTED)
+    ).drop("_wrapped", "_first", "_second", "_shape", *EXTRACTED)
     return settle(done)
 
 

@@ -8,6 +8,7 @@ import re
 
 import pytest
 from helpers import log_frame, payment, record, without
+from pyspark.sql import functions as F
 
 from cardpulse.functions import contract
 from cardpulse.operators import validation
@@ -204,3 +205,19 @@ def test_only_copied_bodies_are_shuffled(spark):
 
 def test_stored_stages_are_compressed_well(spark):
     assert all(".zstd." in name for name in materialize(spark.range(3)).inputFiles())
+
+
+def test_types_of_a_plain_body_come_from_its_shape(spark):
+    texts = {name: "x" for name in contract.STRING_FIELDS}
+    bodies = [texts | {"amount": 5}, texts | {"amount": 5, "note": "y"}, texts | {"amount": "5"}, {"amount": 1.5}]
+    rows = spark.createDataFrame([(i, json.dumps(b)) for i, b in enumerate(bodies)], "n int, text string")
+    parsed = rows.select("n", F.parse_json("text").alias("body"))
+    types = [contract.type_col(name) for name in contract.REQUIRED_FIELDS]
+    columns = contract.field_columns(F.col("body"), F.schema_of_variant("body"))
+    found = [r.asDict() for r in parsed.select("n", *columns).orderBy("n").select(*types).collect()]
+    usual = {t: "STRING" for t in types} | {"_t_amount": "BIGINT"}
+    odd = dict.fromkeys(types) | {"_t_amount": "DECIMAL(2,1)"}
+    assert found == [usual, usual, usual | {"_t_amount": "STRING"}, odd]
+    # With the shape known, no field of a plain body is cut out to learn its type.
+    given = contract.field_columns(F.lit(None).cast("variant"), F.schema_of_variant("body"))
+    assert parsed.filter("n = 0").select(*given).select(*types).first().asDict() == usual
