@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import codecs
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,8 +28,11 @@ from cardpulse.llm.pieces import Pieces, text_slices
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space inside tokens
 UNKNOWN = " ⁇ "  # what the unknown token decodes to
+NEVER = float("-inf")  # score of a pair that is no token
 # Remembered verdicts on pairs of tokens.
 KEPT_PAIRS = 1 << 20
+# Remembered parts of words, of up to so many characters each.
+KEPT_PARTS, PART_CHARS = 1 << 17, 40
 
 
 class Vocabulary:
@@ -58,26 +63,63 @@ class Vocabulary:
                 self.matches.add_word(piece, (i, len(piece)))
         self.matches.make_automaton()
         self.fits = lru_cache(KEPT_PAIRS)(self._fits)
-
-    def _merged(self, text: str) -> list[str]:
-        """A short text after merging its best pair, leftmost first, to the end."""
-        parts = list(text)
+        self.known = lru_cache(KEPT_PARTS)(self._table)
+        letters = re.escape("".join(sorted({c for p in self.score for c in p if c.isalpha()})))
+        # Letters and other characters in turn, each with the space before it. If no
+        # token joins the two kinds, such parts of a word are encoded apart.
+        self.parts = re.compile(f"{SPACE}?[{letters}]+|{SPACE}?[^{letters}]+")
+        self.apart = all(len(self.parts.findall(p)) == 1 for p in self.score if SPACE not in p[1:])
+        self.edges = lru_cache(None)(self._edges)
+
+    def _edges(self, token: int) -> tuple[list[tuple[float, str, str]], bool]:
+        """How a token grows from its characters: before each merge the merge's
+        score, the first and the last part; and whether one part is left."""
+        parts, steps = list(self.pieces[token]), []
         while True:
-            pairs = [self.score.get(a + b) for a, b in zip(parts, parts[1:])]
-            best = max((s for s in pairs if s is not None), default=None)
-            if best is None:
-                return parts
+            pairs = [self.score.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+            best = max(pairs, default=NEVER)
+            steps.append((best, parts[0], parts[-1]))
+            if best == NEVER:
+                return steps, len(parts) == 1
             at = pairs.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def _fits(self, before: int | None, token: int) -> bool:
-        """Whether ``token`` can follow ``before``, or nothing it could join."""
-        pair = [self.pieces[i] for i in (before, token) if i is not None]
-        return self._merged("".join(pair)) == pair
+        """Whether ``token`` can follow ``before``, or nothing it could join:
+        merging the best pair first, leftmost first, never joins their edges."""
+        right, whole = self.edges(token)
+        if before is None or not whole:
+            return whole
+        left, whole = self.edges(before)
+        i = j = 0
+        while whole:
+            (a, _, end), (b, start, _) = left[i], right[j]
+            across = self.score.get(end + start, NEVER)
+            if across > a and across >= b:
+                return False
+            if a == b == NEVER:
+                return True
+            if a >= b:
+                i += 1
+            else:
+                j += 1
+        return False
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text that needs no space before it."""
+        return np.frombuffer(self.coded(text), np.int32).tolist()
+
+    def coded(self, text: str) -> bytes:
+        """:meth:`encode` as 32-bit integers."""
         text = text.replace(" ", SPACE)
+        cut = self.apart and text.rfind(SPACE) < 1
+        parts = self.parts.findall(text) if cut else [text]
+        if len(text) <= PART_CHARS:
+            return b"".join(map(self.known, parts))
+        return b"".join([self.known(part) if len(part) <= PART_CHARS else self._table(part) for part in parts])
+
+    def _table(self, text: str) -> bytes:
+        """Ids of a text from the table of its prefixes."""
         last: list[int | None] = [None] * (len(text) + 1)
         fits = self.fits
         for end, (token, size) in self.matches.iter(text):
@@ -93,7 +135,7 @@ class Vocabulary:
             else:
                 ids.append(token)
                 at -= len(self.pieces[token])
-        return ids[::-1]
+        return array("i", ids[::-1]).tobytes()
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, without the space that encoding puts first."""
@@ -131,8 +173,8 @@ def vocabulary(path: str) -> Vocabulary:
 
 @lru_cache(maxsize=1)
 def _pieces(path: str) -> Pieces:
-    encode = vocabulary(path).encode
-    return Pieces(lambda pieces: [np.array(encode(piece), "<i4").tobytes() for piece in pieces])
+    coded = vocabulary(path).coded
+    return Pieces(lambda pieces: list(map(coded, pieces)))
 
 
 def encode(
@@ -153,7 +195,7 @@ def encode(
                 led = [" " + text.replace(SPACE, " ") if text else "" for text in part]
                 raw = [b"".join(found) for found in known.of(led)]
                 ends = np.cumsum([0] + [len(x) // 4 for x in raw]).astype(np.int32)
-                ids = pa.array(np.frombuffer(b"".join(raw), "<i4"))
+                ids = pa.array(np.frombuffer(b"".join(raw), np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id")[a:b], pa.ListArray.from_arrays(pa.array(ends), ids)],
                     names=["id", "ids"],

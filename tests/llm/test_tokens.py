@@ -82,6 +82,22 @@ def test_sentence_pieces_of_spaces_and_any_ids(tokenizers_dir):
         assert own.decode(ids) == known.decode(ids)
 
 
+def test_sentence_pieces_encode_parts_of_words_once(tokenizers_dir, monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(tokenizers_dir, sentence_pieces.MODEL)
+    known, own = SentencePieceProcessor(model_file=path), sentence_pieces.Vocabulary(path)
+    rng = random.Random(10)
+    for _ in range(3000):  # letters, marks, digits and spaces in any order
+        text = "".join(rng.choices(["the", "ing", "é", "ß", "²", "½", "7", ".", "!!", "\n", " ", "世", "🙂", "'"], k=6))
+        assert own.encode(" " + text) == known.encode(text)
+    own.encode(" plainly"), own.encode(" ??")
+    wanted = known.encode("plainly??"), known.encode("plainly")
+    own.known("??")
+    monkeypatch.setattr(own, "matches", None)  # nothing new is looked for
+    assert (own.encode(" plainly??"), own.encode(" plainly")) == wanted
+
+
 def test_sentence_pieces_decode_many_lists_at_once(tokenizers_dir, monkeypatch):
     own = sentence_pieces.vocabulary(os.path.join(tokenizers_dir, sentence_pieces.MODEL))
     lists = [own.encode(text) for text in (" a word", "two  words", "  é\U0001f600", " ")] + [[], None]
